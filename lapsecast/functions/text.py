@@ -44,10 +44,10 @@ def distinct_slugs(texts: Iterable[str]) -> list[str]:
     natural, names = set(slugs), {}
     for base in slugs:
         name, number = base, 1
-        while name.casefold() in names or (number > 1 and name in natural):
+        while name.upper() in names or (number > 1 and name in natural):
             number += 1
             name = f"{base}_{number}"
-        names[name.casefold()] = name
+        names[name.upper()] = name
     return list(names.values())
 
 

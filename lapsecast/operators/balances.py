@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.text import quoted
@@ -11,14 +13,12 @@ from lapsecast.operators.transactions import of_population
 from lapsecast.settings import Period, Study
 from lapsecast.sources.scratch import materialize
 
-_STATISTICS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max", "days": "count"}
-
 # Added to a count of days before dividing by it.
 RATIO_EPSILON = 1e-6
 
 
 def statistic_columns(suffix: str) -> list[str]:
-    return [f"bal_{statistic}_{suffix}" for statistic in _STATISTICS]
+    return [f"bal_{statistic}_{suffix}" for statistic in ("mean", "std", "min", "max", "days")]
 
 
 def balance_columns(study: Study) -> list[str]:
@@ -31,27 +31,60 @@ def observed(balances: DataFrame, period: Period) -> DataFrame:
     return balances.where(period.holds_date("balance_date") & F.col("available_balance").isNotNull())
 
 
+def _stretches(balances: DataFrame, study: Study, lengths: Sequence[int]) -> DataFrame:
+    """Moments per account and `stretch`: the days that a window adds to the next shorter one.
+
+    Each balance thus updates one short row, not a set of statistics for every window it is in.
+    """
+    cases = " ".join(f"WHEN balance_date >= DATE'{study.window(days).first}' THEN {days}" for days in lengths)
+    balance = F.col("available_balance")
+    return (
+        observed(balances, study.history)
+        .groupBy("account_id", F.expr(f"CASE {cases} END AS stretch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(balance).alias("total"),
+            F.var_pop(balance).alias("variance"),
+            F.min(balance).alias("lowest"),
+            F.max(balance).alias("highest"),
+            F.count_if(balance <= 0).alias("empty"),
+        )
+    )
+
+
 def balance_features(accounts: DataFrame, balances: DataFrame, study: Study) -> DataFrame:
     """Adds balance statistics for the history and each window to `accounts`, 0 where undefined.
 
     `bal_last` is the balance on the cutoff day itself, not the last one known. A wallet counts
     as empty at or below 0.
     """
-
-    def since(period: Period) -> str:
-        return f"IF(balance_date >= DATE'{period.first}', available_balance, NULL)"
-
-    measures = {f"bal_{name}_total": f"{function}(available_balance)" for name, function in _STATISTICS.items()}
-    measures["bal_last"] = f"avg({since(study.window(1))})"
-    for days in study.windows:
-        balance = since(study.window(days))
-        measures |= {f"bal_{name}_{days}d": f"{function}({balance})" for name, function in _STATISTICS.items()}
-        measures[f"zero_bal_days_{days}d"] = f"count_if({balance} <= 0)"
-        measures[f"zero_bal_ratio_{days}d"] = f"count_if({balance} <= 0) / (count({balance}) + {RATIO_EPSILON}D)"
-
-    per_account = observed(balances, study.history).groupBy("account_id")
-    block = per_account.agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
-    filled = (f"coalesce({name}, 0) AS {name}" for name in balance_columns(study))
+    spans = {"total": study.history_days} | {f"{days}d": days for days in study.windows}
+    stretches = _stretches(balances, study, sorted({1, *spans.values()}))
+    # Spreads are taken around the latest stretch, which lies in every window that has any rows.
+    # That keeps them accurate for huge balances that barely move.
+    mean = F.col("total") / F.col("rows")
+    centred = stretches.withColumn("offset", mean - F.first(mean).over(Window.partitionBy("account_id").orderBy("stretch")))
+
+    def over(days: int, function: str, term: str) -> str:
+        return f"{function}({term}) FILTER (WHERE stretch <= {days})"
+
+    measures = {"bal_last": over(1, "max", "total / rows")}
+    for suffix, days in spans.items():
+        rows, total, empty, drift = (over(days, "sum", term) for term in ("rows", "total", "empty", "rows * offset"))
+        lowest, highest = over(days, "min", "lowest"), over(days, "max", "highest")
+        squares = f"{over(days, 'sum', 'rows * (variance + offset * offset)')} - pow({drift}, 2) / {rows}"
+        measures |= {
+            f"bal_mean_{suffix}": f"{total} / {rows}",
+            f"bal_std_{suffix}": f"IF({lowest} < {highest}, sqrt(abs({squares}) / ({rows} - 1)), 0)",
+            f"bal_min_{suffix}": lowest,
+            f"bal_max_{suffix}": highest,
+            f"bal_days_{suffix}": rows,
+            f"zero_bal_days_{suffix}": empty,
+            f"zero_bal_ratio_{suffix}": f"{empty} / ({rows} + {RATIO_EPSILON}D)",
+        }
+    columns = balance_columns(study)
+    block = centred.groupBy("account_id").agg(*(F.expr(f"{measures[name]} AS {name}") for name in columns))
+    filled = (f"coalesce({name}, 0) AS {name}" for name in columns)
     return accounts.join(block, "account_id", "left").selectExpr(*map(quoted, accounts.columns), *filled)
 
 

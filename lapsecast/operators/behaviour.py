@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet
+from lapsecast.functions.numbers import number_array
 from lapsecast.functions.text import slug
 from lapsecast.operators.ordering import ROWS_PER_TASK, quantiles_of_many_groups
 from lapsecast.operators.transactions import legs
@@ -102,39 +104,55 @@ def estimate_active_accounts(transactions: DataFrame, reported: Period, windows:
     )
 
 
-def point_in_time_features(population: DataFrame, transactions: DataFrame, cutoffs: Sequence[date], history_days: int) -> DataFrame:
+def _next_of(days: Iterable[date], period: Period, day: str) -> Column:
+    """The first of `days` on or after a date within the period, by lookup in a literal calendar."""
+    offsets = sorted((each - period.first).days for each in days)
+    calendar = number_array((offsets[bisect_left(offsets, n)] for n in range(period.days)), "int")
+    return F.date_add(F.lit(period.first), F.get(calendar, F.expr(f"datediff({day}, DATE'{period.first}')")))
+
+
+def point_in_time_features(
+    population: DataFrame, transactions: DataFrame, cutoffs: Sequence[date], history_days: int
+) -> DataFrame:
     """Core activity features at each cutoff, from the rows that had been delivered by then.
 
-    One scan serves all cutoffs: rows are merged per account, day and first cutoff that sees
-    them, and only those merged rows are repeated for the later cutoffs.
+    One scan serves all cutoffs. The calendar is cut into stretches that no window's edge falls
+    into. Rows are merged per account, stretch and first cutoff that sees them, and only those
+    merged rows are repeated for the later cutoffs.
     """
     cutoffs = sorted(set(cutoffs))
-    literals = [f"DATE'{cutoff}'" for cutoff in cutoffs]
-    every_cutoff = F.expr(f"explode(array({', '.join(literals)}))")
+    spans = {"7d": 7, "30d": 30, "total": history_days}
     period = Period(Period.ending(cutoffs[0], history_days).first, cutoffs[-1])
-    first_sight = " ".join(f"WHEN greatest(activity_date, file_date) <= {day} THEN {day}" for day in literals)
+    edges = {cutoff - timedelta(days=days) for cutoff in cutoffs for days in (0, *spans.values())}
 
-    delivered = legs(transactions.where(F.col("file_date") <= cutoffs[-1]), period)
-    daily = delivered.groupBy("account_id", "activity_date", F.expr(f"CASE {first_sight} END AS seen_from")).agg(
+    delivered = legs(transactions.where(F.col("file_date") <= period.last), period).withColumns({
+        "stretch_end": _next_of(edges, period, "activity_date"),
+        "seen_from": _next_of(cutoffs, period, "greatest(activity_date, file_date)"),
+    })
+    stretches = delivered.groupBy("account_id", "stretch_end", "seen_from").agg(
         *(F.expr(f"count(IF(side = '{side}', trx_amt, NULL)) AS {side}_count") for side in SIDES),
         *(F.expr(f"sum(IF(side = '{side}', trx_amt, NULL)) AS {side}_sum") for side in SIDES),
-        F.expr("bool_or(side = 'out') AS paid"),
+        F.expr("bit_or(IF(side = 'out', shiftleft(1L, datediff(stretch_end, activity_date)), 0L)) AS paid_days"),
+        F.max("activity_date").alias("last_day"),
     )
+    # A blank row per account gives it a result at every cutoff, and marks it as part of the population.
+    blanks = population.select("account_id", F.lit(True).alias("listed"))
     seen = (
-        daily.repartition("account_id")
-        .withColumn("cutoff_date", every_cutoff)
-        .withColumn("age", F.datediff("cutoff_date", "activity_date"))
-        .where(f"cutoff_date >= seen_from AND age < {history_days}")
-    )
-    spans = {"7d": 7, "30d": 30, "total": history_days}
-    measures = {f"{side}_txn_count_{name}": f"sum(IF(age < {days}, {side}_count, 0))" for side in SIDES for name, days in spans.items()}
-    measures["out_active_days_30d"] = "BIGINT(bit_count(bit_or(IF(paid AND age < 30, shiftleft(1L, age), 0L))))"
-    measures |= {f"{side}_amt_sum_30d": f"sum(IF(age < 30, {side}_sum, 0))" for side in SIDES}
-    features = seen.groupBy("cutoff_date", "account_id").agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()), F.min("age").alias("days_silent")
+        stretches.unionByName(blanks, allowMissingColumns=True)
+        .repartition("account_id")
+        .withColumn("cutoff_date", F.explode(F.lit(cutoffs)))
+        .withColumn("age", F.datediff("cutoff_date", "stretch_end"))
+        .where(f"listed OR cutoff_date >= seen_from AND age < {history_days}")
     )
-    grid = population.withColumn("cutoff_date", every_cutoff)
-    return grid.join(features, ["cutoff_date", "account_id"], "left").fillna(0, list(measures))
+    measures = {
+        **{f"{s}_txn_count_{name}": f"sum(IF(age < {n}, {s}_count, 0))" for s in SIDES for name, n in spans.items()},
+        "out_active_days_30d": "BIGINT(bit_count(bit_or(IF(age < 30, shiftleft(paid_days, age), 0L))))",
+        **{f"{side}_amt_sum_30d": f"coalesce(sum(IF(age < 30, {side}_sum, 0)), 0)" for side in SIDES},
+        "days_silent": "datediff(cutoff_date, max(last_day))",
+        "listed": "bool_or(listed)",
+    }
+    features = seen.groupBy("cutoff_date", "account_id").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
+    return features.where("listed").drop("listed")
 
 
 def daily_activity(transactions: DataFrame, period: Period) -> DataFrame:
@@ -149,8 +167,8 @@ def daily_activity(transactions: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def add_daily_activity(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).groupBy(*_ACCOUNT_SIDE, "activity_date").agg(
+def add_daily_activity(batches: DataFrame) -> DataFrame:
+    return batches.groupBy(*_ACCOUNT_SIDE, "activity_date").agg(
         *(F.sum(name).alias(name) for name in ("txn_rows", "txn_count", "amt_sum")),
         *(F.max(name).alias(name) for name in ("amt_max", "last_txn_at", "last_file_date")),
     )

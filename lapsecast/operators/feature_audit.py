@@ -18,7 +18,8 @@ COMPARED_DECIMALS = 6
 
 
 def compared_value(value: str) -> Column:
-    return F.expr(f"round(double({quoted(value)}), {COMPARED_DECIMALS})")
+    """The value as a whole number of the last compared decimal, which keeps order and ties."""
+    return F.expr(f"rint({quoted(value)} * 1e{COMPARED_DECIMALS})")
 
 
 def _values(features: DataFrame, names: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from lapsecast.operators.transactions import (
     summarize,
     transaction_features,
 )
+from lapsecast.session import side_by_side
 from lapsecast.settings import LABEL_COLUMNS, STUDY, Study
 from lapsecast.sources import files
 from lapsecast.sources.scratch import materialize
@@ -125,10 +126,14 @@ def fit_features(
     population: DataFrame, transactions: DataFrame, balances: DataFrame, profiles: DataFrame, study: Study = STUDY
 ) -> tuple[DataFrame, Vocabulary]:
     """Learns the vocabulary from the population and builds its table, reading the transactions once."""
-    require_unique(profiles)
     profiled = attach_profiles(population, profiles)
-    summary = materialize(of_population(summarize(legs(transactions, study.history), study), population))
-    vocabulary = Vocabulary(ProfileVocabulary.fit(profiled), TypeVocabulary.of(rank_types(summary, study.top_types)))
+    actions = [
+        lambda: materialize(of_population(summarize(legs(transactions, study.history), study), population)),
+        lambda: ProfileVocabulary.fit(profiled),
+        lambda: require_unique(profiles),
+    ]
+    summary, levels, _ = side_by_side(population.sparkSession, actions)
+    vocabulary = Vocabulary(levels, TypeVocabulary.of(rank_types(summary, study.top_types)))
     return _assemble(profiled, summary, balances, study, vocabulary), vocabulary
 
 

@@ -75,11 +75,12 @@ def audit_transactions(transactions: DataFrame, population: DataFrame, history:
 
 
 def audit_balances(balances: DataFrame, population: DataFrame, history: Period) -> DataFrame:
-    accounts = balances.groupBy("account_id").agg(
+    # Distinct dates are counted as bits, so a task sends one row per account and 64 days, not one per day.
+    accounts = balances.groupBy("account_id", F.expr("shiftright(unix_date(balance_date), 6)")).agg(
         F.count("*").alias("rows"),
         F.count_if(~history.holds_date("balance_date")).alias("outside"),
         F.count_if(is_missing(F.col("available_balance"))).alias("missing"),
-        F.count_distinct("balance_date").alias("dates"),
+        F.expr("bit_count(bit_or(shiftleft(1L, unix_date(balance_date) & 63))) AS dates"),
     )
     hits = {
         "outside_history": F.col("outside"),

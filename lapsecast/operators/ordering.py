@@ -39,10 +39,12 @@ def even_cuts(value: str, parts: int, accuracy: int | None = None) -> Column:
 
 def with_cuts_reached(rows: DataFrame, value: str, cuts: Column, size: int, name: str) -> DataFrame:
     """Adds how many of the `size` ascending `cuts` lie at or below the value, by binary search."""
-    rows = rows.withColumns({name: F.lit(0), "_cuts": cuts})
+    search = rows.withColumns({"_reached": F.lit(0), "_cuts": cuts})
     for step in (1 << bit for bit in reversed(range(size.bit_length()))):
-        rows = rows.withColumn(name, F.expr(f"{name} + IF(get(_cuts, {name} + {step - 1}) <= {value}, {step}, 0)"))
-    return rows.drop("_cuts")
+        advance = f"IF(get(_cuts, _reached + {step - 1}) <= {value}, {step}, 0)"
+        search = search.withColumn("_reached", F.expr(f"_reached + {advance}"))
+    # A filter pushed below the search would inline it, doubling with each step. None passes a generator.
+    return search.withColumn(name, F.explode(F.array("_reached"))).drop("_reached", "_cuts")
 
 
 def with_bands(rows: DataFrame, value: str, bands: int | None = None, name: str = BAND) -> DataFrame:

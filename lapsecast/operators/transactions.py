@@ -35,8 +35,11 @@ def legs(transactions: DataFrame, period: Period) -> DataFrame:
 
 
 def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """Keeps the population's rows. Apply it after aggregating, when no account is hot any more."""
-    return rows.join(population, "account_id", "semi")
+    """Keeps the rows of a list of distinct accounts. Apply it after aggregating, when no account is hot.
+
+    Spark would move a semi join below the aggregate and look up every raw row; an inner join stays put.
+    """
+    return rows.join(population.select("account_id"), "account_id")
 
 
 def summarize(history: DataFrame, study: Study, by_type: bool = True) -> DataFrame:

@@ -97,10 +97,10 @@ def daily_activity_upsert(
         return of_population(behaviour.daily_activity(delivered, study.span), population)
 
     path = f"{work_folder(spark, work_dir, 'activity')}/daily_activity"
-    table = MergedTable(spark, path, activity(transactions).schema, "trunc(activity_date, 'month')")
-    months = transactions.select(F.trunc("file_date", "month"), F.last_day("file_date")).distinct().collect()
-    for month in (Period(*ends) for ends in sorted(months)):
-        if before is None or month.last < before:
-            delivered = transactions.where(month.holds_date("file_date"))
-            table.merge(f"{month.first:%Y-%m}", activity(delivered), behaviour.add_daily_activity)
+    schema = activity(transactions).schema
+    table = MergedTable(spark, path, schema, behaviour.add_daily_activity, "trunc(activity_date, 'month')")
+    found = transactions.select("file_date").distinct().select(F.trunc("file_date", "month"), F.last_day("file_date"))
+    months = [Period(*ends) for ends in sorted(found.distinct().collect()) if before is None or ends[1] < before]
+    table.apply_all({f"{m.first:%Y-%m}": activity(transactions.where(m.holds_date("file_date"))) for m in months})
+    table.compact()
     return table.read()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -26,3 +28,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a shuffle over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> Iterator[T]:
+    """Runs independent Spark actions together, so none idles the cluster, and yields their results in order."""
+    if len(actions) == 1:
+        yield actions[0]()
+        return
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield running.result()
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet
 from lapsecast.operators import silence
 from lapsecast.operators.transactions import legs, of_population
 from lapsecast.settings import STUDY, Period, Study
-from lapsecast.sources.merged_table import ACCOUNT_BUCKETS, MergedTable, replacing
-from lapsecast.sources.scratch import staged, work_folder
+from lapsecast.sources.merged_table import MergedTable, newest
+from lapsecast.sources.scratch import work_folder
 from lapsecast.sources.wallet import WalletData
-from lapsecast.streaming.runner import Pace, drain
+from lapsecast.streaming.runner import Pace, drain_into
 
 
 def _totals(transactions: DataFrame, period: Period) -> DataFrame:
@@ -36,13 +36,8 @@ def stream_account_totals(
     """
     data, path = WalletData(spark, data_dir), f"{work_folder(spark, work_dir, 'stream')}/account_totals"
     totals = _totals(data.transaction_stream(pace.max_bytes_per_batch), study.span)
-    table = MergedTable(spark, path, totals.schema, ACCOUNT_BUCKETS)
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        with staged(spark, changed) as rows:
-            table.merge_staged(batch, of_population(rows, data.population()), replacing(["account_id", "side"]))
-
-    drain(totals, upsert, f"{path}/checkpoint", pace)
+    table = MergedTable(spark, path, totals.schema, newest("account_id", "side"))
+    drain_into(table, totals, lambda changed: of_population(changed, data.population()), pace)
     return table.read()
 
 
@@ -56,14 +51,12 @@ def stream_churn_status(
     """
     data, path = WalletData(spark, data_dir), f"{work_folder(spark, work_dir, 'stream')}/activity_periods"
     activity = silence.active_days(data.transaction_stream(pace.max_bytes_per_batch), study.span)
-    table = MergedTable(spark, path, silence.activity_periods(activity, study).schema, ACCOUNT_BUCKETS)
+    table = MergedTable(spark, path, silence.activity_periods(activity, study).schema, newest("account_id"))
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        with staged(spark, changed) as rows:
-            periods = silence.activity_periods(of_population(rows, data.population()), study)
-            table.merge(batch, periods, replacing(["account_id"]))
+    def periods(changed: DataFrame) -> DataFrame:
+        return silence.activity_periods(of_population(changed, data.population()), study)
 
-    drain(activity, upsert, f"{path}/checkpoint", pace)
+    drain_into(table, activity, periods, pace)
     return table.read()
 
 
@@ -82,19 +75,16 @@ def _balance_state(balances: DataFrame) -> DataFrame:
     )
 
 
-def _merge_balance_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    latest = "greatest(old.balance_date, new.balance_date)"
-
-    def on_latest_day(name: str) -> str:
-        return " + ".join(f"IF({side}.balance_date = {latest}, {side}.{name}, 0)" for side in ("old", "new")) + f" AS {name}"
-
-    return stored.alias("old").join(arrived.alias("new"), "account_id", "full").selectExpr(
-        "account_id",
-        f"{latest} AS balance_date",
-        on_latest_day("day_sum"),
-        on_latest_day("day_rows"),
-        "coalesce(array_union(old.empty_dates, new.empty_dates), old.empty_dates, new.empty_dates) AS empty_dates",
-        "greatest(old.last_funded_on, new.last_funded_on) AS last_funded_on",
+def _merge_balance_states(states: DataFrame) -> DataFrame:
+    is_latest = F.col("balance_date") == F.max("balance_date").over(Window.partitionBy("account_id"))
+    return (
+        states.withColumn("is_latest", is_latest)
+        .groupBy("account_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("balance_date", "last_funded_on")),
+            *(F.sum(F.when(F.col("is_latest"), F.col(name))).alias(name) for name in ("day_sum", "day_rows")),
+            F.array_distinct(F.flatten(F.collect_list("empty_dates"))).alias("empty_dates"),
+        )
     )
 
 
@@ -102,12 +92,8 @@ def stream_latest_balance(spark: SparkSession, data_dir: str, work_dir: str | No
     """Keeps each account's latest balance and its empty-wallet days in the table `latest_balance`."""
     path = f"{work_folder(spark, work_dir, 'stream')}/latest_balance"
     balances = WalletData(spark, data_dir).balance_stream(pace.max_bytes_per_batch)
-    table = MergedTable(spark, path, _balance_state(balances).schema, ACCOUNT_BUCKETS)
-
-    def merge(arrived: DataFrame, batch: int) -> None:
-        table.merge(batch, _balance_state(arrived), _merge_balance_states)
-
-    drain(balances, merge, f"{path}/checkpoint", pace)
+    table = MergedTable(spark, path, _balance_state(balances).schema, _merge_balance_states)
+    drain_into(table, balances, _balance_state, pace)
     return table.read().selectExpr(
         "account_id", "balance_date", "day_sum / day_rows AS balance", "BIGINT(size(empty_dates)) AS empty_days", "last_funded_on"
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.retention import SegmentRules, with_segments
 from lapsecast.operators.validation import valid_scores
 from lapsecast.settings import MISSING, STUDY, Period, Study
 from lapsecast.sources.merged_table import MergedTable
-from lapsecast.sources.scratch import staged, work_folder
+from lapsecast.sources.scratch import work_folder
 from lapsecast.sources.wallet import WalletData
-from lapsecast.streaming.runner import Pace, drain
+from lapsecast.streaming.runner import Pace, drain, drain_into
 
 # There is no transaction id, so rows that agree in all of these are one transaction.
 _CONTENT = ["src_account", "dst_account", "trx_datetime", "trx_type", "trx_amt"]
@@ -22,13 +23,13 @@ def _sightings(transactions: DataFrame, period: Period) -> DataFrame:
     return rows.select(*_CONTENT, (F.col("file_date") > F.col("trx_datetime").cast("date")).alias("is_late"))
 
 
-def _volume_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What newly `arrived` sightings add to each day and type, given the `earlier` ones.
+def _volume_changes(sightings: DataFrame, batch: int) -> DataFrame:
+    """What the sightings of the latest `batch` add to each day and type, given the earlier ones.
 
     A transaction is late while all its sightings are, so a punctual copy can take one back.
     """
-    both = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    transactions = both.groupBy(*_CONTENT).agg(
+    marked = sightings.withColumn("is_new", F.col("batch") == batch)
+    transactions = marked.groupBy(*_CONTENT).agg(
         F.expr("count_if(is_new) AS new_rows"),
         F.expr("bool_and(is_new) AS is_first_sight"),
         F.expr("INT(bool_and(is_late)) - coalesce(INT(bool_and(IF(is_new, NULL, is_late))), 0) AS late_change"),
@@ -44,9 +45,9 @@ def _volume_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _add_volumes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _add_volumes(changes: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("txns", "repeats", "late_txns", "amt_sum"))
-    return stored.unionByName(changes).groupBy("activity_date", "trx_type").agg(*sums)
+    return changes.groupBy("activity_date", "trx_type").agg(*sums)
 
 
 def stream_daily_type_volume(
@@ -59,22 +60,21 @@ def stream_daily_type_volume(
     """
     folder = work_folder(spark, work_dir, "stream")
     sightings = _sightings(WalletData(spark, data_dir).transaction_stream(pace.max_bytes_per_batch), study.span)
-    seen = MergedTable(spark, f"{folder}/seen_transactions", sightings.schema, "trunc(DATE(trx_datetime), 'week')")
-    schema = _volume_changes(sightings, sightings).schema
-    volumes = MergedTable(spark, f"{folder}/daily_volume", schema, "year(activity_date)")
+    numbered = sightings.withColumn("batch", F.lit(0))
+    week = "trunc(DATE(trx_datetime), 'week')"
+    seen = MergedTable(spark, f"{folder}/seen_transactions", numbered.schema, partition=week, max_layers=64)
+    volumes = MergedTable(spark, f"{folder}/daily_volume", _volume_changes(numbered, 0).schema, _add_volumes)
 
-    def count(batch_rows: DataFrame, batch: int) -> None:
-        with staged(spark, batch_rows) as arrived:
-            # Volumes come first: a replayed batch must not find its own rows among the earlier ones.
-            volumes.merge(batch, _volume_changes(seen.read(seen.partitions_of(arrived)), arrived), _add_volumes)
-            seen.append(batch, arrived)
+    def count(arrived: DataFrame, batch: int) -> None:
+        seen.apply(batch, arrived.withColumn("batch", F.lit(batch)))
+        volumes.apply(batch, _volume_changes(seen.read(seen.partitions_of(arrived)), batch))
 
     drain(sightings, count, f"{volumes.path}/checkpoint", pace)
     return volumes.read()
 
 
-def _add_payments(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes).groupBy("run_date", "account_id").agg(
+def _add_payments(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("run_date", "account_id").agg(
         F.sum("payments").alias("payments"), F.min("first_payment_at").alias("first_payment_at")
     )
 
@@ -94,15 +94,15 @@ def stream_urgent_account_returns(
     data, path = WalletData(spark, data_dir), f"{work_folder(spark, work_dir, 'stream')}/urgent_returns"
     urgent = with_segments(valid_scores(data.score_files()), rules).where(F.col("segment") == "urgent")
     waiting = urgent.selectExpr("run_date", "account_id", "0L AS payments", "CAST(NULL AS timestamp_ntz) AS first_payment_at")
-    table = MergedTable(spark, path, waiting.schema, "run_date")
-    table.append("flagged", waiting)
+    table = MergedTable(spark, path, waiting.schema, _add_payments)
+    table.apply("flagged", waiting)
 
-    def record(arrived: DataFrame, batch: int) -> None:
-        daily = arrived.groupBy(F.col("src_account").alias("account_id"), F.col("trx_datetime").cast("date").alias("day")).agg(
-            F.count("*").alias("payments"), F.min("trx_datetime").alias("first_payment_at")
-        )
-        watched = daily.join(table.read().select("run_date", "account_id"), "account_id")
-        table.merge(batch, watched.where(F.datediff("day", "run_date").between(1, days)).drop("day"), _add_payments)
+    def new_payments(arrived: DataFrame) -> DataFrame:
+        watched = join_lookup(arrived, table.read().select("run_date", "account_id"), ["account_id"])
+        return _add_payments(watched.where(f"datediff(DATE(first_payment_at), run_date) BETWEEN 1 AND {days}"))
 
-    drain(data.transaction_stream(pace.max_bytes_per_batch).select("src_account", "trx_datetime"), record, f"{path}/checkpoint", pace)
+    payments = data.transaction_stream(pace.max_bytes_per_batch).selectExpr(
+        "src_account AS account_id", "1L AS payments", "trx_datetime AS first_payment_at"
+    )
+    drain_into(table, payments, new_payments, pace)
     return table.read()

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lapsecast.sources.merged_table import MergedTable
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,3 +37,16 @@ def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], chec
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain_into(table: MergedTable, stream: DataFrame, to_changes: Callable[[DataFrame], DataFrame], pace: Pace) -> None:
+    """Applies the changes that each micro-batch stands for to the table, exactly once."""
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if table.has_applied(batch):
+            # A replayed batch is still read through, or the stream's own state would miss it.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.apply(batch, to_changes(rows))
+
+    drain(stream, apply_batch, f"{table.path}/checkpoint", pace)

@@ -32,3 +32,8 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A tiny wallet in which nearly every row sits on some edge."""
     return write_awkward_wallet(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
