@@ -63,7 +63,9 @@ def balance_features(accounts: DataFrame, balances: DataFrame, study: Study) ->
     # Spreads are taken around the latest stretch, which lies in every window that has any rows.
     # That keeps them accurate for huge balances that barely move.
     mean = F.col("total") / F.col("rows")
-    centred = stretches.withColumn("offset", mean - F.first(mean).over(Window.partitionBy("account_id").orderBy("stretch")))
+    centred = stretches.withColumn(
+        "offset", mean - F.first(mean).over(Window.partitionBy("account_id").orderBy("stretch"))
+    )
 
     def over(days: int, function: str, term: str) -> str:
         return f"{function}({term}) FILTER (WHERE stretch <= {days})"
@@ -103,7 +105,9 @@ def range_and_trend(population: DataFrame, balances: DataFrame, period: Period)
     trends = materialize(of_population(trends, population))
 
     # Most accounts have a balance on the last day. Only the others need a second look at the rows.
-    stale = trends.where(F.col("_closing").isNull()).select("account_id", F.col("last_balance_date").alias("balance_date"))
+    stale = trends.where(F.col("_closing").isNull()).select(
+        "account_id", F.col("last_balance_date").alias("balance_date")
+    )
     last_rows = join_lookup(rows, stale, ["account_id", "balance_date"], "semi")
     earlier = last_rows.groupBy("account_id").agg(F.avg(balance).alias("_earlier"))
     return (

@@ -29,11 +29,15 @@ def type_shares(history: DataFrame, slugs: Sequence[str] = MAIN_TYPES) -> DataFr
     by_type = history.where(F.col("trx_amt").isNotNull()).groupBy(*_ACCOUNT_SIDE, "trx_type").count()
     named = by_type.withColumn("slug", slug(F.col("trx_type")))
     product = F.when(F.col("slug").isin(*slugs), F.col("slug")).otherwise("other")
-    shares = (F.expr(f"sum(IF(product = '{name}', count, 0)) / sum(count) AS share_{name}") for name in (*slugs, "other"))
+    shares = (
+        F.expr(f"sum(IF(product = '{name}', count, 0)) / sum(count) AS share_{name}") for name in (*slugs, "other")
+    )
     return named.withColumn("product", product).groupBy(*_ACCOUNT_SIDE).agg(F.sum("count").alias("txn_count"), *shares)
 
 
-def intensity(population: DataFrame, transactions: DataFrame, period: Period, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def intensity(
+    population: DataFrame, transactions: DataFrame, period: Period, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Per account and side, the exact median amount and the transactions per active day."""
     history, days = legs(transactions, period), DaySet(period)
     counted = history.groupBy(*_ACCOUNT_SIDE).agg(F.count("trx_amt").alias("txn_count"), *days.collect("activity_date"))
@@ -52,18 +56,29 @@ def intensity(population: DataFrame, transactions: DataFrame, period: Period, ro
 
 def estimate_amount_quantiles(history: DataFrame, fractions: Mapping[str, float], accuracy: int = 1000) -> DataFrame:
     """Per account and side, quantiles from a mergeable sketch, within 1 / `accuracy` in rank."""
-    sketched = history.where(F.col("trx_amt").isNotNull()).groupBy(*_ACCOUNT_SIDE).agg(
-        F.count("*").alias("txn_count"), F.percentile_approx("trx_amt", list(fractions.values()), accuracy).alias("found")
+    sketched = (
+        history.where(F.col("trx_amt").isNotNull())
+        .groupBy(*_ACCOUNT_SIDE)
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.percentile_approx("trx_amt", list(fractions.values()), accuracy).alias("found"),
+        )
+    )
+    return sketched.select(
+        *_ACCOUNT_SIDE, "txn_count", *(F.col("found")[i].alias(name) for i, name in enumerate(fractions))
     )
-    return sketched.select(*_ACCOUNT_SIDE, "txn_count", *(F.col("found")[i].alias(name) for i, name in enumerate(fractions)))
 
 
 def weekly_decline(population: DataFrame, transactions: DataFrame, study: Study) -> DataFrame:
     """Per account, the trend of its transaction counts over the whole weeks that end with the cutoff."""
     weeks = study.history_days // 7
     period = study.window(7 * weeks)
-    numbered = legs(transactions, period).selectExpr("account_id", f"datediff(activity_date, DATE'{period.first}') DIV 7 AS week")
-    weekly = numbered.groupBy("account_id").agg(F.expr(f"array({', '.join(f'count_if(week = {n})' for n in range(weeks))}) AS counts"))
+    numbered = legs(transactions, period).selectExpr(
+        "account_id", f"datediff(activity_date, DATE'{period.first}') DIV 7 AS week"
+    )
+    weekly = numbered.groupBy("account_id").agg(
+        F.expr(f"array({', '.join(f'count_if(week = {n})' for n in range(weeks))}) AS counts")
+    )
     counts = F.coalesce("counts", F.array_repeat(F.lit(0).cast("long"), weeks))
 
     offsets = [week - (weeks - 1) / 2 for week in range(weeks)]
@@ -78,7 +93,9 @@ def weekly_decline(population: DataFrame, transactions: DataFrame, study: Study)
     )
 
 
-def estimate_active_accounts(transactions: DataFrame, reported: Period, windows: Sequence[int], precision: int = 14) -> DataFrame:
+def estimate_active_accounts(
+    transactions: DataFrame, reported: Period, windows: Sequence[int], precision: int = 14
+) -> DataFrame:
     """For each reported day and trailing window, the exact rows and the estimated distinct accounts.
 
     Each day is reduced to a HyperLogLog sketch of 2**`precision` registers, and windows are
@@ -87,7 +104,8 @@ def estimate_active_accounts(transactions: DataFrame, reported: Period, windows:
     period = Period(reported.first - timedelta(days=max(windows) - 1), reported.last)
     # Hashing first keeps the empty id, which a sketch of strings would skip.
     payers, payees = (
-        F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision) for name in ("src_account", "dst_account")
+        F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision)
+        for name in ("src_account", "dst_account")
     )
     daily = (
         transactions.where(period.holds_time("trx_datetime"))

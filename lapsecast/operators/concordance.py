@@ -81,7 +81,10 @@ def _read_cells(group: pa.Table) -> list[np.ndarray]:
 
 
 def tally(
-    cells: DataFrame, by: Sequence[str], within: Sequence[str] = (), read: Callable[[pa.Table], Sequence[np.ndarray]] = _read_cells
+    cells: DataFrame,
+    by: Sequence[str],
+    within: Sequence[str] = (),
+    read: Callable[[pa.Table], Sequence[np.ndarray]] = _read_cells,
 ) -> DataFrame:
     """Counts the pairs inside each bounded group. `read` gives a group's CELL_COLUMNS as arrays."""
 
@@ -89,7 +92,9 @@ def tally(
         risk, duration, event_flag, events, accounts = read(group)
         level = 2 * np.searchsorted(np.unique(duration), duration) + 1 - event_flag
         counts = zip(_TALLIES, count_pairs(risk, level, events, accounts))
-        return pa.table({name: group[name][:1] for name in by} | {name: pa.array([n], pa.decimal128(28)) for name, n in counts})
+        return pa.table(
+            {name: group[name][:1] for name in by} | {name: pa.array([n], pa.decimal128(28)) for name, n in counts}
+        )
 
     schema = cells.select(*by, *(F.lit(None).cast(_TALLY_TYPE).alias(name) for name in _TALLIES)).schema
     return cells.groupBy(*by, *within).applyInArrow(count_group, schema)
@@ -116,7 +121,7 @@ def with_periods(accounts: DataFrame, size: int, rows_per_task: int) -> DataFram
 
 
 def total_tallies(inside: DataFrame, cells: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """The index from the tallies `inside` risk bands and, if there are several, the pairs between the `cells`' bands."""
+    """The index from the tallies `inside` risk bands plus, given `cells`, the pairs between their bands."""
     comparable, concordant, tied = map(F.col, _TALLIES)
     parts = inside
     if cells is not None:
@@ -143,7 +148,9 @@ def _prepare(
 def _named(report: DataFrame, names: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Names the risks. Without groups each risk keeps its row even if there are no accounts."""
     if not by:
-        every_risk = report.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("_risk"))
+        every_risk = report.sparkSession.range(len(names), numPartitions=1).select(
+            F.col("id").cast("int").alias("_risk")
+        )
         report = every_risk.join(report, "_risk", "left").fillna(0, [t for t in _TALLIES if t in report.columns])
     return report.select(name_at("_risk", names).alias(name), "*").drop("_risk")
 

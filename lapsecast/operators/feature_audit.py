@@ -30,10 +30,17 @@ def _values(features: DataFrame, names: list[str]) -> DataFrame:
 def narrowest_types(features: DataFrame) -> DataFrame:
     """Per feature, its extremes and the smallest type of its kind that holds them."""
     names, kinds = feature_columns(features), dict(features.dtypes)
-    extremes = ", ".join(f"struct(double(min({c})) AS min_value, double(max({c})) AS max_value)" for c in map(quoted, names))
-    rows = features.agg(F.expr(f"array({extremes}) AS extremes")).selectExpr("posexplode(extremes) AS (_feature, range)")
+    extremes = ", ".join(
+        f"struct(double(min({c})) AS min_value, double(max({c})) AS max_value)" for c in map(quoted, names)
+    )
+    rows = features.agg(F.expr(f"array({extremes}) AS extremes")).selectExpr(
+        "posexplode(extremes) AS (_feature, range)"
+    )
 
-    fits = (f"WHEN min_value >= {-1 << bits} AND max_value < {1 << bits} THEN '{kind}'" for kind, bits in zip(INTEGER_TYPES, (7, 15, 31)))
+    fits = (
+        f"WHEN min_value >= {-1 << bits} AND max_value < {1 << bits} THEN '{kind}'"
+        for kind, bits in zip(INTEGER_TYPES, (7, 15, 31))
+    )
     whole = F.expr(f"CASE {' '.join(fits)} ELSE 'bigint' END")
     fractional = F.expr(f"IF(greatest(-min_value, max_value) > {FLOAT_MAX}, 'double', 'float')")
     is_whole = name_at("_feature", [kinds[name] for name in names]).isin(*INTEGER_TYPES)
@@ -66,7 +73,10 @@ def drift(before: DataFrame, after: DataFrame) -> DataFrame:
     reached = running_totals(with_bands(materialize(steps), "step"), ["_feature"], ["step"], counts)
     gap = F.abs(F.try_divide("before", "before_total") - F.try_divide("after", "after_total"))
     report = reached.groupBy("_feature").agg(
-        *(F.try_divide(F.sum(f"sum_{sample}"), F.sum(count)).alias(f"mean_{sample}") for sample, count in counts.items()),
+        *(
+            F.try_divide(F.sum(f"sum_{sample}"), F.sum(count)).alias(f"mean_{sample}")
+            for sample, count in counts.items()
+        ),
         F.max(gap).alias("ks_distance"),
     )
     return report.select(name_at("_feature", names).alias("feature"), "mean_before", "mean_after", "ks_distance")

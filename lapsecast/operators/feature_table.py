@@ -102,7 +102,9 @@ def finish_features(blocks: DataFrame, study: Study) -> DataFrame:
     return sanitize(blocks.selectExpr("*", *(f"{sql} AS {name}" for name, sql in interactions(study).items())))
 
 
-def _assemble(profiled: DataFrame, summary: DataFrame, balances: DataFrame, study: Study, vocabulary: Vocabulary) -> DataFrame:
+def _assemble(
+    profiled: DataFrame, summary: DataFrame, balances: DataFrame, study: Study, vocabulary: Vocabulary
+) -> DataFrame:
     blocks = profile_block(profiled, study.cutoff, vocabulary.profile)
     blocks = transaction_features(blocks, summary, study, vocabulary.types)
     return finish_features(balance_features(blocks, balances, study), study)

@@ -25,7 +25,9 @@ def type_text_transactions(lines: DataFrame, period: Period) -> DataFrame:
         "typed_amt": parse_amount(F.trim("trx_amt")),
     })
     in_period = period.holds_time("typed_datetime")
-    return typed.withColumn("status", F.when(in_period, "kept").when(~in_period, "outside_history").otherwise("bad_time"))
+    return typed.withColumn(
+        "status", F.when(in_period, "kept").when(~in_period, "outside_history").otherwise("bad_time")
+    )
 
 
 def _rows_where(condition: Column) -> Column:
@@ -36,7 +38,10 @@ def _report(table: str, groups: DataFrame, hits: Mapping[str, Column]) -> DataFr
     """Totals each rule over `groups`, of which each stands for `rows` raw rows."""
     sums = {"rows_total": F.col("rows"), **hits}
     totals = groups.agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in sums.items()))
-    rules = [{"table_name": table, "rule_name": rule, "rows_total": F.col("rows_total"), "rows_hit": F.col(rule)} for rule in hits]
+    rules = [
+        {"table_name": table, "rule_name": rule, "rows_total": F.col("rows_total"), "rows_hit": F.col(rule)}
+        for rule in hits
+    ]
     return stack(totals, [], rules)
 
 
@@ -46,7 +51,9 @@ def _with_membership(accounts: DataFrame, population: DataFrame) -> DataFrame:
 
 def _rows_between_outsiders(transactions: DataFrame, population: DataFrame) -> DataFrame:
     """Counts that add up to the rows of which neither end is in the population."""
-    ends = transactions.selectExpr("src_account IS NULL AS no_payer", "coalesce(src_account, '') AS payer", "dst_account")
+    ends = transactions.selectExpr(
+        "src_account IS NULL AS no_payer", "coalesce(src_account, '') AS payer", "dst_account"
+    )
     payers = ends.select("no_payer", "payer").distinct()
     outside_payers = payers.join(population, ~F.col("no_payer") & (F.col("payer") == F.col("account_id")), "anti")
     payees = join_lookup(ends, outside_payers, payers.columns, "semi").groupBy(F.col("dst_account").alias("account_id"))
@@ -109,7 +116,12 @@ def audit_labels(labels: DataFrame, scoring_accounts: DataFrame) -> DataFrame:
 
 
 def coverage(
-    labels: DataFrame, scoring_accounts: DataFrame, profiles: DataFrame, transactions: DataFrame, balances: DataFrame, study: Study
+    labels: DataFrame,
+    scoring_accounts: DataFrame,
+    profiles: DataFrame,
+    transactions: DataFrame,
+    balances: DataFrame,
+    study: Study,
 ) -> DataFrame:
     """Per account of the population, which inputs hold evidence about it, and how much."""
 

@@ -140,7 +140,9 @@ def estimate_ranks(rows: DataFrame, values: Mapping[str, str], tolerance: float
 
 def _holds_position(fractions: Mapping[str, float]) -> Column:
     """Whether the zero-based positions from `_start` up to `_end` include one that a quantile needs."""
-    tests = (f"(_start <= ceil({q!r}D * (_size - 1)) AND _end > floor({q!r}D * (_size - 1)))" for q in fractions.values())
+    tests = (
+        f"(_start <= ceil({q!r}D * (_size - 1)) AND _end > floor({q!r}D * (_size - 1)))" for q in fractions.values()
+    )
     return F.expr(" OR ".join(tests))
 
 
@@ -198,7 +200,9 @@ def quantiles_of_many_groups(
     def sort_whole(small: DataFrame) -> DataFrame:
         ordered = Window.partitionBy(*by).orderBy(value)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbered = small.select(*by, value, F.row_number().over(ordered).alias("_end"), F.count("*").over(whole).alias("_size"))
+        numbered = small.select(
+            *by, value, F.row_number().over(ordered).alias("_end"), F.count("*").over(whole).alias("_size")
+        )
         return _interpolate(numbered.withColumn("_start", F.col("_end") - 1), by, value, fractions)
 
     if (largest or 0) <= limit:

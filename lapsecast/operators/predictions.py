@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.operators.reshape import stack
@@ -41,26 +41,20 @@ def risk_rows(wide: DataFrame, keep: Sequence[str], models: Sequence[str] = RISK
 
 def to_long(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     blank = dict.fromkeys(_outputs(CURVE_MODELS[0]), F.lit(None).cast("double"))
-    variants = [{"model": m} | blank | {name: F.col(source) for name, source in _outputs(m).items()} for m in RISK_MODELS]
+    variants = [
+        {"model": m} | blank | {name: F.col(source) for name, source in _outputs(m).items()} for m in RISK_MODELS
+    ]
     return stack(wide, keep, variants)
 
 
 def to_wide(long: DataFrame, keep: Sequence[str]) -> DataFrame:
-    outputs = (f"max(IF(model = '{m}', {name}, NULL)) AS {wide}" for m in RISK_MODELS for name, wide in _outputs(m).items())
+    outputs = (
+        f"max(IF(model = '{m}', {name}, NULL)) AS {wide}" for m in RISK_MODELS for name, wide in _outputs(m).items()
+    )
     return long.groupBy(*keep).agg(*map(F.expr, outputs))
 
 
-def average_folds(per_fold: DataFrame, by: Sequence[str] = ("account_id",), values: Sequence[str] = OUTPUT_COLUMNS) -> DataFrame:
-    """The mean of the fold models' outputs, and their number as `folds`.
-
-    Summing in fold order gives equal accounts bit-equal means, so they still tie when ranked.
-    """
-    in_order = Window.partitionBy(*by).orderBy("fold")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    means = per_fold.select(
-        *by,
-        F.count("*").over(whole).alias("folds"),
-        *(F.avg(name).over(whole).alias(name) for name in values),
-        F.row_number().over(in_order).alias("_row"),
-    )
-    return means.where(F.col("_row") == 1).drop("_row")
+def average_folds(per_fold: DataFrame) -> DataFrame:
+    """Per account, the mean of the fold models' wide outputs, and their number as `folds`."""
+    means = (F.avg(name).alias(name) for name in OUTPUT_COLUMNS)
+    return per_fold.groupBy("account_id").agg(F.count("*").alias("folds"), *means)

@@ -65,7 +65,9 @@ def category_levels(profiled: DataFrame) -> DataFrame:
 
 def indicator_rows(profiled: DataFrame, levels: DataFrame, cutoff: date) -> DataFrame:
     """Tenure and indicators as one row per account and feature, named by the levels as written."""
-    own = by_category(profiled.withColumn("_tenure", tenure(cutoff)), ["account_id", "_tenure"], {"tenure_days": F.lit("")})
+    own = by_category(
+        profiled.withColumn("_tenure", tenure(cutoff)), ["account_id", "_tenure"], {"tenure_days": F.lit("")}
+    )
     is_tenure = F.col("dimension") == "tenure_days"
     value = F.when(is_tenure, F.col("_tenure")).otherwise((F.col("cohort") == F.col("level")).cast("int"))
     return join_lookup(own, levels, ["dimension"], "left").select(
@@ -102,7 +104,11 @@ def profile_block(profiled: DataFrame, cutoff: date, vocabulary: ProfileVocabula
         return F.col(quoted(name)) if name in profiled.columns else F.lit(MISSING)
 
     extras = {name: F.coalesce(source(name).try_cast("double"), F.lit(0.0)) for name in vocabulary.extras}
-    positions = {f"_{name}": F.array_position(F.lit(list(levels)), source(name)) for name, levels in vocabulary.levels.items() if levels}
+    positions = {
+        f"_{name}": F.array_position(F.lit(list(levels)), source(name))
+        for name, levels in vocabulary.levels.items()
+        if levels
+    }
     indicators = (
         f"INT(_{category} = {position}) AS {quoted(name)}"
         for category in vocabulary.levels

@@ -59,7 +59,9 @@ def at_risk(segmented: DataFrame) -> DataFrame:
     return segmented.where(F.col("segment") != "low").select("account_id", "segment")
 
 
-def match_offers(accounts: DataFrame, transactions: DataFrame, study: Study, offers: Sequence[Offer] = OFFERS) -> DataFrame:
+def match_offers(
+    accounts: DataFrame, transactions: DataFrame, study: Study, offers: Sequence[Offer] = OFFERS
+) -> DataFrame:
     """One row per account and offer that fits its history, or the offer 'general' if none does."""
     usage = legs(transactions, study.history).groupBy("account_id", "side", "trx_type").agg(
         F.count("*").alias("uses"), F.max("activity_date").alias("last_used_on")
@@ -71,10 +73,14 @@ def match_offers(accounts: DataFrame, transactions: DataFrame, study: Study, off
     )
     fitting = (
         usage.withColumn("slug", slug(F.col("trx_type")))
-        .join(F.broadcast(rules), ["slug", "side"], "left")
+        .join(F.broadcast(rules), ["slug", "side"])
         .groupBy("account_id", "offer")
-        .agg(F.sum("uses").alias("uses"), F.max("last_used_on").alias("last_used_on"), F.max("lapsed_only").alias("lapsed_only"))
-        .where(f"NOT lapsed_only OR lapsed_only AND last_used_on < DATE'{study.window(study.churn_days).first}'")
+        .agg(
+            F.sum("uses").alias("uses"),
+            F.max("last_used_on").alias("last_used_on"),
+            F.max("lapsed_only").alias("lapsed_only"),
+        )
+        .where(f"NOT lapsed_only OR last_used_on < DATE'{study.window(study.churn_days).first}'")
     )
     matched = accounts.join(fitting, "account_id", "left").fillna({"offer": "general", "uses": 0})
     return matched.select("account_id", "offer", "segment", "uses", "last_used_on")
@@ -84,23 +90,32 @@ def migration(segmented: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """For each two successive files, how many accounts moved from which segment to which."""
     roles = ((day, earlier, later) for earlier, later in pairwise(sorted(run_dates)) for day in (earlier, later))
     steps = constant_table(segmented.sparkSession, roles, "run_date date, from_date date, to_date date")
-    segments = (F.expr(f"coalesce(max(IF(run_date = {end}_date, segment, NULL)), 'unscored') AS {end}_segment") for end in ("from", "to"))
+    segments = (
+        F.expr(f"coalesce(max(IF(run_date = {end}_date, segment, NULL)), 'unscored') AS {end}_segment")
+        for end in ("from", "to")
+    )
     moves = segmented.join(F.broadcast(steps), "run_date").groupBy("from_date", "to_date", "account_id").agg(*segments)
     flows = moves.groupBy("from_date", "to_date", "from_segment", "to_segment").agg(F.count("*").alias("accounts"))
-    return flows.withColumn("share", F.col("accounts") / F.sum("accounts").over(Window.partitionBy("from_date", "from_segment")))
+    return flows.withColumn(
+        "share", F.col("accounts") / F.sum("accounts").over(Window.partitionBy("from_date", "from_segment"))
+    )
 
 
 def riskiest(scores: DataFrame, by: str, count: int) -> DataFrame:
     """Each group's `count` riskiest accounts. Spark trims every partition before it shuffles them."""
     order = Window.partitionBy(by).orderBy(F.desc("risk_score"), "surv_prob_30d", "account_id")
-    ranked = scores.select(by, F.row_number().over(order).alias("outreach_rank"), "account_id", "risk_score", "surv_prob_30d")
+    ranked = scores.select(
+        by, F.row_number().over(order).alias("outreach_rank"), "account_id", "risk_score", "surv_prob_30d"
+    )
     return ranked.where(F.col("outreach_rank") <= count)
 
 
 def payments(transactions: DataFrame, period: Period) -> DataFrame:
     """Per payer, the number of its rows in the period and their `volume`."""
     rows = transactions.where(period.holds_time("trx_datetime"))
-    return rows.groupBy(F.col("src_account").alias("account_id")).agg(F.count("*").alias("payments"), F.sum("trx_amt").alias("volume"))
+    return rows.groupBy(F.col("src_account").alias("account_id")).agg(
+        F.count("*").alias("payments"), F.sum("trx_amt").alias("volume")
+    )
 
 
 def value_at_risk(scores: DataFrame, paid: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -63,7 +63,11 @@ def summarize(history: DataFrame, study: Study, by_type: bool = True) -> DataFra
 
 def rank_types(summary: DataFrame, keep: int) -> DataFrame:
     """Each side's `keep` most frequent types, with ties in code point order."""
-    counts = summary.where(F.col("trx_type").isNotNull()).groupBy("side", "trx_type").agg(F.sum("txn_rows").alias("txn_rows"))
+    counts = (
+        summary.where(F.col("trx_type").isNotNull())
+        .groupBy("side", "trx_type")
+        .agg(F.sum("txn_rows").alias("txn_rows"))
+    )
     rank = F.row_number().over(Window.partitionBy("side").orderBy(F.desc("txn_rows"), "trx_type"))
     return counts.select("side", rank.alias("type_rank"), "trx_type", "txn_rows").where(F.col("type_rank") <= keep)
 

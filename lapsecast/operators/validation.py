@@ -35,7 +35,9 @@ def _row_checks() -> dict[str, dict[str, Column]]:
         "missing_score": {"missing_scores": _any_missing(SCORE_COLUMNS)},
         "negative_risk": {"risk_range": risk < 0},
         "prob_range": {f"prob_{day}_range": ~chance.between(0, 1) for day, chance in chances},
-        "prob_order": {f"order_{day}_{later_day}": later > chance for (day, chance), (later_day, later) in pairwise(chances)},
+        "prob_order": {
+            f"order_{day}_{later_day}": later > chance for (day, chance), (later_day, later) in pairwise(chances)
+        },
     }
 
 
@@ -58,7 +60,9 @@ def check_scores(scores: DataFrame, scoring_accounts: DataFrame, run_dates: Data
     """
     expected, distinct = scoring_accounts.agg(F.count("*"), F.count_distinct("account_id")).first()
     checks = {name: test for group in _row_checks().values() for name, test in group.items()}
-    ids = scores.groupBy(*_LINE_KEY).agg(F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in checks.items()))
+    ids = scores.groupBy(*_LINE_KEY).agg(
+        F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in checks.items())
+    )
     known = scoring_accounts.select("account_id", F.lit(True).alias("known")).distinct()
     totals = ids.join(known, "account_id", "left").groupBy("run_date").agg(
         F.expr("sum(rows) AS rows"),
@@ -74,14 +78,18 @@ def check_scores(scores: DataFrame, scoring_accounts: DataFrame, run_dates: Data
         "missing_ids": distinct - F.col("known_ids"),
         **{name: F.col(name) for name in ("repeated_ids", "unknown_ids", *checks)},
     }
-    report = stack(totals, ["run_date"], [{"check_name": name, "violations": count} for name, count in violations.items()])
+    report = stack(
+        totals, ["run_date"], [{"check_name": name, "violations": count} for name, count in violations.items()]
+    )
     return report.withColumn("passed", F.col("violations") == 0)
 
 
 def require_passed(report: DataFrame, shown: int = 50) -> None:
     """Raises `ValidationError` if any check of a `check_scores` report failed."""
     if failed := report.where(~F.col("passed")).orderBy("run_date", "check_name").take(shown):
-        raise ValidationError("; ".join(f"{row.run_date} {row.check_name}: {row.violations} violations" for row in failed))
+        raise ValidationError(
+            "; ".join(f"{row.run_date} {row.check_name}: {row.violations} violations" for row in failed)
+        )
 
 
 def with_reasons(scores: DataFrame, scoring_accounts: DataFrame) -> DataFrame:
@@ -100,13 +108,17 @@ def repair_curves(scores: DataFrame) -> DataFrame:
     repaired = dict(zip(SURVIVAL_COLUMNS, falling_curve([F.col(name) for name in SURVIVAL_COLUMNS])))
     changed = reduce(or_, (chance != F.col(name) for name, chance in repaired.items()))
     status = F.when(incomplete, "incomplete").when(changed, "repaired").otherwise("unchanged")
-    return scores.withColumns({name: F.when(~incomplete, chance) for name, chance in repaired.items()} | {"status": status})
+    return scores.withColumns(
+        {name: F.when(~incomplete, chance) for name, chance in repaired.items()} | {"status": status}
+    )
 
 
 def profile_scores(scores: DataFrame) -> DataFrame:
     """Per file and score: row counts, and the exact distribution of its finite values."""
     keys = ["run_date", "score_name"]
-    values = stack(scores, ["run_date"], [{"score_name": name, "value": finite_or_null(F.col(name))} for name in SCORE_COLUMNS])
+    values = stack(
+        scores, ["run_date"], [{"score_name": name, "value": finite_or_null(F.col(name))} for name in SCORE_COLUMNS]
+    )
     counts = scores.groupBy("run_date").agg(
         F.count("*").alias("rows_total"), (F.count("account_id") - F.count_distinct("account_id")).alias("repeated_ids")
     )
@@ -117,5 +129,7 @@ def profile_scores(scores: DataFrame) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
     )
-    quartiles = quantiles(values.where(F.col("value").isNotNull()), keys, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    quartiles = quantiles(
+        values.where(F.col("value").isNotNull()), keys, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    )
     return counts.join(moments, "run_date").join(quartiles, keys, "left")

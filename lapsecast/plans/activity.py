@@ -34,7 +34,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, study: Study = S
     """Per account and side, estimates of the median and the high amounts from one pass."""
     data = WalletData(spark, data_dir)
     fractions = {"amt_p50": 0.5, "amt_p90": 0.9, "amt_p99": 0.99}
-    return of_population(behaviour.estimate_amount_quantiles(legs(data.transactions(), study.history), fractions), data.population())
+    return of_population(
+        behaviour.estimate_amount_quantiles(legs(data.transactions(), study.history), fractions), data.population()
+    )
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -68,7 +70,11 @@ def silence_spells(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
 
 
 def feature_backfill(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY, cutoffs: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    study: Study = STUDY,
+    cutoffs: Sequence[date] | None = None,
 ) -> DataFrame:
     """Rebuilds core activity features as they were known at each cutoff, by default weekly.
 

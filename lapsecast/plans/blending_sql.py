@@ -22,7 +22,7 @@ FROM (
 
 FIXED_BLEND_SCORES = f"""
 WITH blended AS (
-    SELECT account_id, {" + ".join(f"{percent} * max(place) FILTER (model = '{m}')" for m, percent in BLEND_PERCENT.items())} AS risk,
+    SELECT account_id, sum(place * {BLEND_PERCENT}) AS risk,
         avg(p30) AS p30, avg(p60) AS p60, avg(p90) AS p90
     FROM (SELECT *, {position("risk", "model")} AS place FROM ({FOLD_AVERAGE})) GROUP BY account_id
 )

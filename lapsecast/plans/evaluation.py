@@ -49,7 +49,9 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and accuracy within each account type, gender and region."""
     data = WalletData(spark, data_dir)
-    cohorts = by_category(attach_profiles(data.labelled_predictions(), data.profiles()), [*LABEL_COLUMNS, *OUTPUT_COLUMNS])
+    cohorts = by_category(
+        attach_profiles(data.labelled_predictions(), data.profiles()), [*LABEL_COLUMNS, *OUTPUT_COLUMNS]
+    )
     return evaluation.group_quality(cohorts, ["dimension", "cohort"])
 
 

@@ -14,7 +14,6 @@ from lapsecast.plans.shared_sql import (
 
 _LONG = f"{LABELLED}, risks AS ({risks_of('labelled')}), chances AS ({chances_of('labelled')})"
 _SQUARED_ERROR = "pow((duration_days > horizon)::INT - chance, 2)"
-_PERCENT = f"CASE model {' '.join(f'WHEN {model!r} THEN {percent}' for model, percent in BLEND_PERCENT.items())} END"
 
 
 def _concordance(table: str, group: str) -> str:
@@ -96,7 +95,7 @@ WHERE list_position({list(MODELS)}, a.model) < list_position({list(MODELS)}, b.m
 FOLD_DIAGNOSTICS = f"""
 WITH {_LONG},
 blended AS (
-    SELECT fold, account_id, duration_days, event_flag, sum(place * {_PERCENT}) AS risk
+    SELECT fold, account_id, duration_days, event_flag, sum(place * {BLEND_PERCENT}) AS risk
     FROM (SELECT *, {position("risk", "fold, model")} AS place FROM risks) GROUP BY ALL
 )
 SELECT fold, count(*) AS accounts, sum(event_flag)::BIGINT AS events, comparable_pairs, c_index
@@ -108,7 +107,7 @@ _PLACES = f"places AS (SELECT *, {position('risk', 'model')} AS place FROM risks
 BLEND_ABLATION = f"""
 WITH {_LONG}, {_PLACES},
 blended AS (
-    SELECT left_out, account_id, duration_days, event_flag, sum(place * {_PERCENT}) AS risk
+    SELECT left_out, account_id, duration_days, event_flag, sum(place * {BLEND_PERCENT}) AS risk
     FROM places JOIN (SELECT unnest({["none", *MODELS]}) AS left_out) ON model <> left_out GROUP BY ALL
 )
 SELECT left_out, c_index, max(c_index) FILTER (left_out = 'none') OVER () - c_index AS c_loss

@@ -52,7 +52,9 @@ def store_features(data: WalletData, folder: str, study: Study = STUDY) -> tuple
     return store(features, f"{folder}/features"), vocabulary
 
 
-def build_account_features(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def build_account_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Stores the whole feature table and returns its core columns, whose schema is fixed."""
     features, vocabulary = store_features(WalletData(spark, data_dir), work_folder(spark, work_dir, "features"), study)
     return features.drop(*vocabulary.fitted_columns())
@@ -66,7 +68,9 @@ def _transaction_block(spark: SparkSession, data_dir: str, study: Study, columns
 
 def txn_totals(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and side: count, sum, mean, spread and maximum of the amounts, and active days."""
-    return _transaction_block(spark, data_dir, study, (name for side in SIDES for name in transactions.total_columns(side)))
+    return _transaction_block(
+        spark, data_dir, study, (name for side in SIDES for name in transactions.total_columns(side))
+    )
 
 
 def txn_recency(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -76,7 +80,9 @@ def txn_recency(spark: SparkSession, data_dir: str, study: Study = STUDY) -> Dat
 
 def txn_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account, side and trailing window: count, sum and mean of the amounts, and active days."""
-    return _transaction_block(spark, data_dir, study, (name for side in SIDES for name in transactions.window_columns(side, study)))
+    return _transaction_block(
+        spark, data_dir, study, (name for side in SIDES for name in transactions.window_columns(side, study))
+    )
 
 
 def _balance_block(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
@@ -96,12 +102,16 @@ def balance_at_cutoff(spark: SparkSession, data_dir: str, study: Study = STUDY)
 
 def balance_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The statistics of `balance_totals` for each trailing window."""
-    return _balance_block(spark, data_dir, study, (name for days in study.windows for name in statistic_columns(f"{days}d")))
+    return _balance_block(
+        spark, data_dir, study, (name for days in study.windows for name in statistic_columns(f"{days}d"))
+    )
 
 
 def zero_balance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and trailing window, how often the wallet was empty, as a count and a ratio."""
-    return _balance_block(spark, data_dir, study, (f"zero_bal_{kind}_{days}d" for kind in ("days", "ratio") for days in study.windows))
+    return _balance_block(
+        spark, data_dir, study, (f"zero_bal_{kind}_{days}d" for kind in ("days", "ratio") for days in study.windows)
+    )
 
 
 def interaction_features(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -122,7 +132,9 @@ def tenure_days(spark: SparkSession, data_dir: str, study: Study = STUDY) -> Dat
     return profiles.profile_block(profiles.attach_profiles(data.population(), data.profiles()), study.cutoff)
 
 
-def profile_features(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def profile_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Tenure and indicators with one row per account and feature. Saves the table `levels`."""
     data = WalletData(spark, data_dir)
     profiled = profiles.attach_profiles(data.population(), data.profiles())
@@ -134,9 +146,14 @@ def top_txn_types(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """The population's most frequent transaction types per side, with their slugs. Saves `types.json`."""
     data = WalletData(spark, data_dir)
     summary = of_population(summarize(legs(data.transactions(), study.history), study), data.population())
-    rows = ((row.side, row.type_rank, row.trx_type, slug_of(row.trx_type), row.txn_rows) for row in rank_types(summary, study.top_types).collect())
+    rows = (
+        (row.side, row.type_rank, row.trx_type, slug_of(row.trx_type), row.txn_rows)
+        for row in rank_types(summary, study.top_types).collect()
+    )
     ranked = constant_table(spark, rows, "side string, type_rank int, trx_type string, slug string, txn_rows bigint")
-    files.write_document(spark, f"{work_folder(spark, work_dir, 'types')}/types.json", asdict(TypeVocabulary.of(ranked)))
+    files.write_document(
+        spark, f"{work_folder(spark, work_dir, 'types')}/types.json", asdict(TypeVocabulary.of(ranked))
+    )
     return ranked
 
 
@@ -154,21 +171,32 @@ def txn_type_pivot(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     return wide
 
 
-def txn_type_features(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def txn_type_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Stores `txn_type_pivot` as the table `type_features` and returns it with one row per account, side and type."""
     wide, vocabulary = _type_block(WalletData(spark, data_dir), study)
     stored = store(wide, f"{work_folder(spark, work_dir, 'types')}/type_features")
     variants = [
-        {"side": side, "trx_type": trx_type, "txn_count": F.col(quoted(f"{prefix}_count")), "amt_sum": F.col(quoted(f"{prefix}_sum"))}
+        {
+            "side": side,
+            "trx_type": trx_type,
+            "txn_count": F.col(quoted(f"{prefix}_count")),
+            "amt_sum": F.col(quoted(f"{prefix}_sum")),
+        }
         for side in SIDES
         for trx_type, prefix in vocabulary.prefixes(side).items()
     ]
     if not variants:
-        return constant_table(spark, [], "account_id string, side string, trx_type string, txn_count bigint, amt_sum double")
+        return constant_table(
+            spark, [], "account_id string, side string, trx_type string, txn_count bigint, amt_sum double"
+        )
     return stack(stored, ["account_id"], variants)
 
 
-def assemble_model_inputs(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def assemble_model_inputs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Stores the core features as vectors, in `model_inputs` by split, with `feature_names.json` beside them."""
     data, folder = WalletData(spark, data_dir), work_folder(spark, work_dir, "inputs")
     features = core_features(spark, data_dir, study)
@@ -178,7 +206,9 @@ def assemble_model_inputs(spark: SparkSession, data_dir: str, work_dir: str | No
     return store(inputs, f"{folder}/model_inputs", ["split"])
 
 
-def compact_feature_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def compact_feature_schema(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Stores the core features in their narrowest types as `compact_features`, and reports those types."""
     folder = work_folder(spark, work_dir, "compact")
     features = materialize(core_features(spark, data_dir, study))
@@ -189,7 +219,9 @@ def compact_feature_schema(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def feature_drift(spark: SparkSession, data_dir: str, study: Study = STUDY, days_later: int = 30) -> DataFrame:
     """How far each core feature's distribution has moved at a later cutoff."""
-    return feature_audit.drift(core_features(spark, data_dir, study), core_features(spark, data_dir, study.moved(days_later)))
+    return feature_audit.drift(
+        core_features(spark, data_dir, study), core_features(spark, data_dir, study.moved(days_later))
+    )
 
 
 def feature_concordance_screen(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -73,7 +73,8 @@ def _zero_filled(measures: dict[str, str]) -> str:
 def _core_features(cutoff: str) -> str:
     def block(table: str, measures: dict[str, str]) -> str:
         rows = f"SELECT *, DATE '{cutoff}' - day AS age FROM {table} WHERE age BETWEEN 0 AND 90"
-        return f"SELECT account_id, {_zero_filled(measures)} FROM population LEFT JOIN ({rows}) USING (account_id) GROUP BY 1"
+        joined = f"population LEFT JOIN ({rows}) USING (account_id)"
+        return f"SELECT account_id, {_zero_filled(measures)} FROM {joined} GROUP BY 1"
 
     return f"""
     WITH {LEGS}, {BALANCES}, {PROFILES}

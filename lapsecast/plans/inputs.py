@@ -59,7 +59,9 @@ def type_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("trx_type", slug(F.col("trx_type")).alias("slug"), "txn_rows")
 
 
-def ingest_text_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def ingest_text_transactions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Types a text extract and returns every line with its status.
 
     Lines within the history go to the table `transactions`. Lines without a readable time go,
@@ -89,4 +91,6 @@ def input_quality_report(spark: SparkSession, data_dir: str, study: Study = STUD
 def population_coverage(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account of the population, which inputs hold evidence about it."""
     data = WalletData(spark, data_dir)
-    return input_quality.coverage(data.labels(), data.scoring_accounts(), data.profiles(), data.transactions(), data.balances(), study)
+    return input_quality.coverage(
+        data.labels(), data.scoring_accounts(), data.profiles(), data.transactions(), data.balances(), study
+    )

@@ -61,7 +61,11 @@ def segment_value_at_risk(spark: SparkSession, data_dir: str, rules: SegmentRule
 
 
 def retention_holdout_split(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: SegmentRules = SegmentRules(), seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: SegmentRules = SegmentRules(),
+    seed: int = SEED,
 ) -> DataFrame:
     """Splits the latest file's accounts at risk into treatment and control, stored as `assignment`."""
     folder = work_folder(spark, work_dir, "experiment")
@@ -71,7 +75,9 @@ def retention_holdout_split(
     return assignment
 
 
-def retention_experiment_readout(spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = 30) -> DataFrame:
+def retention_experiment_readout(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = 30
+) -> DataFrame:
     """The campaign's uplift in paying accounts over the `days` after its score file.
 
     It reads the assignment that `retention_holdout_split` stored in `work_dir`, and makes it if there is none.

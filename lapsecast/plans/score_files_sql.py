@@ -1,8 +1,8 @@
 """What the jobs in `score_files` return, stated in SQL."""
 
-from lapsecast.plans.shared_sql import VALID_SCORES
+from lapsecast.plans.shared_sql import HORIZONS, VALID_SCORES
 
-_INCOMPLETE = "coalesce(isnan(surv_prob_30d), true) OR coalesce(isnan(surv_prob_60d), true) OR coalesce(isnan(surv_prob_90d), true)"
+_INCOMPLETE = " OR ".join(f"coalesce(isnan(surv_prob_{day}d), true)" for day in HORIZONS)
 
 QUARANTINE_BAD_SCORES = f"""
 SELECT run_date, account_id, risk_score, surv_prob_30d, surv_prob_60d, surv_prob_90d,

@@ -8,8 +8,8 @@ MODELS = ("cox", "rf", "aft", "h30", "h60", "h90")
 HORIZONS = (30, 60, 90)
 WINDOWS = (1, 3, 7, 14, 30, 60, 90)
 
-# The default risk blend, in percent.
-BLEND_PERCENT = {"cox": 25, "rf": 20, "aft": 25, "h30": 10, "h60": 10, "h90": 10}
+# A model's part in the default risk blend.
+BLEND_PERCENT = "CASE model WHEN 'cox' THEN 25 WHEN 'rf' THEN 20 WHEN 'aft' THEN 25 ELSE 10 END"
 
 POPULATION = "population AS (SELECT account_id FROM train_labels UNION SELECT account_id FROM test_accounts)"
 
@@ -32,7 +32,8 @@ BALANCES = """balances AS (
     FROM dayend_balance WHERE NOT isnan(available_balance)
 )"""
 
-OPENED_AT = """CASE WHEN regexp_full_match(account_open_date, '\\d{4}-\\d\\d-\\d\\d( ([01]\\d|2[0-3]):\\d\\d:[0-5]\\d)?')
+OPENED_AT = r"""CASE
+    WHEN regexp_full_match(account_open_date, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:[0-5]\d)?')
     AND account_open_date >= '0001' THEN try_cast(account_open_date AS TIMESTAMP) END"""
 
 PROFILE_COLUMNS = f"""coalesce(account_type, 'missing') AS account_type, {OPENED_AT} AS account_open_date,

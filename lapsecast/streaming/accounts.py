@@ -24,7 +24,9 @@ def _totals(transactions: DataFrame, period: Period) -> DataFrame:
         F.max("trx_datetime").alias("last_txn_at"),
         *days.collect("activity_date"),
     )
-    return totals.select("account_id", "side", "txn_count", *statistics, days.count().alias("active_days"), "last_txn_at")
+    return totals.select(
+        "account_id", "side", "txn_count", *statistics, days.count().alias("active_days"), "last_txn_at"
+    )
 
 
 def stream_account_totals(
@@ -63,8 +65,15 @@ def stream_churn_status(
 def _balance_state(balances: DataFrame) -> DataFrame:
     """What must be remembered of an account's balances in order to merge later ones in any order."""
     balance, day = F.col("available_balance"), F.col("balance_date")
-    daily = balances.where(balance.isNotNull()).groupBy("account_id", day).agg(
-        F.sum(balance).alias("day_sum"), F.count("*").alias("day_rows"), F.min(balance).alias("lowest"), F.max(balance).alias("highest")
+    daily = (
+        balances.where(balance.isNotNull())
+        .groupBy("account_id", day)
+        .agg(
+            F.sum(balance).alias("day_sum"),
+            F.count("*").alias("day_rows"),
+            F.min(balance).alias("lowest"),
+            F.max(balance).alias("highest"),
+        )
     )
     return daily.groupBy("account_id").agg(
         F.max(day).alias("balance_date"),
@@ -88,12 +97,18 @@ def _merge_balance_states(states: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_balance(spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_balance(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keeps each account's latest balance and its empty-wallet days in the table `latest_balance`."""
     path = f"{work_folder(spark, work_dir, 'stream')}/latest_balance"
     balances = WalletData(spark, data_dir).balance_stream(pace.max_bytes_per_batch)
     table = MergedTable(spark, path, _balance_state(balances).schema, _merge_balance_states)
     drain_into(table, balances, _balance_state, pace)
     return table.read().selectExpr(
-        "account_id", "balance_date", "day_sum / day_rows AS balance", "BIGINT(size(empty_dates)) AS empty_days", "last_funded_on"
+        "account_id",
+        "balance_date",
+        "day_sum / day_rows AS balance",
+        "BIGINT(size(empty_dates)) AS empty_days",
+        "last_funded_on",
     )

@@ -35,7 +35,8 @@ def _volume_changes(sightings: DataFrame, batch: int) -> DataFrame:
         F.expr("INT(bool_and(is_late)) - coalesce(INT(bool_and(IF(is_new, NULL, is_late))), 0) AS late_change"),
     )
     days = transactions.where(F.col("new_rows") > 0).groupBy(
-        F.col("trx_datetime").cast("date").alias("activity_date"), F.coalesce("trx_type", F.lit(MISSING)).alias("trx_type")
+        F.col("trx_datetime").cast("date").alias("activity_date"),
+        F.coalesce("trx_type", F.lit(MISSING)).alias("trx_type"),
     )
     return days.agg(
         F.expr("count_if(is_first_sight) AS txns"),
@@ -93,7 +94,9 @@ def stream_urgent_account_returns(
     """
     data, path = WalletData(spark, data_dir), f"{work_folder(spark, work_dir, 'stream')}/urgent_returns"
     urgent = with_segments(valid_scores(data.score_files()), rules).where(F.col("segment") == "urgent")
-    waiting = urgent.selectExpr("run_date", "account_id", "0L AS payments", "CAST(NULL AS timestamp_ntz) AS first_payment_at")
+    waiting = urgent.selectExpr(
+        "run_date", "account_id", "0L AS payments", "CAST(NULL AS timestamp_ntz) AS first_payment_at"
+    )
     table = MergedTable(spark, path, waiting.schema, _add_payments)
     table.apply("flagged", waiting)
 

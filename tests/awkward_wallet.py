@@ -18,16 +18,76 @@ TYPES = [
 AMOUNTS = [10.0, 10.0, 25.5, 0.125, 0.0, -1.0, -40.0, 2_500_000.0, None, math.nan]
 
 # Days from the cutoff on both sides of every window's edge, and clock times on both sides of midnight.
-DAYS = [-20_000, -91, -90, -89, -61, -60, -59, -31, -30, -29, -14, -13, -7, -6, -3, -2, -1, 0, 1, 7, 30, 31, 35, 61, 62, 91, 92]
+DAYS = [
+    -20_000,
+    -91,
+    -90,
+    -89,
+    -61,
+    -60,
+    -59,
+    -31,
+    -30,
+    -29,
+    -14,
+    -13,
+    -7,
+    -6,
+    -3,
+    -2,
+    -1,
+    0,
+    1,
+    7,
+    30,
+    31,
+    35,
+    61,
+    62,
+    91,
+    92,
+]
 CLOCKS = [timedelta(0), timedelta(microseconds=1), timedelta(hours=12), timedelta(days=1, microseconds=-1)]
 
 # Deliberately broken text, beside some that is valid.
 TIME_TEXTS = [
-    "2024-03-31", "2024-03-31 00:30:00", "2024-03-30 00:00:01", "2024-04-01", "2024-02-29T23:59:59", " 2024-01-01 ",
-    "2023-02-29", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01 10:00", "2024-1-1", "2024-01-01\n", "0000-00-00",
-    "1900-01-01", "2019-06-01 08:00:00", "２０２４-01-01", "01/02/2024", "", None,
+    "2024-03-31",
+    "2024-03-31 00:30:00",
+    "2024-03-30 00:00:01",
+    "2024-04-01",
+    "2024-02-29T23:59:59",
+    " 2024-01-01 ",
+    "2023-02-29",
+    "2024-01-01 24:00:00",
+    "2024-01-01 23:59:60",
+    "2024-01-01 10:00",
+    "2024-1-1",
+    "2024-01-01\n",
+    "0000-00-00",
+    "1900-01-01",
+    "2019-06-01 08:00:00",
+    "２０２４-01-01",
+    "01/02/2024",
+    "",
+    None,
+]
+AMOUNT_TEXTS = [
+    "12",
+    " +12.50 ",
+    "-0.5",
+    ".5",
+    "5.",
+    "1e3",
+    "12,50",
+    "NaN",
+    "inf",
+    "40.00 CR",
+    "１２０",
+    "7\n",
+    "1d",
+    "",
+    None,
 ]
-AMOUNT_TEXTS = ["12", " +12.50 ", "-0.5", ".5", "5.", "1e3", "12,50", "NaN", "inf", "40.00 CR", "１２０", "7\n", "1d", "", None]
 LEVELS = ["Town", "TOWN", "Town ", "St. Ives", "Dravè", "missing", "", None]
 
 
@@ -39,7 +99,9 @@ def _transactions(pick: random.Random) -> list[tuple]:
     for _ in range(420):
         time = CUTOFF + timedelta(days=pick.choice(DAYS)) + pick.choice(CLOCKS)
         delivered = max(time.date(), date(2024, 1, 1)) + timedelta(days=pick.choice([0, 0, 0, 1, 8]))
-        rows.append((party(), party(), pick.choice([time] * 30 + [None]), pick.choice(TYPES), pick.choice(AMOUNTS), delivered))
+        rows.append(
+            (party(), party(), pick.choice([time] * 30 + [None]), pick.choice(TYPES), pick.choice(AMOUNTS), delivered)
+        )
     redelivered = [(*row[:-1], row[-1] + timedelta(days=pick.choice([-1, 0, 9]))) for row in pick.sample(rows, 60)]
     return rows + redelivered
 
@@ -49,8 +111,15 @@ def _balances(pick: random.Random) -> list[tuple]:
         return CUTOFF.date() + timedelta(days=offset)
 
     values = [0.0, -1.0, 0.5, 99.75, 100.0, 4_000.25, None, math.nan]
-    drawn = [(pick.choice([*ACCOUNTS[:30], "stranger"]), day(pick.choice([*DAYS, 0, 0])), pick.choice(values)) for _ in range(500)]
-    return drawn + [(ACCOUNTS[31], day(-n), -1.0) for n in range(40)] + [(ACCOUNTS[32], day(-n), 0.1) for n in range(2, 95)]
+    drawn = [
+        (pick.choice([*ACCOUNTS[:30], "stranger"]), day(pick.choice([*DAYS, 0, 0])), pick.choice(values))
+        for _ in range(500)
+    ]
+    return (
+        drawn
+        + [(ACCOUNTS[31], day(-n), -1.0) for n in range(40)]
+        + [(ACCOUNTS[32], day(-n), 0.1) for n in range(2, 95)]
+    )
 
 
 def _model_outputs(pick: random.Random, account: str, fold: int) -> tuple:
@@ -79,17 +148,34 @@ def write_awkward_wallet(folder: Path, seed: int = 7) -> str:
         "wallet_txns": _transactions(pick),
         "dayend_balance": _balances(pick),
         "txn_text_feed": [
-            (n, pick.choice(ACCOUNTS), None, TIME_TEXTS[n % len(TIME_TEXTS)], pick.choice(TYPES), AMOUNT_TEXTS[n % len(AMOUNT_TEXTS)])
+            (
+                n,
+                pick.choice(ACCOUNTS),
+                None,
+                TIME_TEXTS[n % len(TIME_TEXTS)],
+                pick.choice(TYPES),
+                AMOUNT_TEXTS[n % len(AMOUNT_TEXTS)],
+            )
             for n in range(60)
         ],
         "kyc": [
-            (account, pick.choice(LEVELS), TIME_TEXTS[n % len(TIME_TEXTS)], pick.choice(LEVELS[4:]), pick.choice(LEVELS))
+            (
+                account,
+                pick.choice(LEVELS),
+                TIME_TEXTS[n % len(TIME_TEXTS)],
+                pick.choice(LEVELS[4:]),
+                pick.choice(LEVELS),
+            )
             for n, account in enumerate([*ACCOUNTS[2:46], "stranger"])
         ],
         "train_labels": [(account, pick.choice(durations), pick.randrange(2)) for account in ACCOUNTS[:36]],
         "test_accounts": [(account,) for account in (*ACCOUNTS[:8], *ACCOUNTS[22:])],
         "prior_oof_scores": [_model_outputs(pick, account, pick.randint(1, 4)) for account in ACCOUNTS[2:40]],
-        "prior_test_scores": [_model_outputs(pick, a, fold) for a in (*ACCOUNTS[:8], *ACCOUNTS[30:]) for fold in range(pick.randint(1, 4), 6)],
+        "prior_test_scores": [
+            _model_outputs(pick, a, fold)
+            for a in (*ACCOUNTS[:8], *ACCOUNTS[30:])
+            for fold in range(pick.randint(1, 4), 6)
+        ],
         "submitted_scores": _score_lines(pick),
     }
     for name, rows in tables.items():

@@ -39,7 +39,9 @@ def write_table(folder: Path | str, name: str, rows: Iterable[Sequence], part: s
 
 def read_table(folder: Path | str, name: str) -> list[tuple]:
     columns = PROFILE_COLUMNS if name == "kyc" else TABLES[name]
-    return [tuple(row[column] for column in columns) for row in pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()]
+    return [
+        tuple(row[column] for column in columns) for row in pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+    ]
 
 
 def copy_tables(source: Path | str, target: Path, *without: str) -> str:

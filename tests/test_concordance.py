@@ -18,7 +18,9 @@ RISKS = ("smooth", "tied", "constant")
 def accounts() -> pd.DataFrame:
     """Half the durations are all different, the others tied; one risk value holds a third of the rows."""
     generator, size = np.random.default_rng(3), 400
-    duration = np.where(generator.random(size) < 0.5, generator.uniform(0, 91, size), generator.choice([0, 30, 91, 91], size))
+    duration = np.where(
+        generator.random(size) < 0.5, generator.uniform(0, 91, size), generator.choice([0, 30, 91, 91], size)
+    )
     return pd.DataFrame({
         "account_id": [f"a{n}" for n in range(size)],
         "cohort": generator.choice(["x", "y"], size, p=[0.9, 0.1]),
@@ -34,7 +36,11 @@ def triples(accounts, risk):
     return list(zip(risk, accounts.duration_days, accounts.event_flag))
 
 
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 9), st.integers(0, 1), st.integers(1, 3)), min_size=1, max_size=40))
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 6), st.integers(0, 9), st.integers(0, 1), st.integers(1, 3)), min_size=1, max_size=40
+    )
+)
 def test_counting_weighted_cells(cells):
     risk, duration, event, copies = map(np.array, zip(*cells))
     expected = pair_counts([cell[:3] for cell in cells for _ in range(cell[3])])
@@ -48,8 +54,12 @@ def test_counts_beyond_the_long_range_stay_exact():
 
 @pytest.mark.parametrize("rows_per_task", [25, 10_000])
 def test_exact_index_per_group(spark, accounts, rows_per_task):
-    found = concordance(spark.createDataFrame(accounts), {name: name for name in RISKS}, ["cohort"], rows_per_task=rows_per_task)
-    cases = [(name, cohort, triples(group, group[name])) for name in RISKS for cohort, group in accounts.groupby("cohort")]
+    found = concordance(
+        spark.createDataFrame(accounts), {name: name for name in RISKS}, ["cohort"], rows_per_task=rows_per_task
+    )
+    cases = [
+        (name, cohort, triples(group, group[name])) for name in RISKS for cohort, group in accounts.groupby("cohort")
+    ]
     assert_rows(found, [(name, cohort, *pair_counts(rows), c_index(rows)) for name, cohort, rows in cases])
 
 

@@ -68,7 +68,9 @@ def test_hazard_caps(spark, data_dir):
 
 
 def test_sketches_hold_their_error_when_many_are_merged(spark):
-    risks = spark.range(0, 300_000, numPartitions=60).selectExpr("1 AS fold", "IF(id % 3 = 0, 1, exp(randn(1) * 9)) AS risk")
+    risks = spark.range(0, 300_000, numPartitions=60).selectExpr(
+        "1 AS fold", "IF(id % 3 = 0, 1, exp(randn(1) * 9)) AS risk"
+    )
     ranked = ordering.estimate_ranks(risks, {"estimate": "risk"}).toArrow().to_pandas()
     assert_near_ranks(ranked.risk, ranked.estimate)
     assert_near_quantile(ranked.risk, hazard.estimated_caps(risks, ["fold"]).first().cap, 0.999, 0.0002)

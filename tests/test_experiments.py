@@ -29,13 +29,18 @@ def test_arms_halve_each_segment_whatever_the_layout(spark, data_dir, tmp_path):
 def test_the_readout_uses_the_stored_assignment_without_the_score_files(spark, data_dir, tmp_path):
     work_dir = str(tmp_path / "work")
     arms = retention.retention_holdout_split(spark, data_dir, work_dir, seed=9).toPandas()
-    accounts = arms.merge(pd.DataFrame(connect(data_dir).execute(AT_RISK).fetchall(), columns=["account_id", "segment", "active"]))
+    accounts = arms.merge(
+        pd.DataFrame(connect(data_dir).execute(AT_RISK).fetchall(), columns=["account_id", "segment", "active"])
+    )
     expected = []
     for segment, rows in accounts.groupby("segment"):
         treated, control = (rows[rows.arm == arm].active for arm in ("treatment", "control"))
         effect = (None, None)
         if len(control):
-            effect = (treated.mean() - control.mean(), math.sqrt(sum(arm.var(ddof=0) / len(arm) for arm in (treated, control))))
+            effect = (
+                treated.mean() - control.mean(),
+                math.sqrt(sum(arm.var(ddof=0) / len(arm) for arm in (treated, control))),
+            )
         expected.append((segment, len(rows), rows.active.sum(), len(treated), treated.sum(), *effect))
     later = copy_tables(data_dir, tmp_path / "later", "submitted_scores")
     assert_rows(retention.retention_experiment_readout(spark, later, work_dir), expected)

@@ -22,7 +22,9 @@ HUGE = [4e9 + cents / 128 for cents in (0, 1, 3, 1, 2, 0, 5, 4)]
 
 
 def write_wallet(folder, transactions, profiles, balances=()) -> str:
-    write_table(folder, "wallet_txns", [(payer, payee, NOON, kind, amount, DAY) for payer, payee, kind, amount in transactions])
+    write_table(
+        folder, "wallet_txns", [(payer, payee, NOON, kind, amount, DAY) for payer, payee, kind, amount in transactions]
+    )
     write_table(folder, "dayend_balance", balances)
     write_table(folder, "kyc", profiles)
     write_table(folder, "train_labels", [("a", 91.0, 0)])
@@ -36,7 +38,11 @@ def wallet(tmp_path) -> str:
         ("a", "shop", "P2P", 10.0), ("a", "shop", "P2P", None), ("a", "b", "p2p", 5.0), ("b", "b", "Gift 🎁", 2.0),
         *[("outsider", "shop", "Wholesale", 1.0)] * 9,
     ]
-    profiles = [("a", "Personal", "2024-03-29", "F", "St. Ives"), ("b", "PERSONAL", None, "", "St. Ives"), ("x", "Agent", None, "M", "")]
+    profiles = [
+        ("a", "Personal", "2024-03-29", "F", "St. Ives"),
+        ("b", "PERSONAL", None, "", "St. Ives"),
+        ("x", "Agent", None, "M", ""),
+    ]
     return write_wallet(tmp_path / "wallet", transactions, profiles)
 
 
@@ -46,10 +52,15 @@ def test_levels_and_types_of_the_population_become_distinct_columns(spark, walle
         "tenure_days", "account_type_personal", "account_type_personal_2", "account_type_missing",
         "gender_", "gender_f", "gender_missing", "region_st__ives", "region_missing",
     ]
-    assert_rows(indicators, [("a", 2, 0, 1, 0, 0, 1, 0, 1, 0), ("b", 0, 1, 0, 0, 1, 0, 0, 1, 0), ("c", 0, 0, 0, 1, 0, 0, 1, 0, 1)])
+    assert_rows(
+        indicators,
+        [("a", 2, 0, 1, 0, 0, 1, 0, 1, 0), ("b", 0, 1, 0, 0, 1, 0, 0, 1, 0), ("c", 0, 0, 0, 1, 0, 0, 1, 0, 1)],
+    )
 
     types = features.txn_type_pivot(spark, wallet)
-    assert types.columns[1::2] == ["out_p2p_count", "out_gift_count", "out_p2p_2_count", "in_gift_count", "in_p2p_count"]
+    assert (
+        types.columns[1::2] == ["out_p2p_count", "out_gift_count", "out_p2p_2_count", "in_gift_count", "in_p2p_count"]
+    )
     assert_rows(types, [("a", 1, 10, 0, 0, 1, 5, 0, 0, 0, 0), ("b", 0, 0, 1, 2, 0, 0, 1, 2, 1, 5), ("c", *[0] * 10)])
 
     whole = features.account_features(spark, wallet)
@@ -64,8 +75,12 @@ def test_a_saved_vocabulary_fixes_the_columns_for_other_data(spark, wallet, tmp_
     sizes = [sum(vocabulary.group_of(name) == group for name in stored.columns[1:]) for group in FEATURE_GROUPS]
     assert sizes == [10, 48, 50, 56, 10, 9]
 
-    later = WalletData(spark, write_wallet(tmp_path / "later", [("a", "b", "Crypto", 1.0)], [("a", "Premium", None, "F", None)]))
-    rebuilt = build_features(later.population(), later.transactions(), later.balances(), later.profiles(), STUDY, vocabulary)
+    later = WalletData(
+        spark, write_wallet(tmp_path / "later", [("a", "b", "Crypto", 1.0)], [("a", "Premium", None, "F", None)])
+    )
+    rebuilt = build_features(
+        later.population(), later.transactions(), later.balances(), later.profiles(), STUDY, vocabulary
+    )
     assert rebuilt.dtypes == stored.dtypes
     row = rebuilt.where("account_id = 'a'").first()
     assert [name for name in vocabulary.fitted_columns() if row[name]] == ["gender_f", "region_missing"]
@@ -89,7 +104,12 @@ def test_spreads_stay_accurate_for_huge_values_that_barely_vary(spark, tmp_path)
     transactions = [("a", "b", f"type {n % 3}", amount) for n, amount in enumerate(HUGE)]
     balances = [("a", STUDY.cutoff - timedelta(days=4 * n), balance) for n, balance in enumerate(HUGE)]
     data_dir = write_wallet(tmp_path, transactions, [], [*balances, ("a", date(2024, 1, 5), 0.0)])
-    row = features.account_features(spark, data_dir).where("account_id = 'a'").select("out_amt_std_total", "bal_std_30d").first()
+    row = (
+        features.account_features(spark, data_dir)
+        .where("account_id = 'a'")
+        .select("out_amt_std_total", "bal_std_30d")
+        .first()
+    )
     assert list(row) == pytest.approx([statistics.stdev(HUGE)] * 2, rel=1e-4)
 
 
@@ -104,7 +124,9 @@ def test_narrowing_stops_at_the_edge_of_each_type(spark):
     rows = [("a", -128, -129, 32768, 2**31, 0.5, 0.5), ("b", 127, 0, 0, 0, 3e38, -4e38)]
     table = constant_table(spark, rows, "account_id string, a long, b long, c int, d long, e double, f double")
     narrowed = feature_audit.narrow(table, feature_audit.narrowest_types(table))
-    assert [kind for _, kind in narrowed.dtypes] == ["string", "tinyint", "smallint", "int", "bigint", "float", "double"]
+    assert (
+        [kind for _, kind in narrowed.dtypes] == ["string", "tinyint", "smallint", "int", "bigint", "float", "double"]
+    )
     assert_rows(narrowed, rows, tolerance=1e-7)
 
 
@@ -113,5 +135,8 @@ def test_jobs_store_what_later_ones_need(spark, wallet, tmp_path):
         job(spark, wallet, str(tmp_path))
     assert json.loads((tmp_path / "types.json").read_text())["types"]["in"] == ["Gift 🎁", "p2p"]
     assert pq.read_table(tmp_path / "levels").num_rows == 8
-    assert json.loads((tmp_path / "feature_names.json").read_text())["feature_names"][:2] == ["tenure_days", "out_txn_count_total"]
+    assert json.loads((tmp_path / "feature_names.json").read_text())["feature_names"][:2] == [
+        "tenure_days",
+        "out_txn_count_total",
+    ]
     assert pq.read_table(tmp_path / "model_inputs" / "split=test").num_rows == 2

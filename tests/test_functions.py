@@ -92,7 +92,9 @@ def test_the_composite_score_has_no_negative_part(spark):
 
 def test_rounding_to_bits_goes_up_and_keeps_small_whole_numbers(spark):
     values = [0.0, 1e-9, 1.0, 91.0, 511.0, 513.0, -513.0, 0.1]
-    assert evaluate(spark, round_up_to_bits(F.col("x"), 8), values, "double") == [0, 0, 1, 91, 511, 514, -512, 410 / 4096]
+    assert (
+        evaluate(spark, round_up_to_bits(F.col("x"), 8), values, "double") == [0, 0, 1, 91, 511, 514, -512, 410 / 4096]
+    )
 
 
 def test_long_literal_arrays_keep_every_bit(spark):

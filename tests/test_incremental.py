@@ -26,7 +26,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_a_stream_of_shuffled_files_survives_a_replayed_batch(spark, awkward_dir, tmp_path, monkeypatch, job, table, sql):
+def test_a_stream_of_shuffled_files_survives_a_replayed_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table, sql
+):
     data_dir, work_dir = copy_tables(awkward_dir, tmp_path / "data", table), str(tmp_path / "work")
     rows = read_table(awkward_dir, table)
     random.Random(1).shuffle(rows)
@@ -51,7 +53,9 @@ def test_a_late_row_withdraws_the_churn_that_it_disproves(spark, awkward_dir, tm
     data_dir, work_dir = copy_tables(awkward_dir, tmp_path / "data", "wallet_txns"), str(tmp_path / "work")
 
     def deliver(part, *times):
-        write_table(data_dir, "wallet_txns", [("hub", None, time, None, None, date(2024, 7, 1)) for time in times], part)
+        write_table(
+            data_dir, "wallet_txns", [("hub", None, time, None, None, date(2024, 7, 1)) for time in times], part
+        )
         return accounts.stream_churn_status(spark, data_dir, work_dir)
 
     may, june = date(2024, 5, 1), date(2024, 6, 20)
@@ -64,13 +68,17 @@ def test_daily_activity_goes_on_with_the_months_not_yet_merged(spark, awkward_di
     partial = activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path), before=date(2024, 4, 15))
     assert partial.agg(F.max("last_file_date")).first()[0] == date(2024, 3, 31)
     for _ in range(2):
-        assert_matches_sql(activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path)), activity_sql.DAILY_ACTIVITY, awkward_dir)
+        assert_matches_sql(
+            activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path)), activity_sql.DAILY_ACTIVITY, awkward_dir
+        )
 
 
 def test_an_older_score_file_never_replaces_a_newer_score(spark, awkward_dir, tmp_path):
     scores = WalletData(spark, awkward_dir).score_files()
     score_files.merge_score_files(scores.where("run_date > '2024-04-10'"), str(tmp_path))
-    assert_matches_sql(score_files.merge_score_files(scores, str(tmp_path)), score_files_sql.CURRENT_SCORES, awkward_dir)
+    assert_matches_sql(
+        score_files.merge_score_files(scores, str(tmp_path)), score_files_sql.CURRENT_SCORES, awkward_dir
+    )
 
 
 def test_repeating_a_backfill_cutoff_replaces_only_its_partition(spark, awkward_dir, tmp_path):

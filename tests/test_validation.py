@@ -36,7 +36,9 @@ def test_each_fault_trips_its_own_checks(spark, write):
     report = check_score_files(spark, paths, write("test.csv", "ACCOUNT_ID", "a", "b")).collect()
     assert len(report) == 11 * len(cases)
     for day, lines in cases.items():
-        assert {row.check_name: row.violations for row in report if row.run_date == day and not row.passed} == FAULTS[lines]
+        assert {row.check_name: row.violations for row in report if row.run_date == day and not row.passed} == FAULTS[
+            lines
+        ]
 
 
 @pytest.mark.parametrize(
@@ -48,5 +50,8 @@ def test_each_fault_trips_its_own_checks(spark, write):
     ],
 )
 def test_the_command_fails_when_a_check_does(spark, write, capsys, lines, status, message):
-    assert main(["validate", "--scores", write("scores.csv", *lines), "--accounts", write("test.csv", "ACCOUNT_ID", "a")]) == status
+    assert (
+        main(["validate", "--scores", write("scores.csv", *lines), "--accounts", write("test.csv", "ACCOUNT_ID", "a")])
+        == status
+    )
     assert message in "".join(capsys.readouterr())
