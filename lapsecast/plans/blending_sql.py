@@ -5,10 +5,12 @@ from lapsecast.plans.shared_sql import BLEND_PERCENT, chances_of, position, risk
 FOLD_AVERAGE = f"""
 WITH chances AS (
     SELECT account_id, CASE WHEN model = 'horizon_classifier' THEN 'h' || horizon ELSE model END AS model,
-        avg(chance) FILTER (horizon = 30) AS p30, avg(chance) FILTER (horizon = 60) AS p60, avg(chance) FILTER (horizon = 90) AS p90
+        avg(chance) FILTER (horizon = 30) AS p30, avg(chance) FILTER (horizon = 60) AS p60,
+            avg(chance) FILTER (horizon = 90) AS p90
     FROM ({chances_of("prior_test_scores")}) GROUP BY 1, 2
 )
-SELECT * FROM (SELECT account_id, model, count(*) AS folds, avg(risk) AS risk FROM ({risks_of("prior_test_scores")}) GROUP BY ALL)
+SELECT * FROM (SELECT account_id, model, count(*) AS folds, avg(risk) AS risk
+    FROM ({risks_of("prior_test_scores")}) GROUP BY ALL)
 JOIN chances USING (account_id, model)
 """
 

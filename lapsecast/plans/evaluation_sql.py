@@ -19,7 +19,8 @@ _SQUARED_ERROR = "pow((duration_days > horizon)::INT - chance, 2)"
 def _concordance(table: str, group: str) -> str:
     """Per group of the table's labelled risks, the counts over all comparable pairs."""
     return f"""
-    SELECT {group}, coalesce(n, 0) AS comparable_pairs, coalesce(higher, 0) AS concordant_pairs, coalesce(equal, 0) AS tied_pairs, c_index
+    SELECT {group}, coalesce(n, 0) AS comparable_pairs, coalesce(higher, 0) AS concordant_pairs,
+        coalesce(equal, 0) AS tied_pairs, c_index
     FROM (SELECT DISTINCT {group} FROM {table}) LEFT JOIN (
         SELECT {group}, count(*) AS n, count(*) FILTER (a.risk > b.risk) AS higher,
             count(*) FILTER (a.risk = b.risk) AS equal, {CONCORDANCE} AS c_index
@@ -41,10 +42,14 @@ FROM chances GROUP BY model
 CENSORING_WEIGHTED_BRIER = f"""
 WITH {_LONG},
 censoring AS (SELECT duration_days AS s, count(*) AS c FROM labelled WHERE event_flag = 0 GROUP BY ALL),
-factors AS (SELECT s, m / (m + c) AS factor FROM (SELECT *, (SELECT count(*) FROM labelled WHERE duration_days > s) AS m FROM censoring))
-SELECT model, horizon, count(*) AS accounts, count(*) FILTER (event_flag = 0 AND duration_days <= horizon) AS censored_early,
-    avg(CASE WHEN duration_days > horizon THEN pow(1 - chance, 2) / coalesce((SELECT product(factor) FROM factors WHERE s <= horizon), 1)
-             WHEN event_flag = 1 THEN pow(chance, 2) / coalesce((SELECT product(factor) FROM factors WHERE s < duration_days), 1)
+factors AS (SELECT s, m / (m + c) AS factor
+    FROM (SELECT *, (SELECT count(*) FROM labelled WHERE duration_days > s) AS m FROM censoring))
+SELECT model, horizon, count(*) AS accounts,
+    count(*) FILTER (event_flag = 0 AND duration_days <= horizon) AS censored_early,
+    avg(CASE WHEN duration_days > horizon THEN pow(1 - chance, 2)
+        / coalesce((SELECT product(factor) FROM factors WHERE s <= horizon), 1)
+             WHEN event_flag = 1 THEN pow(chance, 2)
+                 / coalesce((SELECT product(factor) FROM factors WHERE s < duration_days), 1)
              ELSE 0 END) AS brier
 FROM chances GROUP BY model, horizon
 """
@@ -60,22 +65,26 @@ FROM (SELECT *, rank() OVER (PARTITION BY model, horizon ORDER BY chance) - 1 AS
 RISK_DECILE_LIFT = f"""
 WITH {_LONG},
 deciles AS (
-    SELECT model, (1 + 10 * higher // (SELECT count(*) FROM labelled))::INT AS decile, count(*) AS accounts, sum(event_flag)::BIGINT AS events
+    SELECT model, (1 + 10 * higher // (SELECT count(*) FROM labelled))::INT AS decile, count(*) AS accounts,
+        sum(event_flag)::BIGINT AS events
     FROM (SELECT *, rank() OVER (PARTITION BY model ORDER BY risk DESC) - 1 AS higher FROM risks) GROUP BY 1, 2
 )
 SELECT *, events / accounts / (SELECT nullif(avg(event_flag), 0) FROM labelled) AS lift,
-    sum(events) OVER (PARTITION BY model ORDER BY decile) / (SELECT nullif(sum(event_flag), 0) FROM labelled) AS captured_share
+    sum(events) OVER (PARTITION BY model ORDER BY decile)
+        / (SELECT nullif(sum(event_flag), 0) FROM labelled) AS captured_share
 FROM deciles
 """
 
 COHORT_MODEL_QUALITY = f"""
 WITH {_LONG},
 cohorts AS (
-    SELECT account_id, unnest(['account_type', 'gender', 'region']) AS dimension, unnest([account_type, gender, region]) AS cohort
+    SELECT account_id, unnest(['account_type', 'gender', 'region']) AS dimension,
+        unnest([account_type, gender, region]) AS cohort
     FROM (SELECT account_id, {PROFILE_COLUMNS} FROM labelled LEFT JOIN kyc USING (account_id))
 ),
 cohort_risks AS (SELECT * FROM risks JOIN cohorts USING (account_id) WHERE model IN ('cox', 'rf', 'aft'))
-SELECT model, dimension, cohort, count(*) // 3 AS accounts, count(*) FILTER (event_flag = 1) // 3 AS events, c_index, avg({_SQUARED_ERROR}) AS ibs
+SELECT model, dimension, cohort, count(*) // 3 AS accounts, count(*) FILTER (event_flag = 1) // 3 AS events, c_index,
+    avg({_SQUARED_ERROR}) AS ibs
 FROM chances JOIN cohorts USING (account_id)
 JOIN ({_concordance("cohort_risks", "model, dimension, cohort")}) USING (model, dimension, cohort) GROUP BY ALL
 """
@@ -127,8 +136,10 @@ curves AS (
 ),
 card AS (
     SELECT risk_source, prob_source, c_index, ibs,
-        CASE WHEN c_index IS NOT NULL THEN 40 * greatest(0, (c_index - 0.5) / 0.5) + 30 * greatest(0, (0.05 - ibs) / 0.05) END AS score
-    FROM ({_concordance("sources", "risk_source")}), (SELECT prob_source, avg({_SQUARED_ERROR}) AS ibs FROM curves GROUP BY ALL)
+        CASE WHEN c_index IS NOT NULL
+            THEN 40 * greatest(0, (c_index - 0.5) / 0.5) + 30 * greatest(0, (0.05 - ibs) / 0.05) END AS score
+    FROM ({_concordance("sources", "risk_source")}),
+        (SELECT prob_source, avg({_SQUARED_ERROR}) AS ibs FROM curves GROUP BY ALL)
 )
 SELECT *, row_number() OVER (
     ORDER BY score DESC, c_index DESC, list_position({[*MODELS, "equal"]}, risk_source),

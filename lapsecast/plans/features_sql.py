@@ -107,8 +107,10 @@ TENURE_DAYS = _columns("tenure_days")
 
 PROFILE_FEATURES = f"""
 WITH {POPULATION}, {PROFILES},
-own AS (UNPIVOT (SELECT * EXCLUDE (account_open_date) FROM profiles) ON account_type, gender, region INTO NAME category VALUE level)
-SELECT account_id, 'tenure_days' AS feature, {whole_days("account_open_date", "2024-03-31")}::BIGINT AS feature_value FROM profiles
+own AS (UNPIVOT (SELECT * EXCLUDE (account_open_date) FROM profiles)
+    ON account_type, gender, region INTO NAME category VALUE level)
+SELECT account_id, 'tenure_days' AS feature, {whole_days("account_open_date", "2024-03-31")}::BIGINT AS feature_value
+    FROM profiles
 UNION ALL
 SELECT account_id, category || '_' || known.level, (own.level = known.level)::BIGINT
 FROM own JOIN (SELECT DISTINCT category, level FROM own) known USING (category)
@@ -131,7 +133,8 @@ FROM (SELECT * FROM population, top_types) LEFT JOIN history USING (account_id,
 _FEATURE_NAMES = ("tenure_days", *_transaction_measures("2024-03-31"), *_balance_measures(), *_derived_measures())
 
 ASSEMBLE_MODEL_INPUTS = f"""
-SELECT account_id, split, duration_days, event_flag, [{", ".join(f"{name}::FLOAT" for name in _FEATURE_NAMES)}] AS features
+SELECT account_id, split, duration_days, event_flag,
+    [{", ".join(f"{name}::FLOAT" for name in _FEATURE_NAMES)}] AS features
 FROM (SELECT *, 'train' AS split FROM train_labels UNION ALL BY NAME SELECT *, 'test' AS split FROM test_accounts)
 JOIN ({CORE_FEATURES}) USING (account_id)
 """

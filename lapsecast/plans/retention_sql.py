@@ -17,10 +17,12 @@ steps AS (
     FROM (SELECT DISTINCT run_date FROM submitted_scores) QUALIFY to_date IS NOT NULL
 ),
 flows AS (
-    SELECT from_date, to_date, coalesce(a.segment, 'unscored') AS from_segment, coalesce(b.segment, 'unscored') AS to_segment,
+    SELECT from_date, to_date, coalesce(a.segment, 'unscored') AS from_segment,
+        coalesce(b.segment, 'unscored') AS to_segment,
         count(*) AS accounts
     FROM (SELECT * FROM steps JOIN valid ON run_date = from_date) a
-    FULL JOIN (SELECT * FROM steps JOIN valid ON run_date = to_date) b USING (from_date, to_date, account_id) GROUP BY ALL
+    FULL JOIN (SELECT * FROM steps JOIN valid ON run_date = to_date) b USING (from_date, to_date, account_id)
+        GROUP BY ALL
 )
 SELECT *, accounts / sum(accounts) OVER (PARTITION BY from_date, from_segment) AS share FROM flows
 """
@@ -44,7 +46,8 @@ FROM latest LEFT JOIN fitting USING (account_id) WHERE segment <> 'low'
 
 REGIONAL_OUTREACH_LIST = f"""
 WITH {VALID_SCORES}
-SELECT region, row_number() OVER (PARTITION BY region ORDER BY risk_score DESC, surv_prob_30d, account_id)::INT AS outreach_rank,
+SELECT region, row_number() OVER (PARTITION BY region ORDER BY risk_score DESC, surv_prob_30d,
+    account_id)::INT AS outreach_rank,
     account_id, risk_score, surv_prob_30d
 FROM (SELECT latest.*, coalesce(region, 'missing') AS region FROM latest LEFT JOIN kyc USING (account_id))
 QUALIFY outreach_rank <= 20
@@ -53,11 +56,13 @@ QUALIFY outreach_rank <= 20
 SEGMENT_VALUE_AT_RISK = f"""
 WITH {VALID_SCORES}, {TRANSACTIONS},
 accounts AS (
-    SELECT *, (SELECT coalesce(sum(trx_amt), 0) FROM txns WHERE src_account = account_id AND run_date - day BETWEEN 0 AND 29) AS volume
+    SELECT *, (SELECT coalesce(sum(trx_amt), 0)
+        FROM txns WHERE src_account = account_id AND run_date - day BETWEEN 0 AND 29) AS volume
     FROM latest
 )
 SELECT segment, coalesce(account_type, 'missing') AS account_type, count(*) AS accounts,
     sum(1 - surv_prob_30d) AS expected_churn_30d, sum(1 - surv_prob_60d) AS expected_churn_60d,
-    sum(1 - surv_prob_90d) AS expected_churn_90d, sum(volume) AS volume_30d, sum(volume * (1 - surv_prob_90d)) AS volume_at_risk
+    sum(1 - surv_prob_90d) AS expected_churn_90d, sum(volume) AS volume_30d,
+        sum(volume * (1 - surv_prob_90d)) AS volume_at_risk
 FROM accounts LEFT JOIN kyc USING (account_id) GROUP BY 1, 2
 """

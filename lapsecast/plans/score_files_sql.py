@@ -15,7 +15,8 @@ SELECT run_date, account_id, risk_score, surv_prob_30d, surv_prob_60d, surv_prob
             OR greatest(surv_prob_30d, surv_prob_60d, surv_prob_90d) > 1 THEN 'prob_range'
          WHEN surv_prob_60d > surv_prob_30d OR surv_prob_90d > surv_prob_60d THEN 'prob_order' END AS reason
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY run_date, account_id) AS copies, account_id IN (SELECT account_id FROM test_accounts) AS known
+    SELECT *, count(*) OVER (PARTITION BY run_date, account_id) AS copies,
+        account_id IN (SELECT account_id FROM test_accounts) AS known
     FROM submitted_scores
 )
 WHERE reason IS NOT NULL
@@ -24,7 +25,8 @@ WHERE reason IS NOT NULL
 REPAIR_SURVIVAL_CURVES = f"""
 SELECT run_date, account_id, p30 AS surv_prob_30d, p60 AS surv_prob_60d, p90 AS surv_prob_90d,
     CASE WHEN incomplete THEN 'incomplete'
-         WHEN p30 = s.surv_prob_30d AND p60 = s.surv_prob_60d AND p90 = s.surv_prob_90d THEN 'unchanged' ELSE 'repaired' END AS status
+         WHEN p30 = s.surv_prob_30d AND p60 = s.surv_prob_60d AND p90 = s.surv_prob_90d
+             THEN 'unchanged' ELSE 'repaired' END AS status
 FROM (
     SELECT *, {_INCOMPLETE} AS incomplete,
         CASE WHEN NOT incomplete THEN greatest(0, least(1, surv_prob_30d)) END AS p30,
@@ -36,13 +38,15 @@ FROM (
 
 PREDICTION_PROFILE = """
 WITH scores AS (
-    SELECT run_date, account_id, unnest(['risk_score', 'surv_prob_30d', 'surv_prob_60d', 'surv_prob_90d']) AS score_name,
+    SELECT run_date, account_id,
+        unnest(['risk_score', 'surv_prob_30d', 'surv_prob_60d', 'surv_prob_90d']) AS score_name,
         unnest([risk_score, surv_prob_30d, surv_prob_60d, surv_prob_90d]) AS score
     FROM submitted_scores
 )
 SELECT run_date, score_name, count(*) AS rows_total, count(account_id) - count(DISTINCT account_id) AS repeated_ids,
     count(*) - count(x) AS missing_values, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
-    stddev_samp(x) AS std_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75
+    stddev_samp(x) AS std_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
+        quantile_cont(x, 0.75) AS q75
 FROM (SELECT *, CASE WHEN isfinite(score) THEN score END AS x FROM scores) GROUP BY ALL
 """
 

@@ -22,7 +22,8 @@ FROM train_labels given JOIN ({CHURN_LABELS}) derived USING (account_id) GROUP B
 """
 
 SURVIVAL_TARGETS = """
-SELECT account_id, (duration_days > 30)::INT AS y_30, (duration_days > 60)::INT AS y_60, (duration_days > 90)::INT AS y_90,
+SELECT account_id, (duration_days > 30)::INT AS y_30, (duration_days > 60)::INT AS y_60,
+    (duration_days > 90)::INT AS y_90,
     greatest(duration_days, 1e-5) AS y_lower,
     CASE WHEN event_flag = 1 THEN y_lower ELSE 'inf'::DOUBLE END AS y_upper,
     CASE WHEN event_flag = 1 THEN y_lower ELSE -y_lower END AS cox_label
@@ -54,7 +55,8 @@ accounts AS (
     FROM train_labels t
 )
 SELECT CASE {" ".join(f"WHEN age < {w} THEN '{w}d'" for w in WINDOWS)} ELSE 'none' END AS recency_band,
-    CASE WHEN balance <= 0 THEN 'empty' WHEN balance < 100 THEN 'low' WHEN balance >= 100 THEN 'funded' ELSE 'unknown' END AS balance_band,
+    CASE WHEN balance <= 0 THEN 'empty' WHEN balance < 100 THEN 'low' WHEN balance >= 100
+        THEN 'funded' ELSE 'unknown' END AS balance_band,
     count(*) AS accounts, sum(event_flag)::BIGINT AS events, avg(event_flag) AS churn_share,
     sum(duration_days) AS exposure_days, sum(event_flag) / nullif(sum(duration_days), 0) AS daily_hazard
 FROM accounts GROUP BY ALL
@@ -68,12 +70,14 @@ clipped AS (
         least(greatest(risk, 1e-8), quantile_cont(risk, 0.999) OVER (PARTITION BY b.model, b.fold)) AS ratio
     FROM batches b JOIN ({risks_of("labelled", ("cox", "rf"))}) r ON r.model = b.model AND r.fold <> b.fold
 ),
-times AS (SELECT model, fold, duration_days AS event_time, count(*) AS events FROM clipped WHERE event_flag = 1 GROUP BY ALL),
+times AS (SELECT model, fold, duration_days AS event_time, count(*) AS events
+    FROM clipped WHERE event_flag = 1 GROUP BY ALL),
 sets AS (
     SELECT model, fold, event_time, events, count(*) AS at_risk, sum(ratio) AS risk_sum
     FROM times JOIN clipped USING (model, fold) WHERE duration_days >= event_time GROUP BY ALL
 )
-SELECT *, sum(CASE WHEN risk_sum > 0 THEN events / risk_sum ELSE 0 END) OVER (PARTITION BY model, fold ORDER BY event_time) AS cum_hazard
+SELECT *, sum(CASE WHEN risk_sum > 0 THEN events / risk_sum ELSE 0 END) OVER (PARTITION BY model,
+    fold ORDER BY event_time) AS cum_hazard
 FROM sets
 UNION ALL SELECT model, fold, 0, 0, 0, 0, 0 FROM batches ANTI JOIN sets USING (model, fold)
 """
@@ -87,7 +91,8 @@ FROM ({BRESLOW_BASELINE}) GROUP BY ALL
 """
 
 COX_SURVIVAL_PROBABILITIES = f"""
-WITH outputs AS (SELECT *, 'oof' AS split FROM prior_oof_scores UNION ALL BY NAME SELECT *, 'test' AS split FROM prior_test_scores),
+WITH outputs AS (SELECT *, 'oof' AS split FROM prior_oof_scores UNION ALL BY NAME SELECT *, 'test' AS split
+    FROM prior_test_scores),
 clipped AS (
     SELECT account_id, split, model, fold,
         least(greatest(risk, 1e-8), quantile_cont(risk, 0.999) OVER (PARTITION BY split, model, fold)) AS clipped_risk

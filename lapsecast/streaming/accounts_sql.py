@@ -4,7 +4,8 @@ from lapsecast.plans.shared_sql import BALANCES, LEGS
 
 ACCOUNT_TOTALS = f"""
 WITH {LEGS}
-SELECT account_id, side, count(trx_amt) AS txn_count, coalesce(sum(trx_amt), 0) AS amt_sum, coalesce(avg(trx_amt), 0) AS amt_mean,
+SELECT account_id, side, count(trx_amt) AS txn_count, coalesce(sum(trx_amt), 0) AS amt_sum,
+    coalesce(avg(trx_amt), 0) AS amt_mean,
     coalesce(stddev_samp(trx_amt), 0) AS amt_std, coalesce(max(trx_amt), 0) AS amt_max,
     count(DISTINCT day) AS active_days, max(trx_datetime) AS last_txn_at
 FROM span GROUP BY ALL
@@ -18,7 +19,8 @@ days AS (
 )
 SELECT account_id, min(day) AS first_date, max(day) AS last_date, count(*) AS active_days,
     CASE WHEN max(day) + 30 <= '2024-06-30' THEN max(day) + 30 END AS churn_date
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY account_id ORDER BY day) AS period FROM days) GROUP BY account_id, period
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY account_id ORDER BY day) AS period FROM days) GROUP BY account_id,
+    period
 """
 
 LATEST_BALANCE = f"""

@@ -8,7 +8,8 @@ distinct_txns AS (
     SELECT * EXCLUDE (file_date), count(*) AS copies, min(file_date) AS first_delivery
     FROM txns WHERE day BETWEEN '2024-01-01' AND '2024-06-30' GROUP BY ALL
 )
-SELECT day AS activity_date, coalesce(trx_type, 'missing') AS trx_type, count(*) AS txns, sum(copies - 1)::BIGINT AS repeats,
+SELECT day AS activity_date, coalesce(trx_type, 'missing') AS trx_type, count(*) AS txns,
+    sum(copies - 1)::BIGINT AS repeats,
     count(*) FILTER (first_delivery > day) AS late_txns, coalesce(sum(trx_amt), 0) AS amt_sum
 FROM distinct_txns GROUP BY 1, 2
 """

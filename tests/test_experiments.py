@@ -9,7 +9,8 @@ from tests.helpers import assert_rows, connect, copy_tables, read_table, write_t
 AT_RISK = f"""
 WITH {VALID_SCORES}
 SELECT account_id, segment,
-    EXISTS (FROM wallet_txns WHERE src_account = account_id AND trx_datetime::DATE - run_date BETWEEN 1 AND 30) AS active
+    EXISTS (FROM wallet_txns
+        WHERE src_account = account_id AND trx_datetime::DATE - run_date BETWEEN 1 AND 30) AS active
 FROM latest WHERE segment <> 'low'
 """
 
