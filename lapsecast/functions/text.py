@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +54,8 @@ def distinct_slugs(texts: Iterable[str]) -> list[str]:
 def quoted(name: str) -> str:
     """A column name as an identifier that is safe in expressions."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """Columns from names and SQL. Wide families of columns are much quicker to build this way."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

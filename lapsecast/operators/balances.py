@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsecast.functions.text import quoted
+from lapsecast.functions.text import sql_columns
 from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.transactions import of_population
 from lapsecast.settings import Period, Study
@@ -52,14 +52,13 @@ def _stretches(balances: DataFrame, study: Study, lengths: Sequence[int]) -> Dat
     )
 
 
-def balance_features(accounts: DataFrame, balances: DataFrame, study: Study) -> DataFrame:
-    """Adds balance statistics for the history and each window to `accounts`, 0 where undefined.
+def balance_block(balances: DataFrame, study: Study) -> DataFrame:
+    """Per account with any balance, statistics for the history and each window.
 
     `bal_last` is the balance on the cutoff day itself, not the last one known. A wallet counts
     as empty at or below 0.
     """
-    spans = {"total": study.history_days} | {f"{days}d": days for days in study.windows}
-    stretches = _stretches(balances, study, sorted({1, *spans.values()}))
+    stretches = _stretches(balances, study, sorted({1, *study.lookbacks.values()}))
     # Spreads are taken around the latest stretch, which lies in every window that has any rows.
     # That keeps them accurate for huge balances that barely move.
     mean = F.col("total") / F.col("rows")
@@ -71,7 +70,7 @@ def balance_features(accounts: DataFrame, balances: DataFrame, study: Study) ->
         return f"{function}({term}) FILTER (WHERE stretch <= {days})"
 
     measures = {"bal_last": over(1, "max", "total / rows")}
-    for suffix, days in spans.items():
+    for suffix, days in study.lookbacks.items():
         rows, total, empty, drift = (over(days, "sum", term) for term in ("rows", "total", "empty", "rows * offset"))
         lowest, highest = over(days, "min", "lowest"), over(days, "max", "highest")
         squares = f"{over(days, 'sum', 'rows * (variance + offset * offset)')} - pow({drift}, 2) / {rows}"
@@ -84,10 +83,7 @@ def balance_features(accounts: DataFrame, balances: DataFrame, study: Study) ->
             f"zero_bal_days_{suffix}": empty,
             f"zero_bal_ratio_{suffix}": f"{empty} / ({rows} + {RATIO_EPSILON}D)",
         }
-    columns = balance_columns(study)
-    block = centred.groupBy("account_id").agg(*(F.expr(f"{measures[name]} AS {name}") for name in columns))
-    filled = (f"coalesce({name}, 0) AS {name}" for name in columns)
-    return accounts.join(block, "account_id", "left").selectExpr(*map(quoted, accounts.columns), *filled)
+    return centred.groupBy("account_id").agg(*sql_columns({name: measures[name] for name in balance_columns(study)}))
 
 
 def range_and_trend(population: DataFrame, balances: DataFrame, period: Period) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet
-from lapsecast.functions.numbers import number_array
-from lapsecast.functions.text import slug
+from lapsecast.functions.text import slug, sql_columns
 from lapsecast.operators.ordering import ROWS_PER_TASK, quantiles_of_many_groups
 from lapsecast.operators.transactions import legs
 from lapsecast.settings import SIDES, Period, Study
@@ -29,10 +27,9 @@ def type_shares(history: DataFrame, slugs: Sequence[str] = MAIN_TYPES) -> DataFr
     by_type = history.where(F.col("trx_amt").isNotNull()).groupBy(*_ACCOUNT_SIDE, "trx_type").count()
     named = by_type.withColumn("slug", slug(F.col("trx_type")))
     product = F.when(F.col("slug").isin(*slugs), F.col("slug")).otherwise("other")
-    shares = (
-        F.expr(f"sum(IF(product = '{name}', count, 0)) / sum(count) AS share_{name}") for name in (*slugs, "other")
-    )
-    return named.withColumn("product", product).groupBy(*_ACCOUNT_SIDE).agg(F.sum("count").alias("txn_count"), *shares)
+    shares = {f"share_{name}": f"sum(IF(product = '{name}', count, 0)) / sum(count)" for name in (*slugs, "other")}
+    products = named.withColumn("product", product).groupBy(*_ACCOUNT_SIDE)
+    return products.agg(F.sum("count").alias("txn_count"), *sql_columns(shares))
 
 
 def intensity(
@@ -73,12 +70,9 @@ def weekly_decline(population: DataFrame, transactions: DataFrame, study: Study)
     """Per account, the trend of its transaction counts over the whole weeks that end with the cutoff."""
     weeks = study.history_days // 7
     period = study.window(7 * weeks)
-    numbered = legs(transactions, period).selectExpr(
-        "account_id", f"datediff(activity_date, DATE'{period.first}') DIV 7 AS week"
-    )
-    weekly = numbered.groupBy("account_id").agg(
-        F.expr(f"array({', '.join(f'count_if(week = {n})' for n in range(weeks))}) AS counts")
-    )
+    week = F.expr(f"datediff(activity_date, DATE'{period.first}') DIV 7")
+    per_week = F.array(*(F.count_if(F.col("week") == number) for number in range(weeks)))
+    weekly = legs(transactions, period).withColumn("week", week).groupBy("account_id").agg(per_week.alias("counts"))
     counts = F.coalesce("counts", F.array_repeat(F.lit(0).cast("long"), weeks))
 
     offsets = [week - (weeks - 1) / 2 for week in range(weeks)]
@@ -120,73 +114,3 @@ def estimate_active_accounts(
         F.coalesce(F.sum("txn_rows"), F.lit(0)).alias("txn_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_accounts"),
     )
-
-
-def _next_of(days: Iterable[date], period: Period, day: str) -> Column:
-    """The first of `days` on or after a date within the period, by lookup in a literal calendar."""
-    offsets = sorted((each - period.first).days for each in days)
-    calendar = number_array((offsets[bisect_left(offsets, n)] for n in range(period.days)), "int")
-    return F.date_add(F.lit(period.first), F.get(calendar, F.expr(f"datediff({day}, DATE'{period.first}')")))
-
-
-def point_in_time_features(
-    population: DataFrame, transactions: DataFrame, cutoffs: Sequence[date], history_days: int
-) -> DataFrame:
-    """Core activity features at each cutoff, from the rows that had been delivered by then.
-
-    One scan serves all cutoffs. The calendar is cut into stretches that no window's edge falls
-    into. Rows are merged per account, stretch and first cutoff that sees them, and only those
-    merged rows are repeated for the later cutoffs.
-    """
-    cutoffs = sorted(set(cutoffs))
-    spans = {"7d": 7, "30d": 30, "total": history_days}
-    period = Period(Period.ending(cutoffs[0], history_days).first, cutoffs[-1])
-    edges = {cutoff - timedelta(days=days) for cutoff in cutoffs for days in (0, *spans.values())}
-
-    delivered = legs(transactions.where(F.col("file_date") <= period.last), period).withColumns({
-        "stretch_end": _next_of(edges, period, "activity_date"),
-        "seen_from": _next_of(cutoffs, period, "greatest(activity_date, file_date)"),
-    })
-    stretches = delivered.groupBy("account_id", "stretch_end", "seen_from").agg(
-        *(F.expr(f"count(IF(side = '{side}', trx_amt, NULL)) AS {side}_count") for side in SIDES),
-        *(F.expr(f"sum(IF(side = '{side}', trx_amt, NULL)) AS {side}_sum") for side in SIDES),
-        F.expr("bit_or(IF(side = 'out', shiftleft(1L, datediff(stretch_end, activity_date)), 0L)) AS paid_days"),
-        F.max("activity_date").alias("last_day"),
-    )
-    # A blank row per account gives it a result at every cutoff, and marks it as part of the population.
-    blanks = population.select("account_id", F.lit(True).alias("listed"))
-    seen = (
-        stretches.unionByName(blanks, allowMissingColumns=True)
-        .repartition("account_id")
-        .withColumn("cutoff_date", F.explode(F.lit(cutoffs)))
-        .withColumn("age", F.datediff("cutoff_date", "stretch_end"))
-        .where(f"listed OR cutoff_date >= seen_from AND age < {history_days}")
-    )
-    measures = {
-        **{f"{s}_txn_count_{name}": f"sum(IF(age < {n}, {s}_count, 0))" for s in SIDES for name, n in spans.items()},
-        "out_active_days_30d": "BIGINT(bit_count(bit_or(IF(age < 30, shiftleft(paid_days, age), 0L))))",
-        **{f"{side}_amt_sum_30d": f"coalesce(sum(IF(age < 30, {side}_sum, 0)), 0)" for side in SIDES},
-        "days_silent": "datediff(cutoff_date, max(last_day))",
-        "listed": "bool_or(listed)",
-    }
-    features = seen.groupBy("cutoff_date", "account_id").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
-    return features.where("listed").drop("listed")
-
-
-def daily_activity(transactions: DataFrame, period: Period) -> DataFrame:
-    """Per account, side and day, totals that `add_daily_activity` can merge."""
-    return legs(transactions, period).groupBy(*_ACCOUNT_SIDE, "activity_date").agg(
-        F.count("*").alias("txn_rows"),
-        F.count("trx_amt").alias("txn_count"),
-        F.coalesce(F.sum("trx_amt"), F.lit(0.0)).alias("amt_sum"),
-        F.max("trx_amt").alias("amt_max"),
-        F.max("trx_datetime").alias("last_txn_at"),
-        F.max("file_date").alias("last_file_date"),
-    )
-
-
-def add_daily_activity(batches: DataFrame) -> DataFrame:
-    return batches.groupBy(*_ACCOUNT_SIDE, "activity_date").agg(
-        *(F.sum(name).alias(name) for name in ("txn_rows", "txn_count", "amt_sum")),
-        *(F.max(name).alias(name) for name in ("amt_max", "last_txn_at", "last_file_date")),
-    )

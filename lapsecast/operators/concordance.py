@@ -16,87 +16,42 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.operators.ordering import BAND, ROWS_PER_TASK, band_count, is_single_value, with_bands
+from lapsecast.operators.pair_counts import Cells, count_pairs
 from lapsecast.operators.reshape import name_at
 from lapsecast.settings import LABEL_COLUMNS
 from lapsecast.sources.scratch import materialize
+from lapsecast.sources.tables import constant_table
 
-CELL_COLUMNS = ("risk", *LABEL_COLUMNS, "events", "accounts")
-_TALLIES = ("comparable_pairs", "concordant_pairs", "tied_pairs")
-
-# Pairs among more than a few billion accounts do not fit a long.
-_TALLY_TYPE = "decimal(28,0)"
-
-
-def _running(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(counts)))
+# The duration band, as BAND is the risk band.
+PERIOD = "_period"
 
+_TALLIES = ("comparable_pairs", "concordant_pairs", "tied_pairs")
 
-def count_pairs(risk: np.ndarray, level: np.ndarray, events: np.ndarray, accounts: np.ndarray) -> list[int]:
-    """Comparable, concordant and tied pairs among one task's cells.
-
-    Each event of a cell is compared with every account on a higher `level`.
-    """
-    exact = object if accounts.sum() > 3e9 else np.int64
-
-    def pairs(events: np.ndarray, partners: np.ndarray) -> int:
-        return int(np.dot(events.astype(exact, copy=False), partners))
-
-    top = int(level.max())
-    comparable = pairs(events, accounts.sum() - _running(np.bincount(level, accounts).astype(np.int64))[level + 1])
-
-    # The top level, still active when the study ends, holds most accounts and needs one running sum.
-    order = np.argsort(risk)
-    risk, on_top = risk[order], level[order] == top
-    top_before = _running(accounts[order] * on_top)
-    lowest, past = (np.searchsorted(risk, risk[~on_top], side) for side in ("left", "right"))
-    level, events, accounts = (values[order[~on_top]] for values in (level, events, accounts))
-    concordant = pairs(events, top_before[lowest])
-    tied = pairs(events, top_before[past] - top_before[lowest])
-
-    place = lowest * top + level
-    order = np.argsort(place, kind="stable")
-    place, past, level, events, accounts = (values[order] for values in (place, past, level, events, accounts))
-    before = _running(accounts)
-    tied += pairs(events, before[np.searchsorted(place, past * top)] - before[np.searchsorted(place, place, "right")])
-
-    # Each remaining pair is counted at the highest bit in which its two levels differ.
-    for bit in reversed(range(top.bit_length())):
-        is_later = (level >> bit & 1).astype(bool)
-        later_before = _running(accounts * is_later)[:-1]
-        starts_run = np.diff(level >> bit + 1, prepend=-1) != 0
-        concordant += pairs(events * ~is_later, later_before - np.maximum.accumulate(later_before * starts_run))
-        order = np.argsort(is_later, kind="stable")
-        level, events, accounts = level[order], events[order], accounts[order]
-    return [comparable, concordant, tied]
+# Tallies are decimals, because the pairs among more than a few billion accounts do not fit a long.
+_TALLY_DIGITS = 28
 
 
-def _read_cells(group: pa.Table) -> list[np.ndarray]:
-    return [group[name].to_numpy() for name in CELL_COLUMNS]
+def _read_cells(group: pa.Table) -> Cells:
+    return Cells.of(*(group[name].to_numpy() for name in ("risk", *LABEL_COLUMNS, "events", "accounts")))
 
 
 def tally(
-    cells: DataFrame,
-    by: Sequence[str],
-    within: Sequence[str] = (),
-    read: Callable[[pa.Table], Sequence[np.ndarray]] = _read_cells,
+    cells: DataFrame, by: Sequence[str], within: Sequence[str] = (), read: Callable[[pa.Table], Cells] = _read_cells
 ) -> DataFrame:
-    """Counts the pairs inside each bounded group. `read` gives a group's CELL_COLUMNS as arrays."""
+    """Counts the pairs inside each group of `by` and `within`, which must be of bounded size."""
 
     def count_group(group: pa.Table) -> pa.Table:
-        risk, duration, event_flag, events, accounts = read(group)
-        level = 2 * np.searchsorted(np.unique(duration), duration) + 1 - event_flag
-        counts = zip(_TALLIES, count_pairs(risk, level, events, accounts))
-        return pa.table(
-            {name: group[name][:1] for name in by} | {name: pa.array([n], pa.decimal128(28)) for name, n in counts}
-        )
-
-    schema = cells.select(*by, *(F.lit(None).cast(_TALLY_TYPE).alias(name) for name in _TALLIES)).schema
+        counts = (pa.array([count], pa.decimal128(_TALLY_DIGITS)) for count in count_pairs(read(group)))
+        return pa.table([*(group[name][:1] for name in by), *counts], [*by, *_TALLIES])
+
+    schema = (
+        cells.select(*by).withColumns(dict.fromkeys(_TALLIES, F.lit(None).cast(f"decimal({_TALLY_DIGITS})"))).schema
+    )
     return cells.groupBy(*by, *within).applyInArrow(count_group, schema)
 
 
@@ -105,19 +60,18 @@ def _merge_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _cells(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = rows.groupBy(*by, "risk", *LABEL_COLUMNS, "_period").agg(F.count("*").alias("accounts"))
+    counted = rows.groupBy(*by, "risk", *LABEL_COLUMNS, PERIOD).agg(F.count("*").alias("accounts"))
     return counted.withColumn("events", F.col("accounts") * F.col("event_flag"))
 
 
 def _tally_bands(coarse: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts all pairs among cells whose risk is a band number, so pairs within a band count as tied."""
-    grid = _merge_cells(coarse, *by, "risk", F.col("_period").alias("duration_days"))
-    return tally(coarse, by, ["_period"]).unionByName(tally(grid.withColumn("event_flag", F.lit(1)), by))
+    grid = _merge_cells(coarse, *by, "risk", F.col(PERIOD).alias("duration_days"))
+    return tally(coarse, by, [PERIOD]).unionByName(tally(grid.withColumn("event_flag", F.lit(1)), by))
 
 
 def with_periods(accounts: DataFrame, size: int, rows_per_task: int) -> DataFrame:
-    """Adds `_period`, the duration band."""
-    return with_bands(accounts, "duration_days", math.ceil((size + 1) / rows_per_task), "_period")
+    return with_bands(accounts, "duration_days", math.ceil((size + 1) / rows_per_task), size, PERIOD)
 
 
 def total_tallies(inside: DataFrame, cells: DataFrame | None, by: Sequence[str]) -> DataFrame:
@@ -125,7 +79,7 @@ def total_tallies(inside: DataFrame, cells: DataFrame | None, by: Sequence[str])
     comparable, concordant, tied = map(F.col, _TALLIES)
     parts = inside
     if cells is not None:
-        coarse = _merge_cells(cells, *by, F.col(BAND).alias("risk"), *LABEL_COLUMNS, "_period")
+        coarse = _merge_cells(cells, *by, F.col(BAND).alias("risk"), *LABEL_COLUMNS, PERIOD)
         # The coarse count takes every pair within a band for a tie, which the inside count corrects.
         corrections = inside.withColumns({"comparable_pairs": F.lit(0), "tied_pairs": tied - comparable})
         parts = _tally_bands(coarse, by).unionByName(corrections)
@@ -148,9 +102,7 @@ def _prepare(
 def _named(report: DataFrame, names: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Names the risks. Without groups each risk keeps its row even if there are no accounts."""
     if not by:
-        every_risk = report.sparkSession.range(len(names), numPartitions=1).select(
-            F.col("id").cast("int").alias("_risk")
-        )
+        every_risk = constant_table(report.sparkSession, zip(range(len(names))), "_risk int")
         report = every_risk.join(report, "_risk", "left").fillna(0, [t for t in _TALLIES if t in report.columns])
     return report.select(name_at("_risk", names).alias(name), "*").drop("_risk")
 
@@ -171,7 +123,7 @@ def concordance(
     to_bound_tasks = math.ceil(size * len(risks) / rows_per_task) if size > rows_per_task else 1
     bands = max(math.ceil(band_count(rows) / len(risks)), to_bound_tasks)
     keys = ["_risk", *by]
-    cells = _cells(with_bands(rows, "risk", bands), [*keys, BAND])
+    cells = _cells(with_bands(rows, "risk", bands, size * len(risks)), [*keys, BAND])
     inside = tally(cells.where(~is_single_value()), keys, [BAND])
     return _named(total_tallies(inside, cells, keys), list(risks), by, name)
 
@@ -188,9 +140,10 @@ def concordance_bounds(
     Only counts per risk band and duration are shuffled, so pairs within a band of several risks
     stay undecided. Should those be too many for `max_width`, the exact index is computed instead.
     """
-    rows, _ = _prepare(accounts, risks, (), rows_per_task)
-    banded = with_bands(rows, "risk", math.ceil(3 * len(risks) / max_width))
+    rows, size = _prepare(accounts, risks, (), rows_per_task)
+    banded = with_bands(rows, "risk", math.ceil(3 * len(risks) / max_width), size * len(risks))
     coarse = _cells(banded.withColumn("risk", F.col(BAND)), ["_risk"])
+    # A second count over only the bands of mixed risks tells their undecided pairs from true ties.
     scopes = F.when(is_single_value("risk"), F.lit([False])).otherwise(F.lit([False, True]))
     tallies = _tally_bands(coarse.withColumn("_mixed_only", F.explode(scopes)), ["_risk", "_mixed_only"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.text import quoted
-from lapsecast.operators.balances import balance_features
+from lapsecast.operators.balances import balance_block
 from lapsecast.operators.profiles import ProfileVocabulary, attach_profiles, profile_block, require_unique
 from lapsecast.operators.transactions import (
     TypeVocabulary,
@@ -97,17 +97,23 @@ def sanitize(features: DataFrame, keys: Sequence[str] = ("account_id",)) -> Data
     return features.selectExpr(*(quoted(n) if n in keys else cleaned(quoted(n), kind) for n, kind in features.dtypes))
 
 
+def add_block(accounts: DataFrame, block: DataFrame) -> DataFrame:
+    """Adds a block of features to `accounts`, with 0 where it has no row or no value."""
+    filled = (f"coalesce({name}, 0) AS {name}" for name in map(quoted, feature_columns(block)))
+    return accounts.join(block, "account_id", "left").selectExpr(*map(quoted, accounts.columns), *filled)
+
+
 def finish_features(blocks: DataFrame, study: Study) -> DataFrame:
     """Adds the interactions to the joined blocks and clears whatever is not finite."""
     return sanitize(blocks.selectExpr("*", *(f"{sql} AS {name}" for name, sql in interactions(study).items())))
 
 
 def _assemble(
-    profiled: DataFrame, summary: DataFrame, balances: DataFrame, study: Study, vocabulary: Vocabulary
+    profiled: DataFrame, summary: DataFrame, balance_rows: DataFrame, study: Study, vocabulary: Vocabulary
 ) -> DataFrame:
     blocks = profile_block(profiled, study.cutoff, vocabulary.profile)
     blocks = transaction_features(blocks, summary, study, vocabulary.types)
-    return finish_features(balance_features(blocks, balances, study), study)
+    return finish_features(add_block(blocks, balance_rows), study)
 
 
 def build_features(
@@ -121,7 +127,7 @@ def build_features(
     """The feature table for a known vocabulary, as one lazy plan that reads each input once."""
     history = legs(transactions, study.history)
     summary = summarize(history, study, by_type=bool(vocabulary.types.columns()))
-    return _assemble(attach_profiles(population, profiles), summary, balances, study, vocabulary)
+    return _assemble(attach_profiles(population, profiles), summary, balance_block(balances, study), study, vocabulary)
 
 
 def fit_features(
@@ -131,12 +137,13 @@ def fit_features(
     profiled = attach_profiles(population, profiles)
     actions = [
         lambda: materialize(of_population(summarize(legs(transactions, study.history), study), population)),
+        lambda: materialize(balance_block(balances, study)),
         lambda: ProfileVocabulary.fit(profiled),
         lambda: require_unique(profiles),
     ]
-    summary, levels, _ = side_by_side(population.sparkSession, actions)
+    summary, balance_rows, levels, _ = side_by_side(population.sparkSession, actions)
     vocabulary = Vocabulary(levels, TypeVocabulary.of(rank_types(summary, study.top_types)))
-    return _assemble(profiled, summary, balances, study, vocabulary), vocabulary
+    return _assemble(profiled, summary, balance_rows, study, vocabulary), vocabulary
 
 
 def feature_vectors(features: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.text import quoted
@@ -14,6 +16,8 @@ from lapsecast.sources.scratch import materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 
+_PIECES_PER_TASK = 4
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     """Collects a result that is small by nature, and fails rather than cut it short if it is not."""
@@ -38,14 +42,19 @@ def join_lookup(
 
 
 def _join_salted(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    # Fewer keys than tasks can exceed a task's fair share, which bounds the broadcast.
-    fair_share = facts.count() // task_count(facts.sparkSession) + 1
-    hot = facts.groupBy(*on).count().where(F.col("count") > fair_share)
-    spread = F.broadcast(materialize(hot.select(*on, F.ceil(F.col("count") * 4 / fair_share).alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    # Unlike a random draw, this salt is the same when a lost task is rerun. The partition splits up copies.
-    salt = F.pmod(F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id()), salts)
-    salted = facts.join(spread, on, "left").withColumn("_salt", salt).drop("_salts")
-    copies = lookup.join(spread, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    """Splits each hot key into pieces of about equal size, and repeats its lookup rows for every piece."""
+    pieces = _PIECES_PER_TASK * task_count(facts.sparkSession)
+    keys = materialize(facts.groupBy(*on).count())
+    piece_size = (keys.agg(F.sum("count")).first()[0] or 0) // pieces + 1
+    # Fewer keys than there are pieces can exceed the size of one, which bounds this broadcast.
+    hot = keys.where(F.col("count") > piece_size).select(*on, F.ceil(F.col("count") / piece_size).alias("_salts"))
+    lacks_key = reduce(or_, (F.col(name).isNull() for name in on))
+    salts = F.when(lacks_key, pieces).otherwise(F.coalesce("_salts", F.lit(1)))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+
+    # Unlike a random draw, this hash is the same when a lost task is rerun. The partition splits up copies.
+    row_hash = F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id())
+    copies = salted(lookup.where(~lacks_key), F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(facts, F.pmod(row_hash, salts)).join(copies, [*on, "_salt"], how).drop("_salt")

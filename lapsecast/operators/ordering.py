@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from lapsecast.functions.numbers import number_array
 from lapsecast.operators.joins import join_lookup
 from lapsecast.session import task_count
+from lapsecast.settings import SEED
 from lapsecast.sources.scratch import materialize
 
 BAND = "_band"
 BANDS_PER_TASK = 4
+MAX_BANDS = 1 << 16
+PROBES_PER_BAND = 32
 
 # A group up to this size is sorted by one task. At most MAX_LARGE_GROUPS are treated as larger.
 ROWS_PER_TASK = 1_000_000
@@ -31,10 +34,10 @@ def band_count(rows: DataFrame) -> int:
     return BANDS_PER_TASK * task_count(rows.sparkSession)
 
 
-def even_cuts(value: str, parts: int, accuracy: int | None = None) -> Column:
+def even_cuts(value: str, parts: int) -> Column:
     """An aggregate: the `parts - 1` values that split a column into parts of about equal size."""
     fractions = number_array(step / parts for step in range(1, parts))
-    return F.percentile_approx(value, fractions, accuracy or 8 * parts)
+    return F.percentile_approx(value, fractions, 8 * parts)
 
 
 def with_cuts_reached(rows: DataFrame, value: str, cuts: Column, size: int, name: str) -> DataFrame:
@@ -47,15 +50,23 @@ def with_cuts_reached(rows: DataFrame, value: str, cuts: Column, size: int, name
     return search.withColumn(name, F.explode(F.array("_reached"))).drop("_reached", "_cuts")
 
 
-def with_bands(rows: DataFrame, value: str, bands: int | None = None, name: str = BAND) -> DataFrame:
-    """Adds a band number that never falls as the value rises. This reads `rows` once.
+def probe_rows(rows: DataFrame, size: int, bands: int) -> DataFrame:
+    """Enough of the `size` rows to place the cuts between so many bands."""
+    return rows.sample(min(1.0, PROBES_PER_BAND * bands / max(size, 1)), seed=SEED)
+
+
+def with_bands(
+    rows: DataFrame, value: str, bands: int | None = None, size: int | None = None, name: str = BAND
+) -> DataFrame:
+    """Adds a band number that never falls as the value rises. This counts `rows`, unless told their `size`.
 
     Rows equal to a cut get an odd band of their own. A value that many rows share becomes a cut,
     so even bands stay small, and an odd band needs no sorting however large it is. The cuts
     come from all rows together, which bounds the bands of every group among them.
     """
-    found = rows.agg(even_cuts(value, max(bands or band_count(rows), 2))).first()[0]
-    cuts = sorted(set(found or ()))
+    size = rows.count() if size is None else size
+    bands = max(2, min(bands or min(band_count(rows), math.isqrt(size)), MAX_BANDS))
+    cuts = sorted(set(probe_rows(rows, size, bands).agg(even_cuts(value, bands)).first()[0] or ()))
     literal = number_array(cuts, dict(rows.dtypes)[value])
     on_a_cut = F.get(literal, F.col(name) - 1).eqNullSafe(F.col(value))
     reached = with_cuts_reached(rows, value, literal, len(cuts), name)
@@ -96,6 +107,19 @@ def running_totals(
     return banded.join(offsets, keys).withColumns(totals).drop(*(f"_before_{name}" for name in sums))
 
 
+def _with_positions(counts: DataFrame, by: Sequence[str], order: str, offset: Column) -> DataFrame:
+    """Lines up counted rows: each then covers the zero-based positions from `_start` up to `_end`."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    end = offset + F.sum("count").over(so_far)
+    return counts.withColumns({"_start": end - F.col("count"), "_end": end})
+
+
+def _band_positions(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The positions that each band covers in its group of `_size` rows."""
+    bands = _with_positions(banded.groupBy(*by, BAND).count(), by, BAND, F.lit(0))
+    return bands.withColumn("_size", F.sum("count").over(Window.partitionBy(*by))).drop("count")
+
+
 def average_ranks(rows: DataFrame, by: Sequence[str], value: str, key: str = "account_id") -> DataFrame:
     """Adds the ascending position of each value in its group, averaged over ties.
 
@@ -103,24 +127,13 @@ def average_ranks(rows: DataFrame, by: Sequence[str], value: str, key: str = "ac
     exactly when they are mathematically equal. `unit_rank` is the position divided by
     `group_size`, in (0, 1]. The rows of a much repeated value are spread over tasks by `key`.
     """
-    salt = F.when(is_single_value(), F.pmod(F.xxhash64(key), F.lit(task_count(rows.sparkSession)))).otherwise(0)
-    banded = with_bands(materialize(rows), value).withColumn("_salt", salt)
-    keys = [*by, BAND, "_salt"]
-
-    def rows_in_bands(first: int, last: int) -> Column:
-        frame = Window.partitionBy(*by).orderBy(BAND).rangeBetween(first, last)
-        return F.coalesce(F.sum("count").over(frame), F.lit(0))
-
-    offsets = banded.groupBy(*keys).count().select(
-        *keys,
-        rows_in_bands(Window.unboundedPreceding, -1).alias("_before"),
-        rows_in_bands(Window.unboundedPreceding, 0).alias("_through"),
-        rows_in_bands(Window.unboundedPreceding, Window.unboundedFollowing).alias("group_size"),
-    )
-    within = Window.partitionBy(*keys).orderBy(value)
-    first = F.col("_before") + F.rank().over(within)
-    last = F.when(is_single_value(), F.col("_through")).otherwise(F.col("_before") + F.count("*").over(within))
-    ranked = banded.join(offsets, keys).select(*rows.columns, (first + last).alias("twice_rank"), "group_size")
+    banded = with_bands(materialize(rows), value)
+    salt = F.when(is_single_value(), F.pmod(F.xxhash64(key), F.lit(task_count(rows.sparkSession))))
+    placed = join_lookup(banded, _band_positions(banded, by), [*by, BAND]).withColumn("_salt", salt)
+    within = Window.partitionBy(*by, BAND, "_salt").orderBy(value)
+    first = F.col("_start") + F.rank().over(within)
+    last = F.when(is_single_value(), F.col("_end")).otherwise(F.col("_start") + F.count("*").over(within))
+    ranked = placed.select(*rows.columns, (first + last).alias("twice_rank"), F.col("_size").alias("group_size"))
     return ranked.withColumn("unit_rank", F.col("twice_rank") / (2 * F.col("group_size")))
 
 
@@ -161,24 +174,14 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping
     """Exact quantiles of a few large groups, interpolated at zero-based position q * (n - 1).
 
     Counting the bands shows which of them hold the wanted positions, and only those are
-    shuffled. `rows` is read three times, so it should be a scan or a materialized result.
+    shuffled. `rows` is read several times, so it should be a scan or a materialized result.
     """
-
-    def with_positions(counts: DataFrame, keys: Sequence[str], order: str, start: Column) -> DataFrame:
-        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        end = start + F.sum("count").over(so_far)
-        return counts.withColumns({"_end": end, "_start": end - F.col("count")})
-
     keys = [*by, BAND]
     banded = with_bands(rows.select(*by, value), value)
-    bands = with_positions(banded.groupBy(*keys).count(), by, BAND, F.lit(0))
-    wanted = (
-        bands.withColumn("_size", F.sum("count").over(Window.partitionBy(*by)))
-        .where(_holds_position(fractions))
-        .select(*keys, "_size", F.col("_start").alias("_offset"))
-    )
+    holding = _band_positions(banded, by).where(_holds_position(fractions))
+    wanted = holding.select(*keys, "_size", F.col("_start").alias("_offset"))
     values = join_lookup(banded, wanted, keys).groupBy(*keys, "_size", "_offset", value).count()
-    return _interpolate(with_positions(values, keys, value, F.col("_offset")), by, value, fractions)
+    return _interpolate(_with_positions(values, keys, value, F.col("_offset")), by, value, fractions)
 
 
 def quantiles_of_many_groups(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet, whole_days_before
-from lapsecast.functions.text import distinct_slugs, quoted
+from lapsecast.functions.text import distinct_slugs, quoted, sql_columns
 from lapsecast.settings import SIDES, Period, Study
 
 
@@ -44,21 +44,19 @@ def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
 
 def summarize(history: DataFrame, study: Study, by_type: bool = True) -> DataFrame:
     """Aggregates the legs of the study's history into the summary. It works on streams too."""
-    windows = []
-    for days in study.windows:
-        amount = f"IF(activity_date >= DATE'{study.window(days).first}', trx_amt, NULL)"
-        windows += [f"count({amount}) AS txn_count_{days}d", f"sum({amount}) AS amt_sum_{days}d"]
-    return history.groupBy("account_id", "side", *(["trx_type"] if by_type else [])).agg(
-        F.count("*").alias("txn_rows"),
-        F.count("trx_amt").alias("txn_count_total"),
-        F.sum("trx_amt").alias("amt_sum_total"),
-        F.var_pop("trx_amt").alias("amt_variance"),
-        F.min("trx_amt").alias("amt_min"),
-        F.max("trx_amt").alias("amt_max"),
-        F.max("trx_datetime").alias("last_txn_at"),
-        *map(F.expr, windows),
-        *DaySet(study.history).collect("activity_date"),
-    )
+    measures = {
+        "txn_rows": "count(*)",
+        "last_txn_at": "max(trx_datetime)",
+        "amt_variance": "var_pop(trx_amt)",
+        "amt_min": "min(trx_amt)",
+        "amt_max": "max(trx_amt)",
+    }
+    for suffix, days in study.lookbacks.items():
+        in_window = f"FILTER (WHERE activity_date >= DATE'{study.window(days).first}')"
+        measures[f"txn_count_{suffix}"] = f"count(trx_amt) {in_window}"
+        measures[f"amt_sum_{suffix}"] = f"sum(trx_amt) {in_window}"
+    keys = ["account_id", "side", "trx_type"] if by_type else ["account_id", "side"]
+    return history.groupBy(*keys).agg(*sql_columns(measures), *DaySet(study.history).collect("activity_date"))
 
 
 def rank_types(summary: DataFrame, keep: int) -> DataFrame:
@@ -88,15 +86,14 @@ class TypeVocabulary:
         types = self.types.get(side, ())
         return {trx_type: f"{side}_{slug}" for trx_type, slug in zip(types, distinct_slugs(types))}
 
-    def columns(self, *sides: str) -> list[str]:
-        prefixes = (prefix for side in sides or SIDES for prefix in self.prefixes(side).values())
+    def columns(self) -> list[str]:
+        prefixes = (prefix for side in SIDES for prefix in self.prefixes(side).values())
         return [f"{prefix}_{measure}" for prefix in prefixes for measure in ("count", "sum")]
 
     def slot(self) -> Column:
-        """Numbers a row's side and type from 0, in column order; null for a type without columns."""
-        kept = [(side, trx_type) for side in SIDES for trx_type in self.types.get(side, ())]
-        keys = F.lit([f"{side}:{trx_type}" for side, trx_type in kept]).cast("array<string>")
-        return F.nullif(F.array_position(keys, F.expr("side || ':' || trx_type")), F.lit(0)) - 1
+        """The position of a row's type among those of its side, from 1; 0 or null for any other type."""
+        paid, received = (F.lit(list(self.types.get(side, ()))).cast("array<string>") for side in SIDES)
+        return F.array_position(F.when(F.col("side") == "out", paid).otherwise(received), F.col("trx_type"))
 
 
 def total_columns(side: str) -> list[str]:
@@ -113,56 +110,61 @@ def window_columns(side: str, study: Study) -> list[str]:
     return [f"{side}_{measure}_{days}d" for days in study.windows for measure in measures]
 
 
-def _side_features(summary: DataFrame, study: Study, vocabulary: TypeVocabulary) -> DataFrame:
-    """Merges the types of the summary into one row per account and side."""
+def _with_squares(summary: DataFrame) -> DataFrame:
+    """Adds each type's squared deviations from the side's mean, which stay accurate for huge, similar amounts."""
     side = Window.partitionBy("account_id", "side")
     count, amount = F.col("txn_count_total"), F.col("amt_sum_total")
-    # Squares are taken around the side's own mean, which stays accurate for large, similar amounts.
     offset = F.try_divide(amount, count) - F.try_divide(F.sum(amount).over(side), F.sum(count).over(side))
-    parts = summary.repartition("account_id").withColumn("_squares", count * (F.col("amt_variance") + offset * offset))
+    return summary.withColumn("squares", count * (F.col("amt_variance") + offset * offset))
 
-    measures = [
-        "IF(min(amt_min) < max(amt_max), sqrt(sum(_squares) / (sum(txn_count_total) - 1)), 0) AS amt_std_total",
-        "max(amt_max) AS amt_max_total",
-    ]
+
+def _side_features(summary: DataFrame, study: Study, vocabulary: TypeVocabulary) -> DataFrame:
+    """Merges the types of the summary into one row per account and side."""
+    parts = _with_squares(summary.repartition("account_id"))
+    measures = {
+        "last_txn_at": "max(last_txn_at)",
+        "amt_std_total": "IF(min(amt_min) < max(amt_max), sqrt(sum(squares) / (sum(txn_count_total) - 1)), 0)",
+        "amt_max_total": "max(amt_max)",
+    }
     days = DaySet(study.history)
     derived = {"days_since_last_txn": whole_days_before(F.col("last_txn_at"), study.cutoff)}
-    for suffix, period in {"total": study.history, **{f"{n}d": study.window(n) for n in study.windows}}.items():
-        measures += [
-            f"sum(txn_count_{suffix}) AS txn_count_{suffix}",
-            f"sum(amt_sum_{suffix}) AS amt_sum_{suffix}",
-            f"try_divide(sum(amt_sum_{suffix}), sum(txn_count_{suffix})) AS amt_mean_{suffix}",
-        ]
-        derived[f"active_days_{suffix}"] = days.count(period)
-
-    if vocabulary.columns():
-        first_slot = F.when(F.col("side") == SIDES[0], 0).otherwise(len(vocabulary.prefixes(SIDES[0])))
-        parts = parts.withColumn("_slot", vocabulary.slot() - first_slot)
-        for slot in range(max(map(len, vocabulary.types.values()))):
-            measures += [
-                f"sum(IF(_slot = {slot}, txn_count_total, 0)) AS type_{slot}_count",
-                f"sum(IF(_slot = {slot}, amt_sum_total, 0)) AS type_{slot}_sum",
-            ]
-    merged = parts.groupBy("account_id", "side").agg(
-        F.max("last_txn_at").alias("last_txn_at"), *days.union(), *map(F.expr, measures)
-    )
+    for suffix, length in study.lookbacks.items():
+        measures[f"txn_count_{suffix}"] = count = f"sum(txn_count_{suffix})"
+        measures[f"amt_sum_{suffix}"] = amount = f"sum(amt_sum_{suffix})"
+        measures[f"amt_mean_{suffix}"] = f"try_divide({amount}, {count})"
+        derived[f"active_days_{suffix}"] = days.count(study.window(length))
+
+    if slots := max(map(len, vocabulary.types.values()), default=0):
+        parts = parts.withColumn("slot", vocabulary.slot())
+        for slot in range(1, slots + 1):
+            measures[f"type_{slot}_count"] = f"sum(txn_count_total) FILTER (WHERE slot = {slot})"
+            measures[f"type_{slot}_sum"] = f"sum(amt_sum_total) FILTER (WHERE slot = {slot})"
+    merged = parts.groupBy("account_id", "side").agg(*sql_columns(measures), *days.union())
     return merged.withColumns(derived).drop("last_txn_at", *days.columns)
 
 
+def _side_columns(side: str, study: Study, vocabulary: TypeVocabulary) -> dict[str, str]:
+    """A side's feature columns in table order, each with its column in `_side_features`."""
+    core = (*total_columns(side), recency_column(side), *window_columns(side, study))
+    columns = {name: name.removeprefix(f"{side}_") for name in core}
+    for slot, prefix in enumerate(vocabulary.prefixes(side).values(), start=1):
+        columns |= {f"{prefix}_count": f"type_{slot}_count", f"{prefix}_sum": f"type_{slot}_sum"}
+    return columns
+
+
 def transaction_features(
     accounts: DataFrame, summary: DataFrame, study: Study, vocabulary: TypeVocabulary = TypeVocabulary()
 ) -> DataFrame:
     """Adds the features of both sides to `accounts`. Whatever is undefined becomes 0."""
     sides = _side_features(summary, study, vocabulary)
-    measures = F.struct(*sides.columns[2:])
-    paired = sides.groupBy("account_id").agg(
-        *(F.first(F.when(F.col("side") == side, measures), ignorenulls=True).alias(f"_{side}") for side in SIDES)
+    packed = sides.select("account_id", "side", F.struct(*sides.columns[2:]).alias("measures"))
+    one_each = {f"_{side}": f"first(measures) FILTER (WHERE side = '{side}')" for side in SIDES}
+    paired = packed.groupBy("account_id").agg(*sql_columns(one_each))
+
+    fills = {recency_column(side): study.silent_recency for side in SIDES}
+    features = (
+        f"coalesce(_{side}.{source}, {fills.get(name, 0)}) AS {quoted(name)}"
+        for side in SIDES
+        for name, source in _side_columns(side, study, vocabulary).items()
     )
-    columns = list(map(quoted, accounts.columns))
-    for side in SIDES:
-        for name in (*total_columns(side), recency_column(side), *window_columns(side, study)):
-            fill = study.silent_recency if name == recency_column(side) else 0
-            columns.append(f"coalesce(_{side}.{name.removeprefix(f'{side}_')}, {fill}) AS {name}")
-        for slot, prefix in enumerate(vocabulary.prefixes(side).values()):
-            columns += [f"coalesce(_{side}.type_{slot}_{m}, 0) AS {quoted(f'{prefix}_{m}')}" for m in ("count", "sum")]
-    return accounts.join(paired, "account_id", "left").selectExpr(*columns)
+    return accounts.join(paired, "account_id", "left").selectExpr(*map(quoted, accounts.columns), *features)

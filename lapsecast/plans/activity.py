@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.operators import behaviour, silence
+from lapsecast.operators import behaviour, deliveries, silence
 from lapsecast.operators.balances import range_and_trend
 from lapsecast.operators.transactions import legs, of_population
 from lapsecast.settings import STUDY, Period, Study
@@ -83,7 +83,7 @@ def feature_backfill(
     """
     data = WalletData(spark, data_dir)
     cutoffs = cutoffs or [study.cutoff + timedelta(days=days) for days in range(0, study.follow_up_days + 1, 7)]
-    features = behaviour.point_in_time_features(data.population(), data.transactions(), cutoffs, study.history_days)
+    features = deliveries.point_in_time_features(data.population(), data.transactions(), cutoffs, study.history_days)
     return replace_partitions(features, f"{work_folder(spark, work_dir, 'backfill')}/feature_history", "cutoff_date")
 
 
@@ -100,11 +100,11 @@ def daily_activity_upsert(
     transactions, population = data.transactions(), data.population()
 
     def activity(delivered: DataFrame) -> DataFrame:
-        return of_population(behaviour.daily_activity(delivered, study.span), population)
+        return of_population(deliveries.daily_activity(delivered, study.span), population)
 
     path = f"{work_folder(spark, work_dir, 'activity')}/daily_activity"
     schema = activity(transactions).schema
-    table = MergedTable(spark, path, schema, behaviour.add_daily_activity, "trunc(activity_date, 'month')")
+    table = MergedTable(spark, path, schema, deliveries.add_daily_activity, "trunc(activity_date, 'month')")
     found = transactions.select("file_date").distinct().select(F.trunc("file_date", "month"), F.last_day("file_date"))
     months = [Period(*ends) for ends in sorted(found.distinct().collect()) if before is None or ends[1] < before]
     table.apply_all({f"{m.first:%Y-%m}": activity(transactions.where(m.holds_date("file_date"))) for m in months})

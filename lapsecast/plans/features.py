@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.text import quoted, slug_of
 from lapsecast.operators import feature_audit, profiles, transactions
-from lapsecast.operators.balances import balance_features, statistic_columns
+from lapsecast.operators.balances import balance_block, statistic_columns
 from lapsecast.operators.concordance import concordance
 from lapsecast.operators.feature_table import (
     Vocabulary,
+    add_block,
     build_features,
     feature_columns,
     feature_vectors,
@@ -60,7 +61,7 @@ def build_account_features(
     return features.drop(*vocabulary.fitted_columns())
 
 
-def _transaction_block(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
+def _transaction_columns(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
     data = WalletData(spark, data_dir)
     summary = summarize(legs(data.transactions(), study.history), study, by_type=False)
     return transactions.transaction_features(data.population(), summary, study).select("account_id", *columns)
@@ -68,50 +69,46 @@ def _transaction_block(spark: SparkSession, data_dir: str, study: Study, columns
 
 def txn_totals(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and side: count, sum, mean, spread and maximum of the amounts, and active days."""
-    return _transaction_block(
-        spark, data_dir, study, (name for side in SIDES for name in transactions.total_columns(side))
-    )
+    columns = (name for side in SIDES for name in transactions.total_columns(side))
+    return _transaction_columns(spark, data_dir, study, columns)
 
 
 def txn_recency(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and side, whole days from the last transaction to the start of the cutoff day."""
-    return _transaction_block(spark, data_dir, study, map(transactions.recency_column, SIDES))
+    return _transaction_columns(spark, data_dir, study, map(transactions.recency_column, SIDES))
 
 
 def txn_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account, side and trailing window: count, sum and mean of the amounts, and active days."""
-    return _transaction_block(
-        spark, data_dir, study, (name for side in SIDES for name in transactions.window_columns(side, study))
-    )
+    columns = (name for side in SIDES for name in transactions.window_columns(side, study))
+    return _transaction_columns(spark, data_dir, study, columns)
 
 
-def _balance_block(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
+def _balance_columns(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
     data = WalletData(spark, data_dir)
-    return balance_features(data.population(), data.balances(), study).select("account_id", *columns)
+    return add_block(data.population(), balance_block(data.balances(), study)).select("account_id", *columns)
 
 
 def balance_totals(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account: mean, spread, extremes and number of its balances in the history."""
-    return _balance_block(spark, data_dir, study, statistic_columns("total"))
+    return _balance_columns(spark, data_dir, study, statistic_columns("total"))
 
 
 def balance_at_cutoff(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account, its balance on the cutoff day, or 0 without one."""
-    return _balance_block(spark, data_dir, study, ["bal_last"])
+    return _balance_columns(spark, data_dir, study, ["bal_last"])
 
 
 def balance_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The statistics of `balance_totals` for each trailing window."""
-    return _balance_block(
-        spark, data_dir, study, (name for days in study.windows for name in statistic_columns(f"{days}d"))
-    )
+    columns = (name for days in study.windows for name in statistic_columns(f"{days}d"))
+    return _balance_columns(spark, data_dir, study, columns)
 
 
 def zero_balance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and trailing window, how often the wallet was empty, as a count and a ratio."""
-    return _balance_block(
-        spark, data_dir, study, (f"zero_bal_{kind}_{days}d" for kind in ("days", "ratio") for days in study.windows)
-    )
+    columns = (f"zero_bal_{kind}_{days}d" for kind in ("days", "ratio") for days in study.windows)
+    return _balance_columns(spark, data_dir, study, columns)
 
 
 def interaction_features(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -151,9 +148,8 @@ def top_txn_types(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         for row in rank_types(summary, study.top_types).collect()
     )
     ranked = constant_table(spark, rows, "side string, type_rank int, trx_type string, slug string, txn_rows bigint")
-    files.write_document(
-        spark, f"{work_folder(spark, work_dir, 'types')}/types.json", asdict(TypeVocabulary.of(ranked))
-    )
+    folder = work_folder(spark, work_dir, "types")
+    files.write_document(spark, f"{folder}/types.json", asdict(TypeVocabulary.of(ranked)))
     return ranked
 
 
@@ -219,9 +215,8 @@ def compact_feature_schema(
 
 def feature_drift(spark: SparkSession, data_dir: str, study: Study = STUDY, days_later: int = 30) -> DataFrame:
     """How far each core feature's distribution has moved at a later cutoff."""
-    return feature_audit.drift(
-        core_features(spark, data_dir, study), core_features(spark, data_dir, study.moved(days_later))
-    )
+    before, after = (core_features(spark, data_dir, each) for each in (study, study.moved(days_later)))
+    return feature_audit.drift(before, after)
 
 
 def feature_concordance_screen(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

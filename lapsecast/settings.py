@@ -95,6 +95,11 @@ class Study:
         """History and follow-up together."""
         return Period(self.history.first, self.cutoff + timedelta(days=self.follow_up_days))
 
+    @property
+    def lookbacks(self) -> dict[str, int]:
+        """The days of the history and of each window, by the suffix of their feature columns."""
+        return {"total": self.history_days} | {f"{days}d": days for days in self.windows}
+
     def window(self, days: int) -> Period:
         return Period.ending(self.cutoff, days)
 

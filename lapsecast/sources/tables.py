@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from lapsecast.functions.text import quoted
 
+# Tables with this many columns are features. Dictionaries would double their writing time for little gain.
+_WIDE_TABLE = 40
+
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
     """Writes `rows` as the Parquet table at `path`, in place of an earlier one, and reads it back."""
-    rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, "overwrite")
+    options = {"partitionOverwriteMode": "static", "parquet.enable.dictionary": len(rows.columns) < _WIDE_TABLE}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path, "overwrite")
     stored = (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsecast.operators import weighted_concordance as packed
-from lapsecast.operators.concordance import concordance, concordance_bounds, count_pairs
+from lapsecast.operators.concordance import concordance, concordance_bounds
+from lapsecast.operators.pair_counts import Cells, count_pairs
 from tests.helpers import assert_rows, c_index, pair_counts
 
 RISKS = ("smooth", "tied", "constant")
@@ -44,12 +45,13 @@ def triples(accounts, risk):
 def test_counting_weighted_cells(cells):
     risk, duration, event, copies = map(np.array, zip(*cells))
     expected = pair_counts([cell[:3] for cell in cells for _ in range(cell[3])])
-    assert tuple(count_pairs(risk, 2 * duration + 1 - event, event * copies, copies)) == expected
+    assert count_pairs(Cells.of(risk, duration, event, event * copies, copies)) == expected
 
 
 def test_counts_beyond_the_long_range_stay_exact():
-    many = np.array([10**10 + 1] * 2)
-    assert count_pairs(np.array([2, 1]), np.array([0, 1]), many * [1, 0], many) == [(10**10 + 1) ** 2] * 2 + [0]
+    many = 10**10 + 1
+    cells = Cells(*map(np.array, ([2, 1], [0, 1], [many, 0], [many, many])))
+    assert count_pairs(cells) == (many**2, many**2, 0)
 
 
 @pytest.mark.parametrize("rows_per_task", [25, 10_000])
