@@ -43,13 +43,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     path = f"{options.work}/score_history"
-    Scorer.load(spark, options.work).publish(WalletData(spark, options.data), options.cutoff, path)
+    Scorer.load(spark, options.work).publish(WalletData(spark, options.data), [options.cutoff], path)
     print(f"Published the scores at {options.cutoff} in {path}")
 
 
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     registry = ModelRegistry(spark, options.work)
-    registry.retrain(WalletData(spark, options.data), STUDY.at(options.cutoff), _recipe(options))
+    registry.retrain(WalletData(spark, options.data), [options.cutoff], _recipe(options))
     print(f"The champion is the ensemble trained at {registry.decisions()[-1]['kept']}")
 
 

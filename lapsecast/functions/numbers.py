@@ -39,9 +39,14 @@ def _far_tail(x):
 
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function. Small values keep their relative precision."""
-    x = F.abs(z)
-    tail = F.exp(-x * x / 2) * F.when(x < FAR_TAIL, _near_tail(x)).otherwise(_far_tail(x))
-    return F.when(z > 0, 1 - tail).otherwise(tail)
+
+    def of_value(z: Column) -> Column:
+        x = F.abs(z)
+        tail = F.exp(-x * x / 2) * F.when(x < FAR_TAIL, _near_tail(x)).otherwise(_far_tail(x))
+        return F.when(z > 0, 1 - tail).otherwise(tail)
+
+    # The formula uses its argument twenty times. Binding it in a lambda evaluates it once.
+    return F.transform(F.array(z), of_value)[0]
 
 
 def normal_hazard(z: np.ndarray) -> np.ndarray:

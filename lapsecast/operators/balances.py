@@ -23,7 +23,12 @@ def statistic_columns(suffix: str) -> list[str]:
 
 def balance_columns(study: Study) -> list[str]:
     windows = (name for n in study.windows for name in (*statistic_columns(f"{n}d"), f"zero_bal_days_{n}d"))
-    return [*statistic_columns("total"), "bal_last", *windows, *(f"zero_bal_ratio_{n}d" for n in study.windows)]
+    return [*statistic_columns("total"), "bal_last", *windows]
+
+
+def empty_ratios(study: Study) -> dict[str, str]:
+    """The share of empty days per window, as SQL over the zero-filled `balance_block`."""
+    return {f"zero_bal_ratio_{n}d": f"zero_bal_days_{n}d / (bal_days_{n}d + {RATIO_EPSILON}D)" for n in study.windows}
 
 
 def observed(balances: DataFrame, period: Period) -> DataFrame:
@@ -81,7 +86,6 @@ def balance_block(balances: DataFrame, study: Study) -> DataFrame:
             f"bal_max_{suffix}": highest,
             f"bal_days_{suffix}": rows,
             f"zero_bal_days_{suffix}": empty,
-            f"zero_bal_ratio_{suffix}": f"{empty} / ({rows} + {RATIO_EPSILON}D)",
         }
     return centred.groupBy("account_id").agg(*sql_columns({name: measures[name] for name in balance_columns(study)}))
 

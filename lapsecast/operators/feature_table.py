@@ -8,8 +8,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.functions.text import quoted
-from lapsecast.operators.balances import balance_block
+from lapsecast.functions.text import quoted, sql_columns
+from lapsecast.operators.balances import balance_block, empty_ratios
 from lapsecast.operators.profiles import ProfileVocabulary, attach_profiles, profile_block, require_unique
 from lapsecast.operators.transactions import (
     TypeVocabulary,
@@ -104,8 +104,8 @@ def add_block(accounts: DataFrame, block: DataFrame) -> DataFrame:
 
 
 def finish_features(blocks: DataFrame, study: Study) -> DataFrame:
-    """Adds the interactions to the joined blocks and clears whatever is not finite."""
-    return sanitize(blocks.selectExpr("*", *(f"{sql} AS {name}" for name, sql in interactions(study).items())))
+    """Adds ratios and interactions to the joined blocks and clears whatever is not finite."""
+    return sanitize(blocks.select("*", *sql_columns(empty_ratios(study) | interactions(study))))
 
 
 def _assemble(

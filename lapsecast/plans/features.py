@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.functions.text import quoted, slug_of
+from lapsecast.functions.text import quoted, slug_of, sql_columns
 from lapsecast.operators import feature_audit, profiles, transactions
-from lapsecast.operators.balances import balance_block, statistic_columns
+from lapsecast.operators.balances import balance_block, empty_ratios, statistic_columns
 from lapsecast.operators.concordance import concordance
 from lapsecast.operators.feature_table import (
     Vocabulary,
@@ -84,7 +84,7 @@ def txn_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) -> Dat
     return _transaction_columns(spark, data_dir, study, columns)
 
 
-def _balance_columns(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
+def _balance_columns(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[Column | str]) -> DataFrame:
     data = WalletData(spark, data_dir)
     return add_block(data.population(), balance_block(data.balances(), study)).select("account_id", *columns)
 
@@ -107,8 +107,8 @@ def balance_windows(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
 
 def zero_balance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and trailing window, how often the wallet was empty, as a count and a ratio."""
-    columns = (f"zero_bal_{kind}_{days}d" for kind in ("days", "ratio") for days in study.windows)
-    return _balance_columns(spark, data_dir, study, columns)
+    counts = (f"zero_bal_days_{days}d" for days in study.windows)
+    return _balance_columns(spark, data_dir, study, [*counts, *sql_columns(empty_ratios(study))])
 
 
 def interaction_features(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

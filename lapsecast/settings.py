@@ -28,6 +28,9 @@ CHANCE_COLUMNS = tuple(f"p{horizon}" for horizon in HORIZONS)
 SURVIVAL_COLUMNS = tuple(f"surv_prob_{horizon}d" for horizon in HORIZONS)
 SCORE_COLUMNS = ("risk_score", *SURVIVAL_COLUMNS)
 
+# The feature that is shown beside refreshed scores, as a quick check on them.
+RECENT_PAYMENTS = "out_txn_count_30d"
+
 # The category level that stands for an unknown value.
 MISSING = "missing"
 
