@@ -55,31 +55,31 @@ def tally(
     return cells.groupBy(*by, *within).applyInArrow(count_group, schema)
 
 
-def _merge_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
+def merge_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
     return cells.groupBy(*keys).agg(F.sum("events").alias("events"), F.sum("accounts").alias("accounts"))
 
 
 def _cells(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = rows.groupBy(*by, "risk", *LABEL_COLUMNS, PERIOD).agg(F.count("*").alias("accounts"))
+    counted = rows.groupBy(*by, *LABEL_COLUMNS, PERIOD).agg(F.count("*").alias("accounts"))
     return counted.withColumn("events", F.col("accounts") * F.col("event_flag"))
 
 
 def _tally_bands(coarse: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts all pairs among cells whose risk is a band number, so pairs within a band count as tied."""
-    grid = _merge_cells(coarse, *by, "risk", F.col(PERIOD).alias("duration_days"))
-    return tally(coarse, by, [PERIOD]).unionByName(tally(grid.withColumn("event_flag", F.lit(1)), by))
+    """Counts all pairs among cells that know only their risk band, so pairs within a band count as tied."""
+    cells = coarse.withColumnRenamed(BAND, "risk")
+    grid = merge_cells(cells, *by, "risk", F.col(PERIOD).alias("duration_days")).withColumn("event_flag", F.lit(1))
+    return tally(cells, by, [PERIOD]).unionByName(tally(grid, by))
 
 
 def with_periods(accounts: DataFrame, size: int, rows_per_task: int) -> DataFrame:
     return with_bands(accounts, "duration_days", math.ceil((size + 1) / rows_per_task), size, PERIOD)
 
 
-def total_tallies(inside: DataFrame, cells: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """The index from the tallies `inside` risk bands plus, given `cells`, the pairs between their bands."""
+def total_tallies(inside: DataFrame, coarse: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """The index from the tallies `inside` risk bands and, if there are several, from their `coarse` cells."""
     comparable, concordant, tied = map(F.col, _TALLIES)
     parts = inside
-    if cells is not None:
-        coarse = _merge_cells(cells, *by, F.col(BAND).alias("risk"), *LABEL_COLUMNS, PERIOD)
+    if coarse is not None:
         # The coarse count takes every pair within a band for a tie, which the inside count corrects.
         corrections = inside.withColumns({"comparable_pairs": F.lit(0), "tied_pairs": tied - comparable})
         parts = _tally_bands(coarse, by).unionByName(corrections)
@@ -123,9 +123,9 @@ def concordance(
     to_bound_tasks = math.ceil(size * len(risks) / rows_per_task) if size > rows_per_task else 1
     bands = max(math.ceil(band_count(rows) / len(risks)), to_bound_tasks)
     keys = ["_risk", *by]
-    cells = _cells(with_bands(rows, "risk", bands, size * len(risks)), [*keys, BAND])
-    inside = tally(cells.where(~is_single_value()), keys, [BAND])
-    return _named(total_tallies(inside, cells, keys), list(risks), by, name)
+    banded = with_bands(rows, "risk", bands, size * len(risks))
+    inside = tally(_cells(banded.where(~is_single_value()), [*keys, BAND, "risk"]), keys, [BAND])
+    return _named(total_tallies(inside, _cells(banded, [*keys, BAND]), keys), list(risks), by, name)
 
 
 def concordance_bounds(
@@ -142,9 +142,9 @@ def concordance_bounds(
     """
     rows, size = _prepare(accounts, risks, (), rows_per_task)
     banded = with_bands(rows, "risk", math.ceil(3 * len(risks) / max_width), size * len(risks))
-    coarse = _cells(banded.withColumn("risk", F.col(BAND)), ["_risk"])
+    coarse = _cells(banded, ["_risk", BAND])
     # A second count over only the bands of mixed risks tells their undecided pairs from true ties.
-    scopes = F.when(is_single_value("risk"), F.lit([False])).otherwise(F.lit([False, True]))
+    scopes = F.when(is_single_value(), F.lit([False])).otherwise(F.lit([False, True]))
     tallies = _tally_bands(coarse.withColumn("_mixed_only", F.explode(scopes)), ["_risk", "_mixed_only"])
 
     def total(tally_name: str, mixed_only: bool = False) -> Column:

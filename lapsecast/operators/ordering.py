@@ -73,8 +73,8 @@ def with_bands(
     return reached.withColumn(name, 2 * F.col(name) - on_a_cut.cast("int"))
 
 
-def is_single_value(band: str = BAND) -> Column:
-    return F.col(band) % 2 == 1
+def is_single_value() -> Column:
+    return F.col(BAND) % 2 == 1
 
 
 def running_totals(

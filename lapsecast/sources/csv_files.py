@@ -30,6 +30,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     A single file is split between tasks at line ends. Parts are read whole, which also
     allows line breaks inside quotes.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Missing input: {path}")
     options = {"enforceSchema": False, "multiLine": files.is_folder(spark, path)}
     # With a null marker that no id holds, a quoted empty field stays apart from an absent one.
     return spark.read.options(**_DIALECT, **options, nullValue="\0").csv(path)

@@ -41,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_document(spark: SparkSession, path: str) -> dict:
     system, location = locate(spark, path)
     if not system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"Missing input: {path}")
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
