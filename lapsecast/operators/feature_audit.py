@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.text import quoted
+from lapsecast.functions.text import quoted, sql_columns
 from lapsecast.operators.feature_table import INTEGER_TYPES, feature_columns
 from lapsecast.operators.ordering import running_totals, with_bands
 from lapsecast.operators.reshape import name_at
 from lapsecast.sources.scratch import materialize
+from lapsecast.sources.tables import constant_table
 
 FLOAT_MAX = 3.4028234663852886e38
 
@@ -27,29 +30,21 @@ def _values(features: DataFrame, names: list[str]) -> DataFrame:
     return features.selectExpr(f"posexplode(array({doubles})) AS (_feature, value)")
 
 
+def _narrowest(kind: str, lowest: float, highest: float) -> str:
+    if kind not in INTEGER_TYPES:
+        return "double" if max(-lowest, highest) > FLOAT_MAX else "float"
+    limits = zip(INTEGER_TYPES, (2**7, 2**15, 2**31, math.inf))
+    return next(name for name, limit in limits if -limit <= lowest and highest < limit)
+
+
 def narrowest_types(features: DataFrame) -> DataFrame:
     """Per feature, its extremes and the smallest type of its kind that holds them."""
     names, kinds = feature_columns(features), dict(features.dtypes)
-    extremes = ", ".join(
-        f"struct(double(min({c})) AS min_value, double(max({c})) AS max_value)" for c in map(quoted, names)
-    )
-    rows = features.agg(F.expr(f"array({extremes}) AS extremes")).selectExpr(
-        "posexplode(extremes) AS (_feature, range)"
-    )
-
-    fits = (
-        f"WHEN min_value >= {-1 << bits} AND max_value < {1 << bits} THEN '{kind}'"
-        for kind, bits in zip(INTEGER_TYPES, (7, 15, 31))
-    )
-    whole = F.expr(f"CASE {' '.join(fits)} ELSE 'bigint' END")
-    fractional = F.expr(f"IF(greatest(-min_value, max_value) > {FLOAT_MAX}, 'double', 'float')")
-    is_whole = name_at("_feature", [kinds[name] for name in names]).isin(*INTEGER_TYPES)
-    return rows.select("_feature", "range.*").select(
-        name_at("_feature", names).alias("feature"),
-        "min_value",
-        "max_value",
-        F.when(is_whole, whole).otherwise(fractional).alias("narrow_type"),
-    )
+    found = _values(features, names).groupBy("_feature").agg(F.min("value"), F.max("value")).collect()
+    extremes = dict.fromkeys(names, (None, None)) | {names[position]: ends for position, *ends in found}
+    rows = ((name, low, high, _narrowest(kinds[name], low or 0, high or 0)) for name, (low, high) in extremes.items())
+    schema = "feature string, min_value double, max_value double, narrow_type string"
+    return constant_table(features.sparkSession, rows, schema)
 
 
 def narrow(features: DataFrame, types: DataFrame) -> DataFrame:
@@ -72,11 +67,6 @@ def drift(before: DataFrame, after: DataFrame) -> DataFrame:
     counts = {sample: F.col(f"accounts_{sample}") for sample in samples}
     reached = running_totals(with_bands(materialize(steps), "step"), ["_feature"], ["step"], counts)
     gap = F.abs(F.try_divide("before", "before_total") - F.try_divide("after", "after_total"))
-    report = reached.groupBy("_feature").agg(
-        *(
-            F.try_divide(F.sum(f"sum_{sample}"), F.sum(count)).alias(f"mean_{sample}")
-            for sample, count in counts.items()
-        ),
-        F.max(gap).alias("ks_distance"),
-    )
+    means = {f"mean_{sample}": f"try_divide(sum(sum_{sample}), sum(accounts_{sample}))" for sample in samples}
+    report = reached.groupBy("_feature").agg(*sql_columns(means), F.max(gap).alias("ks_distance"))
     return report.select(name_at("_feature", names).alias("feature"), "mean_before", "mean_after", "ks_distance")

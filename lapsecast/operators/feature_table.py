@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from lapsecast.functions.text import quoted, sql_columns
 from lapsecast.operators.balances import balance_block, empty_ratios
 from lapsecast.operators.profiles import ProfileVocabulary, attach_profiles, profile_block, require_unique
-from lapsecast.operators.transactions import (
-    TypeVocabulary,
-    legs,
-    of_population,
-    rank_types,
-    summarize,
-    transaction_features,
-)
+from lapsecast.operators.transactions import TypeVocabulary, fit_types, summarize_known_types, transaction_features
 from lapsecast.session import side_by_side
 from lapsecast.settings import LABEL_COLUMNS, STUDY, Study
 from lapsecast.sources import files
@@ -125,8 +118,7 @@ def build_features(
     vocabulary: Vocabulary = Vocabulary(),
 ) -> DataFrame:
     """The feature table for a known vocabulary, as one lazy plan that reads each input once."""
-    history = legs(transactions, study.history)
-    summary = summarize(history, study, by_type=bool(vocabulary.types.columns()))
+    summary = summarize_known_types(transactions, study, vocabulary.types)
     return _assemble(attach_profiles(population, profiles), summary, balance_block(balances, study), study, vocabulary)
 
 
@@ -136,13 +128,13 @@ def fit_features(
     """Learns the vocabulary from the population and builds its table, reading the transactions once."""
     profiled = attach_profiles(population, profiles)
     actions = [
-        lambda: materialize(of_population(summarize(legs(transactions, study.history), study), population)),
+        lambda: fit_types(transactions, population, study),
         lambda: materialize(balance_block(balances, study)),
         lambda: ProfileVocabulary.fit(profiled),
         lambda: require_unique(profiles),
     ]
-    summary, balance_rows, levels, _ = side_by_side(population.sparkSession, actions)
-    vocabulary = Vocabulary(levels, TypeVocabulary.of(rank_types(summary, study.top_types)))
+    (summary, types), balance_rows, levels, _ = side_by_side(population.sparkSession, actions)
+    vocabulary = Vocabulary(levels, types)
     return _assemble(profiled, summary, balance_rows, study, vocabulary), vocabulary
 
 

@@ -74,6 +74,7 @@ def with_bands(
 
 
 def is_single_value() -> Column:
+    """Whether the row's band holds only rows that equal a cut."""
     return F.col(BAND) % 2 == 1
 
 
@@ -160,6 +161,8 @@ def _holds_position(fractions: Mapping[str, float]) -> Column:
 
 
 def _interpolate(runs: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Each group's quantiles, from values that know the positions they cover."""
+
     def quantile(fraction: float) -> Column:
         position = f"{fraction!r}D * (_size - 1)"
         below = f"min(IF(_end > floor({position}), {value}, NULL))"

@@ -7,15 +7,19 @@ and every feature then come from the summary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet, whole_days_before
 from lapsecast.functions.text import distinct_slugs, quoted, sql_columns
 from lapsecast.settings import SIDES, Period, Study
+from lapsecast.sources.scratch import materialize
+
+# One task merges all summary rows of an account, so a side may have no more types than this.
+MAX_SUMMARY_TYPES = 1_000
 
 
 def legs(transactions: DataFrame, period: Period) -> DataFrame:
@@ -42,7 +46,7 @@ def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
     return rows.join(population.select("account_id"), "account_id")
 
 
-def summarize(history: DataFrame, study: Study, by_type: bool = True) -> DataFrame:
+def summarize(history: DataFrame, study: Study) -> DataFrame:
     """Aggregates the legs of the study's history into the summary. It works on streams too."""
     measures = {
         "txn_rows": "count(*)",
@@ -55,8 +59,8 @@ def summarize(history: DataFrame, study: Study, by_type: bool = True) -> DataFra
         in_window = f"FILTER (WHERE activity_date >= DATE'{study.window(days).first}')"
         measures[f"txn_count_{suffix}"] = f"count(trx_amt) {in_window}"
         measures[f"amt_sum_{suffix}"] = f"sum(trx_amt) {in_window}"
-    keys = ["account_id", "side", "trx_type"] if by_type else ["account_id", "side"]
-    return history.groupBy(*keys).agg(*sql_columns(measures), *DaySet(study.history).collect("activity_date"))
+    active_days = DaySet(study.history).collect("activity_date")
+    return history.groupBy("account_id", "side", "trx_type").agg(*sql_columns(measures), *active_days)
 
 
 def rank_types(summary: DataFrame, keep: int) -> DataFrame:
@@ -77,8 +81,8 @@ class TypeVocabulary:
     types: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, ranked_types: DataFrame) -> TypeVocabulary:
-        rows = sorted(ranked_types.collect(), key=lambda row: row.type_rank)
+    def of(cls, ranked_types: Iterable[Row]) -> TypeVocabulary:
+        rows = sorted(ranked_types, key=lambda row: row.type_rank)
         return cls({side: [row.trx_type for row in rows if row.side == side] for side in SIDES})
 
     def prefixes(self, side: str) -> dict[str, str]:
@@ -96,6 +100,27 @@ class TypeVocabulary:
         return F.array_position(F.when(F.col("side") == "out", paid).otherwise(received), F.col("trx_type"))
 
 
+def summarize_known_types(
+    transactions: DataFrame, study: Study, vocabulary: TypeVocabulary = TypeVocabulary()
+) -> DataFrame:
+    """The summary in which all types without columns share one row, so an account has only a few."""
+    is_kept = vocabulary.slot() > 0 if vocabulary.columns() else F.lit(False)
+    return summarize(
+        legs(transactions, study.history).withColumn("trx_type", F.when(is_kept, F.col("trx_type"))), study
+    )
+
+
+def fit_types(transactions: DataFrame, population: DataFrame, study: Study) -> tuple[DataFrame, TypeVocabulary]:
+    """A summary that covers the population, and the population's most frequent types."""
+    summary = materialize(of_population(summarize(legs(transactions, study.history), study), population))
+    ranked = rank_types(summary, max(study.top_types, MAX_SUMMARY_TYPES + 1)).collect()
+    vocabulary = TypeVocabulary.of(row for row in ranked if row.type_rank <= study.top_types)
+    if any(row.type_rank > MAX_SUMMARY_TYPES for row in ranked):
+        # The types are more like free text, and a hot account may have millions. A second scan merges them.
+        summary = summarize_known_types(transactions, study, vocabulary)
+    return summary, vocabulary
+
+
 def total_columns(side: str) -> list[str]:
     measures = ("txn_count", "amt_sum", "amt_mean", "amt_std", "amt_max", "active_days")
     return [f"{side}_{measure}_total" for measure in measures]

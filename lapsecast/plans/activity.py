@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.operators import behaviour, deliveries, silence
 from lapsecast.operators.balances import range_and_trend
+from lapsecast.operators.joins import collect_bounded
 from lapsecast.operators.transactions import legs, of_population
-from lapsecast.settings import STUDY, Period, Study
+from lapsecast.settings import MAX_DATES, STUDY, Period, Study
 from lapsecast.sources.merged_table import MergedTable
 from lapsecast.sources.scratch import work_folder
 from lapsecast.sources.tables import replace_partitions
@@ -88,13 +90,14 @@ def feature_backfill(
 
 
 def daily_activity_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY, before: date | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY, max_layers: int = 1
 ) -> DataFrame:
-    """Merges each month of deliveries, oldest first, into the table `daily_activity`, and returns it.
+    """Merges new deliveries into the table `daily_activity`, a month at a time and oldest first, and returns it.
 
-    Months merged by an earlier run are skipped, so a month should be complete when it is first
-    merged; `before` holds back the months from that date's on. A late row changes the day on
-    which it happened, and only the months that hold such days are rewritten.
+    A batch is recorded under the dates of its deliveries, so a later run picks up exactly those
+    that have arrived since. A late row changes the day on which it happened, and only the months
+    that hold such days are rewritten. For frequent runs, raise `max_layers`: a month is then
+    merged on reading until it has collected more batches than that.
     """
     data = WalletData(spark, data_dir)
     transactions, population = data.transactions(), data.population()
@@ -105,8 +108,13 @@ def daily_activity_upsert(
     path = f"{work_folder(spark, work_dir, 'activity')}/daily_activity"
     schema = activity(transactions).schema
     table = MergedTable(spark, path, schema, deliveries.add_daily_activity, "trunc(activity_date, 'month')")
-    found = transactions.select("file_date").distinct().select(F.trunc("file_date", "month"), F.last_day("file_date"))
-    months = [Period(*ends) for ends in sorted(found.distinct().collect()) if before is None or ends[1] < before]
-    table.apply_all({f"{m.first:%Y-%m}": activity(transactions.where(m.holds_date("file_date"))) for m in months})
-    table.compact()
+    merged = {day for batch in table.batch_names for day in batch.split()}
+    delivered = collect_bounded(transactions.select("file_date").distinct().dropna(), MAX_DATES, "delivery dates")
+    new_days = sorted(row.file_date for row in delivered if str(row.file_date) not in merged)
+    batches = {}
+    for _, month in groupby(new_days, lambda day: (day.year, day.month)):
+        days = list(month)
+        batches[" ".join(map(str, days))] = activity(transactions.where(F.col("file_date").isin(days)))
+    table.apply_all(batches)
+    table.compact(max_layers)
     return table.read()

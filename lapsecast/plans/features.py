@@ -63,7 +63,7 @@ def build_account_features(
 
 def _transaction_columns(spark: SparkSession, data_dir: str, study: Study, columns: Iterable[str]) -> DataFrame:
     data = WalletData(spark, data_dir)
-    summary = summarize(legs(data.transactions(), study.history), study, by_type=False)
+    summary = transactions.summarize_known_types(data.transactions(), study)
     return transactions.transaction_features(data.population(), summary, study).select("account_id", *columns)
 
 
@@ -143,20 +143,16 @@ def top_txn_types(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """The population's most frequent transaction types per side, with their slugs. Saves `types.json`."""
     data = WalletData(spark, data_dir)
     summary = of_population(summarize(legs(data.transactions(), study.history), study), data.population())
-    rows = (
-        (row.side, row.type_rank, row.trx_type, slug_of(row.trx_type), row.txn_rows)
-        for row in rank_types(summary, study.top_types).collect()
-    )
-    ranked = constant_table(spark, rows, "side string, type_rank int, trx_type string, slug string, txn_rows bigint")
+    ranked = rank_types(summary, study.top_types).collect()
     folder = work_folder(spark, work_dir, "types")
     files.write_document(spark, f"{folder}/types.json", asdict(TypeVocabulary.of(ranked)))
-    return ranked
+    rows = ((row.side, row.type_rank, row.trx_type, slug_of(row.trx_type), row.txn_rows) for row in ranked)
+    return constant_table(spark, rows, "side string, type_rank int, trx_type string, slug string, txn_rows bigint")
 
 
 def _type_block(data: WalletData, study: Study) -> tuple[DataFrame, TypeVocabulary]:
     population = data.population()
-    summary = materialize(of_population(summarize(legs(data.transactions(), study.history), study), population))
-    vocabulary = TypeVocabulary.of(rank_types(summary, study.top_types))
+    summary, vocabulary = transactions.fit_types(data.transactions(), population, study)
     wide = transactions.transaction_features(population, summary, study, vocabulary)
     return wide.selectExpr("account_id", *map(quoted, vocabulary.columns())), vocabulary
 
@@ -208,7 +204,7 @@ def compact_feature_schema(
     """Stores the core features in their narrowest types as `compact_features`, and reports those types."""
     folder = work_folder(spark, work_dir, "compact")
     features = materialize(core_features(spark, data_dir, study))
-    types = materialize(feature_audit.narrowest_types(features))
+    types = feature_audit.narrowest_types(features)
     store(feature_audit.narrow(features, types), f"{folder}/compact_features")
     return types
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +33,7 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> Iterator[T]:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> Iterator[T]:
     """Runs independent Spark actions together, so none idles the cluster, and yields their results in order."""
     if len(actions) == 1:
         yield actions[0]()

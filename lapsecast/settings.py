@@ -31,6 +31,9 @@ SCORE_COLUMNS = ("risk_score", *SURVIVAL_COLUMNS)
 # The feature that is shown beside refreshed scores, as a quick check on them.
 RECENT_PAYMENTS = "out_txn_count_30d"
 
+# The most delivery or run dates that a table may have: one every day for a century.
+MAX_DATES = 36_525
+
 # The category level that stands for an unknown value.
 MISSING = "missing"
 

@@ -62,13 +62,13 @@ def stream_daily_type_volume(
     folder = work_folder(spark, work_dir, "stream")
     sightings = _sightings(WalletData(spark, data_dir).transaction_stream(pace.max_bytes_per_batch), study.span)
     numbered = sightings.withColumn("batch", F.lit(0))
-    week = "trunc(DATE(trx_datetime), 'week')"
+    week = "unix_date(DATE(trx_datetime)) DIV 7"
     seen = MergedTable(spark, f"{folder}/seen_transactions", numbered.schema, partition=week, max_layers=64)
     volumes = MergedTable(spark, f"{folder}/daily_volume", _volume_changes(numbered, 0).schema, _add_volumes)
 
     def count(arrived: DataFrame, batch: int) -> None:
         seen.apply(batch, arrived.withColumn("batch", F.lit(batch)))
-        volumes.apply(batch, _volume_changes(seen.read(seen.partitions_of(arrived)), batch))
+        volumes.apply(batch, _volume_changes(seen.read(seen.last_touched), batch))
 
     drain(sightings, count, f"{volumes.path}/checkpoint", pace)
     return volumes.read()

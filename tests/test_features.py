@@ -87,6 +87,12 @@ def test_a_saved_vocabulary_fixes_the_columns_for_other_data(spark, wallet, tmp_
     assert row.out_txn_count_total == 1
 
 
+def test_types_too_many_to_keep_apart_give_the_same_features(spark, awkward_dir, monkeypatch):
+    expected = features.account_features(spark, awkward_dir).collect()
+    monkeypatch.setattr("lapsecast.operators.transactions.MAX_SUMMARY_TYPES", 3)
+    assert_rows(features.account_features(spark, awkward_dir), expected)
+
+
 def test_without_any_activity_the_core_columns_remain(spark, tmp_path):
     empty = write_wallet(tmp_path, [], [])
     table = features.build_account_features(spark, empty, study=Study(silent_recency=91))

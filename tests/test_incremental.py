@@ -6,7 +6,6 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from lapsecast.plans import activity, activity_sql, inputs, score_files, score_files_sql
 from lapsecast.sources.merged_table import MergedTable
@@ -64,13 +63,15 @@ def test_a_late_row_withdraws_the_churn_that_it_disproves(spark, awkward_dir, tm
     assert_rows(deliver("late", datetime(2024, 5, 31)), [("hub", may, june, 3, None)])
 
 
-def test_daily_activity_goes_on_with_the_months_not_yet_merged(spark, awkward_dir, tmp_path):
-    partial = activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path), before=date(2024, 4, 15))
-    assert partial.agg(F.max("last_file_date")).first()[0] == date(2024, 3, 31)
+def test_daily_activity_goes_on_from_the_middle_of_a_month(spark, awkward_dir, tmp_path):
+    earlier, work_dir = copy_tables(awkward_dir, tmp_path / "earlier"), str(tmp_path / "work")
+    write_table(
+        earlier, "wallet_txns", [row for row in read_table(earlier, "wallet_txns") if row[-1] < date(2024, 3, 26)]
+    )
+    activity.daily_activity_upsert(spark, earlier, work_dir)
     for _ in range(2):
-        assert_matches_sql(
-            activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path)), activity_sql.DAILY_ACTIVITY, awkward_dir
-        )
+        table = activity.daily_activity_upsert(spark, awkward_dir, work_dir)
+        assert_matches_sql(table, activity_sql.DAILY_ACTIVITY, awkward_dir)
 
 
 def test_an_older_score_file_never_replaces_a_newer_score(spark, awkward_dir, tmp_path):

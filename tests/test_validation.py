@@ -36,9 +36,8 @@ def test_each_fault_trips_its_own_checks(spark, write):
     report = check_score_files(spark, paths, write("test.csv", "ACCOUNT_ID", "a", "b")).collect()
     assert len(report) == 11 * len(cases)
     for day, lines in cases.items():
-        assert {row.check_name: row.violations for row in report if row.run_date == day and not row.passed} == FAULTS[
-            lines
-        ]
+        failed = {row.check_name: row.violations for row in report if row.run_date == day and not row.passed}
+        assert failed == FAULTS[lines]
 
 
 @pytest.mark.parametrize(
