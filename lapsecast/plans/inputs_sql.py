@@ -1,11 +1,12 @@
 """What the jobs in `inputs` return, stated in SQL."""
 
-from lapsecast.plans.shared_sql import BALANCES, LEGS, OPENED_AT, POPULATION, PROFILES, SLUG, TRANSACTIONS
+from lapsecast.plans.shared_sql import BALANCES, LEGS, OPENED_AT, POPULATION, PROFILES, SLUG, TRANSACTIONS, is_nan
 
 SCAN_TRANSACTIONS = f"WITH {TRANSACTIONS} SELECT * EXCLUDE (day) FROM txns"
 
-SCAN_BALANCES = """
-SELECT account_id, balance_date, CASE WHEN NOT isnan(available_balance) THEN available_balance END AS available_balance
+SCAN_BALANCES = f"""
+SELECT account_id, balance_date,
+    CASE WHEN NOT {is_nan('available_balance')} THEN available_balance END AS available_balance
 FROM dayend_balance
 """
 
@@ -49,7 +50,7 @@ _RULES = {
         "null_account": "src_account IS NULL OR dst_account IS NULL",
         "null_time": "trx_datetime IS NULL",
         "outside_history": "trx_datetime::DATE NOT BETWEEN '2024-01-01' AND '2024-03-31'",
-        "missing_amount": "trx_amt IS NULL OR isnan(trx_amt)",
+        "missing_amount": f"trx_amt IS NULL OR {is_nan('trx_amt')}",
         "negative_amount": "trx_amt < 0",
         "late": "file_date > trx_datetime::DATE",
         "self_transfer": "src_account = dst_account",
@@ -58,7 +59,7 @@ _RULES = {
     },
     "dayend_balance": {
         "outside_history": "balance_date NOT BETWEEN '2024-01-01' AND '2024-03-31'",
-        "missing_balance": "available_balance IS NULL OR isnan(available_balance)",
+        "missing_balance": f"available_balance IS NULL OR {is_nan('available_balance')}",
         "not_in_population": _OUTSIDER.format("account_id"),
         "repeated": "row_number() OVER (PARTITION BY account_id, balance_date) > 1",
     },

@@ -1,15 +1,15 @@
 """What the jobs in `score_files` return, stated in SQL."""
 
-from lapsecast.plans.shared_sql import HORIZONS, VALID_SCORES
+from lapsecast.plans.shared_sql import VALID_SCORES, is_nan
 
-_INCOMPLETE = " OR ".join(f"coalesce(isnan(surv_prob_{day}d), true)" for day in HORIZONS)
+_INCOMPLETE = f"coalesce({is_nan('abs(surv_prob_30d) + abs(surv_prob_60d) + abs(surv_prob_90d)')}, true)"
 
 QUARANTINE_BAD_SCORES = f"""
 SELECT run_date, account_id, risk_score, surv_prob_30d, surv_prob_60d, surv_prob_90d,
     CASE WHEN account_id IS NULL THEN 'null_id'
          WHEN NOT known THEN 'unknown_id'
          WHEN copies > 1 THEN 'repeated_id'
-         WHEN coalesce(isnan(risk_score), true) OR {_INCOMPLETE} THEN 'missing_score'
+         WHEN coalesce({is_nan('risk_score')}, true) OR {_INCOMPLETE} THEN 'missing_score'
          WHEN risk_score < 0 THEN 'negative_risk'
          WHEN least(surv_prob_30d, surv_prob_60d, surv_prob_90d) < 0
             OR greatest(surv_prob_30d, surv_prob_60d, surv_prob_90d) > 1 THEN 'prob_range'
@@ -36,7 +36,7 @@ FROM (
 ) s
 """
 
-PREDICTION_PROFILE = """
+PREDICTION_PROFILE = f"""
 WITH scores AS (
     SELECT run_date, account_id,
         unnest(['risk_score', 'surv_prob_30d', 'surv_prob_60d', 'surv_prob_90d']) AS score_name,
@@ -47,7 +47,7 @@ SELECT run_date, score_name, count(*) AS rows_total, count(account_id) - count(D
     count(*) - count(x) AS missing_values, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
     stddev_samp(x) AS std_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
         quantile_cont(x, 0.75) AS q75
-FROM (SELECT *, CASE WHEN isfinite(score) THEN score END AS x FROM scores) GROUP BY ALL
+FROM (SELECT *, CASE WHEN isfinite(score) AND NOT {is_nan('score')} THEN score END AS x FROM scores) GROUP BY ALL
 """
 
 CURRENT_SCORES = f"""

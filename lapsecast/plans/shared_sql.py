@@ -4,6 +4,12 @@ Those modules state what each job returns with its default settings, in DuckDB's
 most direct way, such as joining all pairs. Tests compare the jobs with them; no job runs them.
 """
 
+
+def is_nan(value: str) -> str:
+    """DuckDB may answer `isnan` from Parquet statistics, which leave NaN out, so this looks at the text."""
+    return f"(({value})::VARCHAR LIKE '%nan')"
+
+
 MODELS = ("cox", "rf", "aft", "h30", "h60", "h90")
 HORIZONS = (30, 60, 90)
 WINDOWS = (1, 3, 7, 14, 30, 60, 90)
@@ -13,8 +19,8 @@ BLEND_PERCENT = "CASE model WHEN 'cox' THEN 25 WHEN 'rf' THEN 20 WHEN 'aft' THEN
 
 POPULATION = "population AS (SELECT account_id FROM train_labels UNION SELECT account_id FROM test_accounts)"
 
-TRANSACTIONS = """txns AS (
-    SELECT * REPLACE (CASE WHEN NOT isnan(trx_amt) THEN trx_amt END AS trx_amt), trx_datetime::DATE AS day
+TRANSACTIONS = f"""txns AS (
+    SELECT * REPLACE (CASE WHEN NOT {is_nan('trx_amt')} THEN trx_amt END AS trx_amt), trx_datetime::DATE AS day
     FROM wallet_txns
 )"""
 
@@ -27,9 +33,9 @@ legs AS (SELECT * FROM all_legs WHERE account_id IN (FROM population)),
 history AS (SELECT * FROM legs WHERE day BETWEEN '2024-01-01' AND '2024-03-31'),
 span AS (SELECT * FROM legs WHERE day BETWEEN '2024-01-01' AND '2024-06-30')"""
 
-BALANCES = """balances AS (
+BALANCES = f"""balances AS (
     SELECT account_id, balance_date AS day, available_balance AS balance
-    FROM dayend_balance WHERE NOT isnan(available_balance)
+    FROM dayend_balance WHERE NOT {is_nan('available_balance')}
 )"""
 
 OPENED_AT = r"""CASE
@@ -45,11 +51,11 @@ SLUG = "trim(regexp_replace(lower(trx_type), '[^\\p{L}\\p{N}]', '_', 'g'), '_')"
 
 LABELLED = "labelled AS (SELECT * FROM prior_oof_scores JOIN train_labels USING (account_id))"
 
-VALID_SCORES = """valid AS (
+VALID_SCORES = f"""valid AS (
     SELECT *, CASE WHEN risk_score >= 0.9 AND surv_prob_30d < 0.9 THEN 'urgent'
                    WHEN surv_prob_90d >= 0.9 THEN 'low' ELSE 'medium' END AS segment
     FROM (SELECT * FROM submitted_scores QUALIFY count(account_id) OVER (PARTITION BY run_date, account_id) = 1)
-    WHERE risk_score >= 0 AND NOT isnan(risk_score) AND 1 >= surv_prob_30d
+    WHERE risk_score >= 0 AND NOT {is_nan('risk_score + surv_prob_30d')} AND 1 >= surv_prob_30d
         AND surv_prob_30d >= surv_prob_60d AND surv_prob_60d >= surv_prob_90d AND surv_prob_90d >= 0
 ),
 latest AS (SELECT * FROM valid WHERE run_date = (SELECT max(run_date) FROM submitted_scores))"""
