@@ -8,14 +8,15 @@ and every feature then come from the summary.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet, whole_days_before
 from lapsecast.functions.text import distinct_slugs, quoted, sql_columns
 from lapsecast.settings import SIDES, Period, Study
+from lapsecast.sources import files
 from lapsecast.sources.scratch import materialize
 
 # One task merges all summary rows of an account, so a side may have no more types than this.
@@ -85,6 +86,13 @@ class TypeVocabulary:
         rows = sorted(ranked_types, key=lambda row: row.type_rank)
         return cls({side: [row.trx_type for row in rows if row.side == side] for side in SIDES})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_document(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TypeVocabulary:
+        return cls(**files.read_document(spark, path))
+
     def prefixes(self, side: str) -> dict[str, str]:
         """For each type, the start of its column names. Types that share a slug are numbered."""
         types = self.types.get(side, ())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +129,22 @@ def tenure_days(spark: SparkSession, data_dir: str, study: Study = STUDY) -> Dat
 
 
 def profile_features(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    study: Study = STUDY,
+    saved_levels: str | None = None,
 ) -> DataFrame:
-    """Tenure and indicators with one row per account and feature. Saves the table `levels`."""
+    """Tenure and indicators with one row per account and feature.
+
+    The levels found are saved as the table `levels`. Give its path as `saved_levels` to get the same indicators later.
+    """
     data = WalletData(spark, data_dir)
     profiled = profiles.attach_profiles(data.population(), data.profiles())
-    levels = store(profiles.category_levels(profiled), f"{work_folder(spark, work_dir, 'profiles')}/levels")
+    if saved_levels:
+        levels = spark.read.parquet(saved_levels)
+    else:
+        levels = store(profiles.category_levels(profiled), f"{work_folder(spark, work_dir, 'profiles')}/levels")
     return profiles.indicator_rows(profiled, levels, study.cutoff)
 
 
@@ -145,21 +154,27 @@ def top_txn_types(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     summary = of_population(summarize(legs(data.transactions(), study.history), study), data.population())
     ranked = rank_types(summary, study.top_types).collect()
     folder = work_folder(spark, work_dir, "types")
-    files.write_document(spark, f"{folder}/types.json", asdict(TypeVocabulary.of(ranked)))
+    TypeVocabulary.of(ranked).save(spark, f"{folder}/types.json")
     rows = ((row.side, row.type_rank, row.trx_type, slug_of(row.trx_type), row.txn_rows) for row in ranked)
     return constant_table(spark, rows, "side string, type_rank int, trx_type string, slug string, txn_rows bigint")
 
 
-def _type_block(data: WalletData, study: Study) -> tuple[DataFrame, TypeVocabulary]:
+def _type_block(data: WalletData, study: Study, saved_types: str | None = None) -> tuple[DataFrame, TypeVocabulary]:
     population = data.population()
-    summary, vocabulary = transactions.fit_types(data.transactions(), population, study)
+    if saved_types:
+        vocabulary = TypeVocabulary.load(data.spark, saved_types)
+        summary = transactions.summarize_known_types(data.transactions(), study, vocabulary)
+    else:
+        summary, vocabulary = transactions.fit_types(data.transactions(), population, study)
     wide = transactions.transaction_features(population, summary, study, vocabulary)
     return wide.selectExpr("account_id", *map(quoted, vocabulary.columns())), vocabulary
 
 
-def txn_type_pivot(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Per account, a count and a sum column for each frequent type of each side."""
-    wide, _ = _type_block(WalletData(spark, data_dir), study)
+def txn_type_pivot(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, saved_types: str | None = None
+) -> DataFrame:
+    """Per account, a count and a sum column for each frequent type, or each that `top_txn_types` saved."""
+    wide, _ = _type_block(WalletData(spark, data_dir), study, saved_types)
     return wide
 
 

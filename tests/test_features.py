@@ -136,6 +136,17 @@ def test_narrowing_stops_at_the_edge_of_each_type(spark):
     assert_rows(narrowed, rows, tolerance=1e-7)
 
 
+def test_saved_levels_and_types_give_later_data_the_same_features(spark, wallet, tmp_path):
+    first = features.profile_features(spark, wallet, str(tmp_path))
+    features.top_txn_types(spark, wallet, str(tmp_path))
+    later = write_wallet(tmp_path / "later", [("a", "b", "Crypto", 1.0)], [("a", "Premium", None, "F", None)])
+
+    again = features.profile_features(spark, later, saved_levels=str(tmp_path / "levels"))
+    assert_rows(again.drop("feature_value"), first.drop("feature_value").collect())
+    pivot = features.txn_type_pivot(spark, later, saved_types=str(tmp_path / "types.json"))
+    assert_rows(pivot, [(account, *[0] * 10) for account in "abc"])
+
+
 def test_jobs_store_what_later_ones_need(spark, wallet, tmp_path):
     for job in (features.top_txn_types, features.profile_features, features.assemble_model_inputs):
         job(spark, wallet, str(tmp_path))
