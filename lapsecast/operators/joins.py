@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.text import quoted
 from lapsecast.session import task_count
+from lapsecast.settings import SEED
 from lapsecast.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 
 _PIECES_PER_TASK = 4
+# Hot keys are found in a sample, and get one piece for so many sampled rows.
+_SAMPLE = 0.01
+_SAMPLED_PER_PIECE = 5
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
@@ -28,31 +32,41 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_ROWS
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int | None = None
 ) -> DataFrame:
     """Joins `facts`, whose keys may be hot, to a `lookup` with few rows per key.
 
-    The lookup is evaluated now and broadcast if its measured size allows. A larger one is
-    joined by a shuffle in which the hot keys are salted. `how` is inner, left, semi or anti.
+    The lookup is evaluated now, once, and broadcast if its measured size allows. A larger one is
+    joined by `join_salted`. `how` is inner, left, semi or anti.
     """
+    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
+    lookup = materialize(lookup)
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
-    return _join_salted(facts, materialize(lookup), list(on), how)
+    return join_salted(facts, lookup, on, how)
 
 
-def _join_salted(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Splits each hot key into pieces of about equal size, and repeats its lookup rows for every piece."""
-    pieces = _PIECES_PER_TASK * task_count(facts.sparkSession)
-    keys = materialize(facts.groupBy(*on).count())
-    piece_size = (keys.agg(F.sum("count")).first()[0] or 0) // pieces + 1
-    # Fewer keys than there are pieces can exceed the size of one, which bounds this broadcast.
-    hot = keys.where(F.col("count") > piece_size).select(*on, F.ceil(F.col("count") / piece_size).alias("_salts"))
+def join_salted(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Splits each hot key of `facts` into pieces, and repeats its lookup rows for every piece.
+
+    The hot keys come from a sample of the key columns, taken now, so `facts` should be cheap to scan.
+    The sample shapes only the plan; every row is joined.
+    """
+    on, pieces = list(on), _PIECES_PER_TASK * task_count(facts.sparkSession)
+    sampled = facts.select(*on).sample(_SAMPLE, SEED).groupBy(*on).count().where(F.col("count") > _SAMPLED_PER_PIECE)
+    # A key that is not among these holds less than a piece's share of the rows. The limit bounds the broadcast.
+    hottest = sampled.orderBy(F.desc("count")).limit(pieces)
+    counted = hottest.select(*on, F.least(F.ceil(F.col("count") / _SAMPLED_PER_PIECE), F.lit(pieces)).alias("_salts"))
+    found = counted.toArrow()
+    if not found.num_rows:
+        return facts.join(lookup, on, how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(found, counted.schema))
     lacks_key = reduce(or_, (F.col(name).isNull() for name in on))
     salts = F.when(lacks_key, pieces).otherwise(F.coalesce("_salts", F.lit(1)))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+        return rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
 
     # Unlike a random draw, this hash is the same when a lost task is rerun. The partition splits up copies.
     row_hash = F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id())
