@@ -7,6 +7,7 @@ language models via importance resampling" (2023); a fixed threshold takes the p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,10 +24,11 @@ from lapsecast.operators.joins import join_lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Text like the trusted scores about 0 or more. Below this, it is a sixth less likely as trusted for every n-gram.
-MIN_LOG_RATIO = -0.18
+# Text like the trusted scores about 0 or more. Below this, it is a quarter less likely as trusted for every n-gram.
+MIN_LOG_RATIO = math.log(3 / 4)
 
-_PSEUDO_COUNT = 2.0
+# With less, the noise in small counts drags down every text that is not itself among the trusted.
+_PSEUDO_COUNT = 10.0
 _BROADCAST_IDS = 1_000_000
 
 

@@ -15,14 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from lapsecast.llm.arrays import nest, struct_of
+from lapsecast.llm.arrays import offsets_of, struct_of
 from lapsecast.llm.batches import portions, text_function, with_fields
 from lapsecast.llm.text_measures import BUCKETS, base_counts, hashed_ngrams, mean_weights
 from lapsecast.llm.words import Words, byte_classes
@@ -52,8 +48,12 @@ _CHARACTERS = {
     "small_letters": byte_classes(rb"[a-z\xC3-\xFF]"),
 }
 _PLACE_VALUES = 3 ** np.arange(len(LABELLERS))
-_EXAMPLES = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
-_NEGLIGIBLE_WEIGHT = 0.01
+_DOCUMENTS_PER_SHARD = 2500
+_DESCENT_STEPS = 80
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
 
 
 def vote_patterns(texts: pa.Array) -> np.ndarray:
@@ -98,7 +98,7 @@ class LabelModel:
 
     def chance_good(self, patterns: np.ndarray) -> np.ndarray:
         bad, good = np.einsum("clv,plv->cp", np.log(self.confusion), _one_hot(patterns)) + np.log(self.shares)[:, None]
-        return np.exp(good - np.logaddexp(bad, good))
+        return _logistic(good - bad)
 
     def accuracies(self) -> dict[str, float]:
         """The estimated share of each labeller's votes that are right."""
@@ -114,48 +114,60 @@ class QualityScorer:
     bias: float
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        odds = self.bias + mean_weights(texts, self.weights)
-        scores = np.where(Words(texts).counts > 0, np.exp(-np.logaddexp(0, -odds)), 0.0)
+        scores = np.where(Words(texts).counts > 0, _logistic(self.bias + mean_weights(texts, self.weights)), 0.0)
         return struct_of(quality_score=scores, kept=scores >= 0.5)
 
 
-def _examples(label_model: LabelModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document as a bad and as a good example, weighted by the label model's belief in either."""
-    for docs in portions(batches, "text"):
-        owners, buckets = hashed_ngrams(docs["text"])
-        cells, counts = np.unique(owners * BUCKETS + buckets, return_counts=True)
-        sizes, totals = (np.bincount(rows, minlength=len(docs)) for rows in (cells // BUCKETS, owners))
-        sparse_vectors = struct_of(
-            type=np.zeros(len(docs), np.int8),
-            size=np.full(len(docs), BUCKETS, np.int32),
-            indices=nest((cells % BUCKETS).astype(np.int32), sizes),
-            values=nest(counts / np.repeat(totals, sizes), sizes),
-        )
-        good = label_model.chance_good(vote_patterns(docs["text"]))
-        for label, weights in ((BAD, 1 - good), (GOOD, good)):
-            examples = pa.record_batch([sparse_vectors, np.full(len(docs), float(label)), weights], _EXAMPLES.names)
-            yield examples.filter((weights > _NEGLIGIBLE_WEIGHT) & (sizes > 0)).cast(to_arrow_schema(_EXAMPLES))
+def _examples(label_model: LabelModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The buckets of the texts with their shares of the n-grams, how many each text has, and its chance of being good."""
+    owners, buckets = hashed_ngrams(texts)
+    cells, counts = np.unique(owners * BUCKETS + buckets, return_counts=True)
+    sizes = np.bincount(cells // BUCKETS)
+    shares = counts / np.repeat(np.bincount(owners), sizes)
+    return cells % BUCKETS, shares, sizes, label_model.chance_good(vote_patterns(texts))
+
+
+def _fit_shard(label_model: LabelModel, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Minimises the expected logistic loss of texts that have words, by Nesterov's accelerated gradient descent."""
+    examples = (_examples(label_model, docs["text"]) for docs in portions(batches, "text"))
+    buckets, shares, sizes, good = map(np.concatenate, zip(*examples))
+    starts = offsets_of(sizes)[:-1]
+    # These step sizes follow from bounds on the curvature, for the weights and for the bias, which comes last.
+    rates = np.append(np.full(BUCKETS, 2 / (shares @ shares)), 2 / len(good))
+    weights = ahead = np.zeros(BUCKETS + 1)
+    for step in range(_DESCENT_STEPS):
+        errors = _logistic(np.add.reduceat(ahead[buckets] * shares, starts) + ahead[-1]) - good
+        gradient = np.append(np.bincount(buckets, np.repeat(errors, sizes) * shares, BUCKETS), errors.sum())
+        weights, before = ahead - rates * gradient, weights
+        ahead = weights + step / (step + 3) * (weights - before)
+    used = np.append(np.unique(buckets), BUCKETS)
+    return pa.record_batch({"bucket": used, "weight": weights[used], "documents": np.full(len(used), len(good))})
 
 
 def fit_quality_scorer(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityScorer:
     """Fits the label model on all documents, and the linear scorer on about `training_documents` of them.
 
-    That sample is drawn by a hash of id and text, so it does not depend on the layout of the table. If it has
-    only one class, or nothing, the scorer gives every text the same score.
+    That sample is drawn and dealt into shards by a hash of id and text, so it does not depend on the layout of
+    the table. Each shard fits a scorer, and these are averaged (Mann et al., "Efficient large-scale distributed
+    training of conditional maximum entropy models", 2009). Without any words to learn from, all weights are 0.
     """
     votes = text_function(lambda texts: pa.array(vote_patterns(texts)), "bigint")
     found = docs.groupBy(votes("text").alias("pattern")).count().toArrow().sort_by("pattern")
     label_model = LabelModel.fit(found["pattern"].to_numpy(), found["count"].to_numpy())
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _fit_shard(label_model, batches)
+
     total = max(int(found["count"].to_numpy().sum()), 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < training_documents).select("text")
-    if sample.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).isEmpty():
-        return QualityScorer(label_model, np.zeros(BUCKETS), 0.0)
-    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, min(total, training_documents) // 1000 + 1)
-    examples = sample.repartition(tasks).mapInArrow(partial(_examples, label_model), _EXAMPLES)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-6, standardization=False, maxIter=30, tol=1e-4)
-    fitted = regression.fit(examples)
-    return QualityScorer(label_model, fitted.coefficients.toArray(), fitted.intercept)
+    drawn = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)).alias("draw"), "text")
+    sample = drawn.where((F.col("draw") < training_documents) & F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct()
+    shards = -(-min(total, training_documents) // _DOCUMENTS_PER_SHARD)
+    dealt = sample.select((F.col("draw") % shards).alias("shard"), "text").groupBy("shard")
+    fitted = dealt.applyInArrow(fit, "bucket bigint, weight double, documents bigint").groupBy("bucket")
+    summed = fitted.agg(F.sum(F.col("weight") * F.col("documents")), F.sum("documents")).toArrow()
+    buckets, sums, documents = (column.to_numpy() for column in summed.columns)
+    weights = np.bincount(buckets, sums, BUCKETS + 1) / documents.max(initial=1)
+    return QualityScorer(label_model, weights[:-1], float(weights[-1]))
 
 
 def score_quality(docs: DataFrame, scorer: QualityScorer) -> DataFrame:

@@ -44,8 +44,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_smoothed_multinomials(spark):
     scale = raw.total() / trusted.total()
 
     def log_ratio(bucket: int) -> float:
-        in_trusted = (trusted[bucket] + 2) / (trusted.total() + 2 * 64)
-        return math.log(in_trusted / ((raw[bucket] + 2 * scale) / (raw.total() + 2 * scale * 64)))
+        in_trusted = (trusted[bucket] + 10) / (trusted.total() + 10 * 64)
+        return math.log(in_trusted / ((raw[bucket] + 10 * scale) / (raw.total() + 10 * scale * 64)))
 
     docs = documents(spark, enumerate(texts)).withColumn("kept", F.lit("old"))
     rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, None, 0), (6, 0, 0), (None, 1, 0)]
