@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.days import DaySet
 from lapsecast.functions.text import slug, sql_columns
+from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.ordering import ROWS_PER_TASK, quantiles_of_many_groups
 from lapsecast.operators.transactions import legs
 from lapsecast.settings import SIDES, Period, Study
@@ -38,17 +39,14 @@ def intensity(
     """Per account and side, the exact median amount and the transactions per active day."""
     history, days = legs(transactions, period), DaySet(period)
     counted = history.groupBy(*_ACCOUNT_SIDE).agg(F.count("trx_amt").alias("txn_count"), *days.collect("activity_date"))
-    counts = materialize(counted.select(*_ACCOUNT_SIDE, "txn_count", days.count().alias("active_days")))
-    amounts = history.where(F.col("trx_amt").isNotNull())
+    totals = counted.select(*_ACCOUNT_SIDE, "txn_count", days.count().alias("active_days"))
+    sides = population.withColumn("side", F.explode(F.lit(list(SIDES))))
+    counts = materialize(sides.join(totals, _ACCOUNT_SIDE, "left"))
+    amounts = join_lookup(history.select(*_ACCOUNT_SIDE, "trx_amt").dropna(), population, ["account_id"], "semi")
     sizes = counts.withColumnRenamed("txn_count", "size")
     medians = quantiles_of_many_groups(amounts, _ACCOUNT_SIDE, "trx_amt", {"amt_median": 0.5}, sizes, rows_per_task)
-    return (
-        population.withColumn("side", F.explode(F.lit(list(SIDES))))
-        .join(counts, _ACCOUNT_SIDE, "left")
-        .join(medians, _ACCOUNT_SIDE, "left")
-        .withColumn("txns_per_active_day", F.try_divide("txn_count", "active_days"))
-        .fillna(0)
-    )
+    joined = counts.join(medians, _ACCOUNT_SIDE, "left")
+    return joined.withColumn("txns_per_active_day", F.try_divide("txn_count", "active_days")).fillna(0)
 
 
 def estimate_amount_quantiles(history: DataFrame, fractions: Mapping[str, float], accuracy: int = 1000) -> DataFrame:

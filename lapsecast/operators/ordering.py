@@ -197,19 +197,16 @@ def quantiles_of_many_groups(
 ) -> DataFrame:
     """Exact quantiles where most groups are small and a few may be huge.
 
-    `sizes` has each group's number of rows in a column `size`. Small groups are sorted whole;
-    the others take the route of `quantiles`.
+    `sizes` has each group's number of rows in a column `size`. The distinct values of small groups
+    are sorted whole; the others take the route of `quantiles`.
     """
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     limit = max(rows_per_task, (total or 0) // MAX_LARGE_GROUPS)
 
     def sort_whole(small: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*by).orderBy(value)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbered = small.select(
-            *by, value, F.row_number().over(ordered).alias("_end"), F.count("*").over(whole).alias("_size")
-        )
-        return _interpolate(numbered.withColumn("_start", F.col("_end") - 1), by, value, fractions)
+        runs = _with_positions(small.groupBy(*by, value).count(), by, value, F.lit(0))
+        sized = runs.withColumn("_size", F.sum("count").over(Window.partitionBy(*by)))
+        return _interpolate(sized, by, value, fractions)
 
     if (largest or 0) <= limit:
         return sort_whole(rows)

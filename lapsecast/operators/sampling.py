@@ -1,7 +1,8 @@
 """Repeatable random folds, samples and experiment arms, all of exact size.
 
 The randomness is a seeded hash of the account id, so a draw does not depend on row order,
-file layout or task retries. Each purpose hashes differently, which keeps the draws independent.
+file layout, cluster size or task retries. Each purpose hashes differently, which keeps the draws
+independent.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from lapsecast.settings import FOLDS, SEED
 def with_random_position(accounts: DataFrame, purpose: str, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
     """Adds `position`: 1 to n in a random order of each group's accounts, which must be unique."""
     draw = F.xxhash64(F.lit(f"{purpose}:{seed}"), "account_id")
-    banded = accounts.withColumns({"_draw": draw, BAND: F.pmod(draw, F.lit(band_count(accounts)))})
+    # Bands are the draw's leading bits, so the order is that of the draws however many bands there are.
+    banded = accounts.withColumns({"_draw": draw, BAND: F.shiftright(draw, 65 - band_count(accounts).bit_length())})
     numbered = running_totals(banded, by, ["_draw", "account_id"], {"position": F.lit(1)})
     return numbered.select(*accounts.columns, "position")
 

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,9 +23,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def shuffle_partitions(spark):
+    """Sets the number of shuffle partitions, as a cluster of another size would, for the length of a test."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    yield partial(spark.conf.set, name)
+    spark.conf.set(name, usual)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic wallet of about 700 accounts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
