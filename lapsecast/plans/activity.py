@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from lapsecast.operators import behaviour, deliveries, silence
 from lapsecast.operators.balances import range_and_trend
 from lapsecast.operators.joins import collect_bounded
 from lapsecast.operators.transactions import legs, of_population
-from lapsecast.settings import MAX_DATES, STUDY, Period, Study
+from lapsecast.settings import STUDY, Period, Study
 from lapsecast.sources.merged_table import MergedTable
 from lapsecast.sources.scratch import work_folder
 from lapsecast.sources.tables import replace_partitions
 from lapsecast.sources.wallet import WalletData
 
+# The most files, counted once for each month of delivery in them, that one run merges.
+MAX_FILES = 1_000_000
+
 
 def txn_type_shares(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per account and side, its mix of transfers, merchant payments, bills, cash-in and cash-out."""
@@ -89,32 +93,50 @@ def feature_backfill(
     return replace_partitions(features, f"{work_folder(spark, work_dir, 'backfill')}/feature_history", "cutoff_date")
 
 
+def _unmerged_months(delivered: DataFrame, table: MergedTable) -> dict[str, dict[str, bool]]:
+    """Per month of delivery, the files whose rows of that month the table lacks, and whether those are their last."""
+    batches = [json.loads(name) for name in table.batch_names]
+    merged = {(file, month) for month, files in batches for file in files}
+    finished = [file for _, files in batches for file, is_last in files.items() if is_last]
+    unfinished = delivered.where(~F.col("file").isin(finished)).select("file", "month").distinct().dropna()
+    pending = sorted(set(map(tuple, collect_bounded(unfinished, MAX_FILES, "new files"))) - merged)
+
+    versions = dict(file.rsplit(" ", 1) for file, _ in merged)
+    if any(versions.get(name, version) != version for name, version in (file.rsplit(" ", 1) for file, _ in pending)):
+        table.start_over()
+        return _unmerged_months(delivered, table)
+    last_months, months = dict(pending), defaultdict(dict)
+    for file, month in pending:
+        months[month][file] = month == last_months[file]
+    return dict(sorted(months.items()))
+
+
 def daily_activity_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY, max_layers: int = 1
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, study: Study = STUDY, max_layers: int = 12
 ) -> DataFrame:
     """Merges new deliveries into the table `daily_activity`, a month at a time and oldest first, and returns it.
 
-    A batch is recorded under the dates of its deliveries, so a later run picks up exactly those
-    that have arrived since. A late row changes the day on which it happened, and only the months
-    that hold such days are rewritten. For frequent runs, raise `max_layers`: a month is then
-    merged on reading until it has collected more batches than that.
+    A batch is recorded with the files that it came from, so a later run reads exactly the files that have
+    arrived since, whatever dates they hold. If a merged file has been rewritten, the table is built anew
+    from the files that are there. A late row changes the day on which it happened. A month is merged on
+    reading until it has collected more than `max_layers` batches, and is then rewritten.
     """
     data = WalletData(spark, data_dir)
-    transactions, population = data.transactions(), data.population()
+    version = F.concat_ws("-", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+    delivered = data.transactions().withColumns({
+        "file": F.concat_ws(" ", data.transaction_file(), version),
+        "month": F.trunc("file_date", "month").cast("string"),
+    })
+
+    def activity(rows: DataFrame) -> DataFrame:
+        return of_population(deliveries.daily_activity(rows, study.span), data.population())
 
-    def activity(delivered: DataFrame) -> DataFrame:
-        return of_population(deliveries.daily_activity(delivered, study.span), population)
+    def batch(month: str, files: Iterable[str]) -> DataFrame:
+        in_month = F.expr(f"file_date BETWEEN DATE'{month}' AND last_day(DATE'{month}')")
+        return activity(delivered.where(in_month & F.col("file").isin(list(files))))
 
     path = f"{work_folder(spark, work_dir, 'activity')}/daily_activity"
-    schema = activity(transactions).schema
-    table = MergedTable(spark, path, schema, deliveries.add_daily_activity, "trunc(activity_date, 'month')")
-    merged = {day for batch in table.batch_names for day in batch.split()}
-    delivered = collect_bounded(transactions.select("file_date").distinct().dropna(), MAX_DATES, "delivery dates")
-    new_days = sorted(row.file_date for row in delivered if str(row.file_date) not in merged)
-    batches = {}
-    for _, month in groupby(new_days, lambda day: (day.year, day.month)):
-        days = list(month)
-        batches[" ".join(map(str, days))] = activity(transactions.where(F.col("file_date").isin(days)))
-    table.apply_all(batches)
-    table.compact(max_layers)
+    schema, by_month = activity(delivered).schema, "trunc(activity_date, 'month')"
+    table = MergedTable(spark, path, schema, deliveries.add_daily_activity, by_month, max_layers)
+    table.apply_all({json.dumps(part): batch(*part) for part in _unmerged_months(delivered, table).items()})
     return table.read()

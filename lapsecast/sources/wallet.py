@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.sources import files, schemas
@@ -31,10 +31,12 @@ class WalletData:
     A *warehouse* has one Parquet file or folder `NAME.parquet` per table, with the declared
     schemas. An *export* has `transactions/*.parquet`, `dayend_balance/*.parquet`, `kyc.parquet`,
     `train_labels.csv` and `test.csv`; its column names and types are coerced on reading.
+
+    A warehouse table may be continued by `later_NAME.parquet`, which batch reads add if `with_later` is set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, with_later: bool = False):
+        self.spark, self._with_later = spark, with_later
         self.folder = str(folder).rstrip("/")
         is_export = files.is_folder(spark, f"{self.folder}/{_EXPORT_PATHS['wallet_txns']}")
         self._exported = _EXPORT_PATHS if is_export else {}
@@ -51,7 +53,9 @@ class WalletData:
         """A table in its declared schema, with its values as delivered."""
         if table in self._exported:
             return schemas.conform(self._read_export(table), table)
-        return self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
+        later = f"{self.folder}/later_{table}.parquet"
+        continued = [later] if self._with_later and files.exists(self.spark, later) else []
+        return self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table), *continued)
 
     def _read_export(self, table: str) -> DataFrame:
         path = self.path(table)
@@ -77,6 +81,11 @@ class WalletData:
     def transaction_stream(self, max_bytes_per_batch: int) -> DataFrame:
         return _nan_as_null(self._stream("wallet_txns", max_bytes_per_batch), "trx_amt")
 
+    def transaction_file(self) -> Column:
+        """For the rows of `transactions` or of their stream, the file that holds them, as a path within the table."""
+        table = re.escape(self.path("wallet_txns").removeprefix(self.folder))
+        return F.regexp_replace("_metadata.file_path", f"^.*{table}(/|$)", "")
+
     def balances(self) -> DataFrame:
         return _nan_as_null(self.table("dayend_balance"), "available_balance")
 

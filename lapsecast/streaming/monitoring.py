@@ -10,39 +10,35 @@ from lapsecast.operators.retention import SegmentRules, with_segments
 from lapsecast.operators.validation import valid_scores
 from lapsecast.settings import MISSING, STUDY, Period, Study
 from lapsecast.sources.merged_table import MergedTable
-from lapsecast.sources.scratch import work_folder
+from lapsecast.sources.scratch import staged, work_folder
 from lapsecast.sources.wallet import WalletData
 from lapsecast.streaming.runner import Pace, drain, drain_into
 
 # There is no transaction id, so rows that agree in all of these are one transaction.
 _CONTENT = ["src_account", "dst_account", "trx_datetime", "trx_type", "trx_amt"]
+_FLAG = ["run_date", "account_id"]
 
 
 def _sightings(transactions: DataFrame, period: Period) -> DataFrame:
-    rows = transactions.where(period.holds_time("trx_datetime"))
-    return rows.select(*_CONTENT, (F.col("file_date") > F.col("trx_datetime").cast("date")).alias("is_late"))
+    """Every row as a sighting of kind 'row', and each transaction once as 'first' and, if ever, as 'punctual'."""
+    rows = transactions.where(period.holds_time("trx_datetime")).withColumn("trx_amt", F.col("trx_amt") + 0.0)
+    kinds = F.expr("IF(file_date > DATE(trx_datetime), array('first'), array('first', 'punctual'))")
+    once = rows.select(*_CONTENT, F.explode(kinds).alias("kind")).dropDuplicates()
+    return once.union(rows.select(*_CONTENT, F.lit("row")))
 
 
-def _volume_changes(sightings: DataFrame, batch: int) -> DataFrame:
-    """What the sightings of the latest `batch` add to each day and type, given the earlier ones.
-
-    A transaction is late while all its sightings are, so a punctual copy can take one back.
-    """
-    marked = sightings.withColumn("is_new", F.col("batch") == batch)
-    transactions = marked.groupBy(*_CONTENT).agg(
-        F.expr("count_if(is_new) AS new_rows"),
-        F.expr("bool_and(is_new) AS is_first_sight"),
-        F.expr("INT(bool_and(is_late)) - coalesce(INT(bool_and(IF(is_new, NULL, is_late))), 0) AS late_change"),
-    )
-    days = transactions.where(F.col("new_rows") > 0).groupBy(
+def _volume_changes(sightings: DataFrame) -> DataFrame:
+    """A transaction is late while all its rows are, so a punctual copy can take one back."""
+    days = sightings.groupBy(
         F.col("trx_datetime").cast("date").alias("activity_date"),
         F.coalesce("trx_type", F.lit(MISSING)).alias("trx_type"),
     )
+    rows, first, punctual = (F.count_if(F.col("kind") == kind) for kind in ("row", "first", "punctual"))
     return days.agg(
-        F.expr("count_if(is_first_sight) AS txns"),
-        F.expr("sum(new_rows) - count_if(is_first_sight) AS repeats"),
-        F.expr("sum(late_change) AS late_txns"),
-        F.expr("coalesce(sum(IF(is_first_sight, trx_amt, NULL)), 0) AS amt_sum"),
+        first.alias("txns"),
+        (rows - first).alias("repeats"),
+        (first - punctual).alias("late_txns"),
+        F.expr("coalesce(sum(IF(kind = 'first', trx_amt, NULL)), 0) AS amt_sum"),
     )
 
 
@@ -56,26 +52,18 @@ def stream_daily_type_volume(
 ) -> DataFrame:
     """Keeps the feed's volume per day and type, without redeliveries, in the table `daily_volume`.
 
-    A redelivery can come at any time, so every transaction must be remembered. They go into an
-    append-only table rather than the state store, and a batch reads only the weeks it touches.
+    A redelivery can come at any time, so the state store remembers every transaction of the study's span.
+    It lies on disk, and a batch only looks up its own rows there.
     """
-    folder = work_folder(spark, work_dir, "stream")
+    path = f"{work_folder(spark, work_dir, 'stream')}/daily_volume"
     sightings = _sightings(WalletData(spark, data_dir).transaction_stream(pace.max_bytes_per_batch), study.span)
-    numbered = sightings.withColumn("batch", F.lit(0))
-    week = "unix_date(DATE(trx_datetime)) DIV 7"
-    seen = MergedTable(spark, f"{folder}/seen_transactions", numbered.schema, partition=week, max_layers=64)
-    volumes = MergedTable(spark, f"{folder}/daily_volume", _volume_changes(numbered, 0).schema, _add_volumes)
-
-    def count(arrived: DataFrame, batch: int) -> None:
-        seen.apply(batch, arrived.withColumn("batch", F.lit(batch)))
-        volumes.apply(batch, _volume_changes(seen.read(seen.last_touched), batch))
-
-    drain(sightings, count, f"{volumes.path}/checkpoint", pace)
-    return volumes.read()
+    table = MergedTable(spark, path, _volume_changes(sightings).schema, _add_volumes)
+    drain_into(table, sightings, _volume_changes, pace)
+    return table.read()
 
 
 def _add_payments(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("run_date", "account_id").agg(
+    return changes.groupBy(_FLAG).agg(
         F.sum("payments").alias("payments"), F.min("first_payment_at").alias("first_payment_at")
     )
 
@@ -90,22 +78,42 @@ def stream_urgent_account_returns(
 ) -> DataFrame:
     """Keeps, in `urgent_returns`, the payments of urgent accounts in the `days` after they were flagged.
 
-    The accounts to watch are those flagged when the table is first made.
+    The score files are read again after every batch. An account that they newly flag first catches up on
+    the files that the stream has already consumed, and is then watched like the others.
     """
-    data, path = WalletData(spark, data_dir), f"{work_folder(spark, work_dir, 'stream')}/urgent_returns"
-    urgent = with_segments(valid_scores(data.score_files()), rules).where(F.col("segment") == "urgent")
-    waiting = urgent.selectExpr(
-        "run_date", "account_id", "0L AS payments", "CAST(NULL AS timestamp_ntz) AS first_payment_at"
-    )
-    table = MergedTable(spark, path, waiting.schema, _add_payments)
-    table.apply("flagged", waiting)
+    data, folder = WalletData(spark, data_dir), work_folder(spark, work_dir, "stream")
+
+    def flags() -> DataFrame:
+        urgent = with_segments(valid_scores(data.score_files()), rules).where(F.col("segment") == "urgent")
+        return urgent.selectExpr(*_FLAG, "0L AS payments", "CAST(NULL AS timestamp_ntz) AS first_payment_at")
+
+    def as_payments(transactions: DataFrame) -> DataFrame:
+        paid = ("src_account AS account_id", "1L AS payments", "trx_datetime AS first_payment_at")
+        return transactions.select(*map(F.expr, paid), data.transaction_file().alias("file"))
 
-    def new_payments(arrived: DataFrame) -> DataFrame:
-        watched = join_lookup(arrived, table.read().select("run_date", "account_id"), ["account_id"])
+    def of_flagged(payments: DataFrame, flagged: DataFrame) -> DataFrame:
+        watched = join_lookup(payments.drop("file"), flagged.select(_FLAG), ["account_id"])
         return _add_payments(watched.where(f"datediff(DATE(first_payment_at), run_date) BETWEEN 1 AND {days}"))
 
-    payments = data.transaction_stream(pace.max_bytes_per_batch).selectExpr(
-        "src_account AS account_id", "1L AS payments", "trx_datetime AS first_payment_at"
-    )
-    drain_into(table, payments, new_payments, pace)
-    return table.read()
+    stream = as_payments(data.transaction_stream(pace.max_bytes_per_batch))
+    table = MergedTable(spark, f"{folder}/urgent_returns", flags().schema, _add_payments)
+    consumed = MergedTable(spark, f"{folder}/consumed_files", stream.select("file").schema)
+
+    def catch_up() -> None:
+        """Runs only while both tables have applied the same batches, so no file is counted twice or not at all."""
+        with staged(spark, flags().join(table.read(), _FLAG, "anti")) as new:
+            period = Period(*new.agg(F.min("run_date"), F.date_add(F.max("run_date"), days)).first())
+            if period.first is None:
+                return
+            payments = as_payments(data.transactions().where(period.holds_time("trx_datetime")))
+            missed = of_flagged(join_lookup(payments, consumed.read(), ["file"], "semi"), new)
+            table.apply(f"flags {len(table.batch_names)}", _add_payments(new.union(missed)))
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        consumed.apply(batch, arrived.select("file").distinct())
+        table.apply(batch, of_flagged(arrived, table.read()))
+        catch_up()
+
+    drain(stream, apply_batch, f"{table.path}/checkpoint", pace)
+    catch_up()
+    return table.read(keys=flags().select(_FLAG))

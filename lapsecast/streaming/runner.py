@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from lapsecast.sources.merged_table import MergedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,7 +32,10 @@ def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], chec
 
     A batch is replayed after a failure, so `apply_batch` must be idempotent. No stream here has
     a watermark: rows arrive weeks late and still count, and the study's span bounds all state.
+    That state is kept in RocksDB, off the executors' heap, unless the session names a store.
     """
+    settings = stream.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ON_DISK))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
     query = writer.foreachBatch(apply_batch).start()

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +75,63 @@ def test_daily_activity_goes_on_from_the_middle_of_a_month(spark, awkward_dir, t
         assert_matches_sql(table, activity_sql.DAILY_ACTIVITY, awkward_dir)
 
 
+@pytest.mark.parametrize("folder", ["wallet_txns.parquet", "transactions"])
+def test_a_second_file_for_a_merged_date_is_merged_once(spark, tmp_path, folder):
+    write_table(tmp_path, "train_labels", [("a", 91.0, 0)])
+    write_table(tmp_path, "test_accounts", [])
+    (tmp_path / "train_labels.csv").write_text("ACCOUNT_ID,DURATION_DAYS,EVENT_FLAG\na,91,0\n")
+    (tmp_path / "test.csv").write_text("ACCOUNT_ID\n")
+    (tmp_path / folder).mkdir()
+
+    def totals() -> list:
+        table = activity.daily_activity_upsert(spark, str(tmp_path), str(tmp_path / "work"))
+        return table.select("txn_rows", "amt_sum").collect()
+
+    for amount, expected in ((10.0, (1, 10.0)), (5.0, (2, 15.0))):
+        row = {"src_account": "a", "dst_account": "b", "trx_datetime": datetime(2024, 2, 1), "trx_type": "P2P"}
+        delivery = {} if folder == "transactions" else {"file_date": date(2024, 2, 1)}
+        file = pa.Table.from_pylist([row | delivery | {"trx_amt": amount}])
+        pq.write_table(file, tmp_path / folder / f"a {amount}.parquet")
+        assert totals() == [expected]
+    commits = set(tmp_path.glob("work/*/commits/*"))
+    assert totals() == [expected]
+    assert set(tmp_path.glob("work/*/commits/*")) == commits
+
+
+def test_daily_activity_goes_on_with_the_first_unapplied_month(spark, awkward_dir, tmp_path, monkeypatch):
+    apply_all = MergedTable.apply_all
+    with monkeypatch.context() as patch:
+        patch.setattr(MergedTable, "apply_all", lambda table, months: apply_all(table, dict([*months.items()][:3])))
+        activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path))
+    table = activity.daily_activity_upsert(spark, awkward_dir, str(tmp_path), max_layers=1)
+    assert_matches_sql(table, activity_sql.DAILY_ACTIVITY, awkward_dir)
+
+
+def test_a_later_score_file_counts_earlier_payments_once(spark, tmp_path, monkeypatch):
+    first, second, apply = date(2024, 3, 31), date(2024, 4, 7), MergedTable.apply
+
+    def deliver(day: int) -> None:
+        row = ("a", "b", datetime(2024, 4, day), None, None, date(2024, 4, day))
+        write_table(tmp_path, "wallet_txns", [row], str(day))
+
+    def returns() -> list:
+        return sorted(monitoring.stream_urgent_account_returns(spark, str(tmp_path), str(tmp_path / "work")).collect())
+
+    def stop_between_the_two_tables(table, batch, changes):
+        apply(table, batch, changes)
+        raise ConnectionError("power cut")
+
+    write_table(tmp_path, "submitted_scores", [("a", 0.95, 0.5, 0.4, 0.3, first)], "first")
+    deliver(9)
+    assert returns() == [(first, "a", 1, datetime(2024, 4, 9))]
+    deliver(8)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(MergedTable, "apply", stop_between_the_two_tables)
+        returns()
+    write_table(tmp_path, "submitted_scores", [("a", 0.95, 0.5, 0.4, 0.3, second)], "second")
+    assert returns() == returns() == [(day, "a", 2, datetime(2024, 4, 8)) for day in (first, second)]
+
+
 def test_an_older_score_file_never_replaces_a_newer_score(spark, awkward_dir, tmp_path):
     scores = WalletData(spark, awkward_dir).score_files()
     score_files.merge_score_files(scores.where("run_date > '2024-04-10'"), str(tmp_path))
