@@ -21,8 +21,7 @@ from lapsecast.sources.wallet import WalletData
 
 
 def _recipe(options: argparse.Namespace) -> Recipe:
-    shrink = not options.full_settings
-    return Recipe(folds=options.folds, chunk_rounds=options.chunk_rounds, shrink_for_small_inputs=shrink)
+    return Recipe(folds=options.folds, chunk_rounds=options.chunk_rounds, overlap=options.overlap)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -43,13 +42,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     path = f"{options.work}/score_history"
-    Scorer.load(spark, options.work).publish(WalletData(spark, options.data), [options.cutoff], path)
+    Scorer.load(spark, options.work).publish(WalletData(spark, options.data, with_later=True), [options.cutoff], path)
     print(f"Published the scores at {options.cutoff} in {path}")
 
 
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     registry = ModelRegistry(spark, options.work)
-    registry.retrain(WalletData(spark, options.data), [options.cutoff], _recipe(options))
+    registry.retrain(WalletData(spark, options.data, with_later=True), [options.cutoff], _recipe(options))
     print(f"The champion is the ensemble trained at {registry.decisions()[-1]['kept']}")
 
 
@@ -67,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     training = argparse.ArgumentParser(add_help=False)
     training.add_argument("--folds", type=int, default=Recipe.folds, help="cross-validation folds")
     training.add_argument("--chunk-rounds", type=int, default=Recipe.chunk_rounds, help="boosting rounds between saves")
-    training.add_argument("--full-settings", action="store_true", help="do not lower the settings for a small input")
+    training.add_argument("--overlap", action="store_true", help="grow several trees at once, in fewer passes")
 
     parser = argparse.ArgumentParser(prog="lapsecast", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
