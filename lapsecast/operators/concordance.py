@@ -14,12 +14,13 @@ into bands both ways, and every pair is counted in exactly one of three bounded
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.ordering import BAND, ROWS_PER_TASK, band_count, is_single_value, with_bands
 from lapsecast.operators.pair_counts import Cells, count_pairs
 from lapsecast.operators.reshape import name_at
@@ -34,25 +35,22 @@ _TALLIES = ("comparable_pairs", "concordant_pairs", "tied_pairs")
 
 # Tallies are decimals, because the pairs among more than a few billion accounts do not fit a long.
 _TALLY_DIGITS = 28
+TALLY_SCHEMA = ", ".join(f"{name} decimal({_TALLY_DIGITS})" for name in _TALLIES)
 
 
-def _read_cells(group: pa.Table) -> Cells:
-    return Cells.of(*(group[name].to_numpy() for name in ("risk", *LABEL_COLUMNS, "events", "accounts")))
+def tally_arrays(cells: Cells) -> dict[str, pa.Array]:
+    """The tallies of the pairs among some cells, as the columns of one row."""
+    return {name: pa.array([count], pa.decimal128(_TALLY_DIGITS)) for name, count in zip(_TALLIES, count_pairs(cells))}
 
 
-def tally(
-    cells: DataFrame, by: Sequence[str], within: Sequence[str] = (), read: Callable[[pa.Table], Cells] = _read_cells
-) -> DataFrame:
+def tally(cells: DataFrame, by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Counts the pairs inside each group of `by` and `within`, which must be of bounded size."""
 
     def count_group(group: pa.Table) -> pa.Table:
-        counts = (pa.array([count], pa.decimal128(_TALLY_DIGITS)) for count in count_pairs(read(group)))
-        return pa.table([*(group[name][:1] for name in by), *counts], [*by, *_TALLIES])
+        found = Cells.of(*(group[name].to_numpy() for name in ("risk", *LABEL_COLUMNS, "events", "accounts")))
+        return pa.table({name: group[name][:1] for name in by} | tally_arrays(found))
 
-    schema = (
-        cells.select(*by).withColumns(dict.fromkeys(_TALLIES, F.lit(None).cast(f"decimal({_TALLY_DIGITS})"))).schema
-    )
-    return cells.groupBy(*by, *within).applyInArrow(count_group, schema)
+    return cells.groupBy(*by, *within).applyInArrow(count_group, f"{cells.select(*by).schema.toDDL()}, {TALLY_SCHEMA}")
 
 
 def merge_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
@@ -71,10 +69,6 @@ def _tally_bands(coarse: DataFrame, by: Sequence[str]) -> DataFrame:
     return tally(cells, by, [PERIOD]).unionByName(tally(grid, by))
 
 
-def with_periods(accounts: DataFrame, size: int, rows_per_task: int) -> DataFrame:
-    return with_bands(accounts, "duration_days", math.ceil((size + 1) / rows_per_task), size, PERIOD)
-
-
 def total_tallies(inside: DataFrame, coarse: DataFrame | None, by: Sequence[str]) -> DataFrame:
     """The index from the tallies `inside` risk bands and, if there are several, from their `coarse` cells."""
     comparable, concordant, tied = map(F.col, _TALLIES)
@@ -95,8 +89,8 @@ def _prepare(
     narrow = accounts.select(*by, *LABEL_COLUMNS, F.array(*risks.values()).alias("_risks"))
     stored = materialize(narrow)
     size = stored.count()
-    rows = with_periods(stored, size, rows_per_task).select("*", F.posexplode("_risks").alias("_risk", "risk"))
-    return rows.drop("_risks"), size
+    banded = with_bands(stored, "duration_days", math.ceil((size + 1) / rows_per_task), size, PERIOD)
+    return banded.select("*", F.posexplode("_risks").alias("_risk", "risk")).drop("_risks"), size
 
 
 def _named(report: DataFrame, names: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
@@ -138,28 +132,33 @@ def concordance_bounds(
     """Bounds that are sure to enclose the index and are at most `max_width` apart.
 
     Only counts per risk band and duration are shuffled, so pairs within a band of several risks
-    stay undecided. Should those be too many for `max_width`, the exact index is computed instead.
+    stay undecided. Should those be too many for `max_width`, the bands that may hold more than
+    their share of them are counted exactly.
     """
     rows, size = _prepare(accounts, risks, (), rows_per_task)
-    banded = with_bands(rows, "risk", math.ceil(3 * len(risks) / max_width), size * len(risks))
+    bands = math.ceil(3 * len(risks) / max_width)
+    banded = with_bands(rows, "risk", bands, size * len(risks))
     coarse = _cells(banded, ["_risk", BAND])
     # A second count over only the bands of mixed risks tells their undecided pairs from true ties.
     scopes = F.when(is_single_value(), F.lit([False])).otherwise(F.lit([False, True]))
     tallies = _tally_bands(coarse.withColumn("_mixed_only", F.explode(scopes)), ["_risk", "_mixed_only"])
-
-    def total(tally_name: str, mixed_only: bool = False) -> Column:
-        return F.sum(F.when(F.col("_mixed_only") == mixed_only, F.col(tally_name)).otherwise(0))
-
-    comparable, concordant, tied = map(total, _TALLIES)
-
-    def index(undecided_sign: int) -> Column:
-        halves = 2 * concordant + tied + undecided_sign * total("tied_pairs", mixed_only=True)
-        return F.try_divide(halves.cast("double"), (2 * comparable).cast("double"))
-
+    totals = materialize(
+        tallies.groupBy("_risk").agg(
+            F.expr("sum(IF(_mixed_only, 0, comparable_pairs)) AS pairs"),
+            F.expr("sum(IF(_mixed_only, 0, 2 * concordant_pairs + tied_pairs)) AS halves"),
+            F.expr("sum(IF(_mixed_only, tied_pairs, 0)) AS undecided"),
+        )
+    )
+    too_wide = totals.where(F.col("undecided") > max_width * F.col("pairs"))
+    if not too_wide.isEmpty():
+        mixed = merge_cells(coarse.where(~is_single_value()), "_risk", BAND).join(too_wide, "_risk")
+        crowded = mixed.where(F.col("events").cast("double") * F.col("accounts") > max_width / bands * F.col("pairs"))
+        inside = join_lookup(banded, crowded.select("_risk", BAND), ["_risk", BAND], "semi")
+        groups = inside.selectExpr("_risk AS number", f"{BAND} AS band", "risk", *LABEL_COLUMNS)
+        decided = concordance(groups, {"risk": "risk"}, ["number", "band"], rows_per_task=rows_per_task).selectExpr(
+            "number", "0", "2 * concordant_pairs + tied_pairs - comparable_pairs", "-comparable_pairs"
+        )
+        totals = totals.union(decided).groupBy("_risk").agg(*(F.sum(part).alias(part) for part in totals.columns[1:]))
     signs = {"c_estimate": 0, "c_lower": -1, "c_upper": 1}
-    indexes = (index(sign).alias(column) for column, sign in signs.items())
-    bounds = materialize(tallies.groupBy("_risk").agg(comparable.cast("long").alias("comparable_pairs"), *indexes))
-    if bounds.where(F.col("c_upper") - F.col("c_lower") > max_width).isEmpty():
-        return _named(bounds, list(risks), (), name)
-    exact = concordance(accounts, risks, (), name, rows_per_task)
-    return exact.select(name, "comparable_pairs", *(F.col("c_index").alias(column) for column in signs))
+    indexes = (f"try_divide(DOUBLE(halves + {n} * undecided), DOUBLE(2 * pairs)) AS {c}" for c, n in signs.items())
+    return _named(totals.selectExpr("_risk", "BIGINT(pairs) AS comparable_pairs", *indexes), list(risks), (), name)

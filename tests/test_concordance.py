@@ -83,6 +83,17 @@ def test_bounds_enclose_the_index(spark, accounts, max_width):
         assert row.c_upper - row.c_lower <= max_width
 
 
+def test_bands_with_too_many_undecided_pairs_are_counted_exactly(spark):
+    # Only a few neighbours in risk outlast day 0, so nearly all comparable pairs lie within one band.
+    rows = spark.range(3000).selectExpr(
+        "id AS score",
+        "DOUBLE(IF(id BETWEEN 1510 AND 1530, 1 + id % 5, 0)) AS duration_days",
+        "INT(duration_days > 0) AS event_flag",
+    )
+    bounds = concordance_bounds(rows, {"m": "score"}, max_width=0.2).first()
+    assert bounds.c_lower <= c_index(rows.collect()) <= bounds.c_upper <= bounds.c_lower + 0.2
+
+
 def test_negating_the_risk_mirrors_the_index(spark, accounts):
     found = concordance(spark.createDataFrame(accounts), {"up": F.col("tied"), "down": -F.col("tied")})
     assert sum(row.c_index for row in found.collect()) == pytest.approx(1)
