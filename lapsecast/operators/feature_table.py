@@ -130,7 +130,7 @@ def fit_features(
     actions = [
         lambda: fit_types(transactions, population, study),
         lambda: materialize(balance_block(balances, study)),
-        lambda: ProfileVocabulary.fit(profiled),
+        lambda: ProfileVocabulary.fit(profiled, study.max_levels),
         lambda: require_unique(profiles),
     ]
     (summary, types), balance_rows, levels, _ = side_by_side(population.sparkSession, actions)

@@ -16,6 +16,7 @@ from lapsecast.operators.profiles import OPEN_DATE, clean_profiles
 from lapsecast.operators.reshape import stack
 from lapsecast.operators.transactions import legs
 from lapsecast.settings import HORIZONS, SIDES, Period, Study
+from lapsecast.sources.scratch import materialize
 
 
 def type_text_transactions(lines: DataFrame, period: Period) -> DataFrame:
@@ -49,19 +50,16 @@ def _with_membership(accounts: DataFrame, population: DataFrame) -> DataFrame:
     return accounts.join(population.withColumn("listed", F.lit(True)), "account_id", "left")
 
 
-def _rows_between_outsiders(transactions: DataFrame, population: DataFrame) -> DataFrame:
-    """Counts that add up to the rows of which neither end is in the population."""
-    ends = transactions.selectExpr(
-        "src_account IS NULL AS no_payer", "coalesce(src_account, '') AS payer", "dst_account"
-    )
-    payers = ends.select("no_payer", "payer").distinct()
-    outside_payers = payers.join(population, ~F.col("no_payer") & (F.col("payer") == F.col("account_id")), "anti")
-    payees = join_lookup(ends, outside_payers, payers.columns, "semi").groupBy(F.col("dst_account").alias("account_id"))
-    return payees.agg(F.count("*").alias("between_outsiders")).join(population, "account_id", "anti").drop("account_id")
+def _rows_between_outsiders(pairs: DataFrame, population: DataFrame) -> DataFrame:
+    """Counts that add up to the `rows` of the pairs of accounts of which neither is in the population."""
+    payers = pairs.selectExpr("src_account AS account_id", "dst_account", "rows")
+    payees = join_lookup(payers, population, ["account_id"], "anti").groupBy(F.col("dst_account").alias("account_id"))
+    counted = payees.agg(F.sum("rows").alias("not_in_population"))
+    return counted.join(population, "account_id", "anti").drop("account_id")
 
 
 def audit_transactions(transactions: DataFrame, population: DataFrame, history: Period) -> DataFrame:
-    """Expects the table as delivered, where a NaN amount still differs from a null one."""
+    """Expects the table as delivered, where a NaN amount still differs from a null one. It is read once."""
     content = [name for name in transactions.columns if name != "file_date"]
     late = F.col("file_date") > F.col("trx_datetime").cast("date")
     distinct = transactions.groupBy(*content).agg(F.count("*").alias("rows"), F.count_if(late).alias("late_rows"))
@@ -74,11 +72,12 @@ def audit_transactions(transactions: DataFrame, population: DataFrame, history:
         "negative_amount": _rows_where(amount < 0),
         "late": F.col("late_rows"),
         "self_transfer": _rows_where(source == destination),
-        "not_in_population": F.col("between_outsiders"),
         "repeated": F.col("rows") - 1,
     }
-    groups = distinct.unionByName(_rows_between_outsiders(transactions, population), allowMissingColumns=True)
-    return _report("wallet_txns", groups, hits)
+    sums = (F.sum(count).alias(name) for name, count in {"rows": F.col("rows"), **hits}.items())
+    pairs = materialize(distinct.groupBy(source, destination).agg(*sums))
+    groups = pairs.unionByName(_rows_between_outsiders(pairs, population), allowMissingColumns=True)
+    return _report("wallet_txns", groups, {rule: F.col(rule) for rule in (*hits, "not_in_population")})
 
 
 def audit_balances(balances: DataFrame, population: DataFrame, history: Period) -> DataFrame:

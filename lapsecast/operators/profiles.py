@@ -19,9 +19,6 @@ from lapsecast.sources.schemas import convert
 CATEGORIES = ("account_type", "gender", "region")
 OPEN_DATE = "account_open_date"
 
-# More indicators than this make no usable table; such a column is free text, not a category.
-MAX_LEVELS = 2_000
-
 
 def require_unique(profiles: DataFrame) -> None:
     """Fails if an account has two profiles, which would silently double its feature row."""
@@ -83,9 +80,9 @@ class ProfileVocabulary:
     extras: Sequence[str] = ()
 
     @classmethod
-    def fit(cls, profiled: DataFrame) -> ProfileVocabulary:
+    def fit(cls, profiled: DataFrame, max_levels: int) -> ProfileVocabulary:
         present = [name for name in CATEGORIES if name in profiled.columns]
-        found = collect_bounded(category_levels(profiled), MAX_LEVELS, "category levels") if present else []
+        found = collect_bounded(category_levels(profiled), max_levels, "category levels") if present else []
         levels = {name: sorted(row.level for row in found if row.dimension == name) for name in present}
         return cls(levels, [name for name in profiled.columns if name not in ("account_id", OPEN_DATE, *CATEGORIES)])
 

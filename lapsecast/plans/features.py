@@ -119,7 +119,7 @@ def one_hot_profile(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     """Per account, its tenure and one indicator column per category level."""
     data = WalletData(spark, data_dir)
     profiled = profiles.attach_profiles(data.population(), data.profiles())
-    return profiles.profile_block(profiled, study.cutoff, profiles.ProfileVocabulary.fit(profiled))
+    return profiles.profile_block(profiled, study.cutoff, profiles.ProfileVocabulary.fit(profiled, study.max_levels))
 
 
 def tenure_days(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

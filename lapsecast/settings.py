@@ -78,6 +78,7 @@ class Study:
         windows: Lengths of the trailing feature windows, each ending with the cutoff day.
         top_types: How many of the most frequent transaction types get feature columns, per side.
         silent_recency: The recency given to an account without any transaction on a side.
+        max_levels: The most category levels that get an indicator. More are an error; none is ever dropped.
     """
 
     cutoff: date = date(2024, 3, 31)
@@ -87,6 +88,7 @@ class Study:
     windows: tuple[int, ...] = (1, 3, 7, 14, 30, 60, 90)
     top_types: int = 12
     silent_recency: int = 0
+    max_levels: int = 2_000
 
     def __post_init__(self) -> None:
         if not all(1 <= days <= self.history_days for days in self.windows):

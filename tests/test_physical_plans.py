@@ -5,8 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast import WalletData
+from lapsecast.operators import joins
+from lapsecast.operators.input_quality import audit_transactions
 from lapsecast.operators.ordering import BAND, with_bands
-from lapsecast.plans import activity, blending, evaluation, features, inputs, retention, survival
+from lapsecast.plans import (
+    activity,
+    activity_sql,
+    blending,
+    evaluation,
+    features,
+    inputs,
+    inputs_sql,
+    retention,
+    survival,
+)
+from lapsecast.settings import STUDY
+from tests.helpers import assert_matches_sql
 
 
 @pytest.fixture
@@ -66,6 +81,34 @@ def test_windows_sort_within_a_band_or_over_band_totals(spark, awkward_dir, plan
     assert all(BAND in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (inputs.population_legs, inputs_sql.POPULATION_LEGS),
+        (inputs.input_quality_report, inputs_sql.INPUT_QUALITY_REPORT),
+        (activity.txn_intensity, activity_sql.TXN_INTENSITY),
+    ],
+    ids=["legs", "audit", "intensity"],
+)
+def test_a_population_too_large_to_broadcast_gives_the_same_rows(spark, sample_dir, plan_of, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+
+
+def test_the_audit_reads_the_transactions_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    data, seen = WalletData(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    table = data.table("wallet_txns")
+    counted = table.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), table.schema)
+    audit_transactions(counted, data.population(), STUDY.history).collect()
+    assert seen.value == table.count()
+
+
+def test_medians_sort_only_the_counted_amounts_of_the_population(spark, awkward_dir, plan_of):
+    below_the_sort = plan_of(activity.txn_intensity(spark, awkward_dir)).rsplit("Window", 1)[1]
+    assert re.search(r"partial_count.*LeftSemi.*wallet_txns", below_the_sort, re.DOTALL)
+
+
 def test_the_outreach_list_is_trimmed_before_its_shuffle(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(retention.regional_outreach_list(spark, awkward_dir)))
 
