@@ -37,6 +37,14 @@ def write_table(folder: Path | str, name: str, rows: Iterable[Sequence], part: s
     pq.write_table(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema), path)
 
 
+def write_predictions(folder: Path | str, accounts: Sequence[tuple[float, float, float, int]]) -> None:
+    """Writes (risk, chance, duration, event) accounts as labels and as the outputs of six models that all agree."""
+    numbered = [(f"a{number}", *account) for number, account in enumerate(accounts)]
+    outputs = [(name, 1, *[risk] * 6, *[chance] * 12) for name, risk, chance, *_ in numbered]
+    write_table(folder, "prior_oof_scores", outputs)
+    write_table(folder, "train_labels", [(name, duration, event) for name, _, _, duration, event in numbered])
+
+
 def read_table(folder: Path | str, name: str) -> list[tuple]:
     columns = PROFILE_COLUMNS if name == "kyc" else TABLES[name]
     return [
