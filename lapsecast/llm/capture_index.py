@@ -30,7 +30,9 @@ T = TypeVar("T")
 _SAMPLES_PER_SHARD = 20
 _SPLITTER_BYTES = 2048
 _LINES_PER_BATCH = 10_000
-_URL = r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#]*?)\.?(?::(?:80|443)|(:[0-9]+))?(?=[/?#]|$))?([^?#]*)\??([^#]*)"
+# The groups are the host without 'www', a port that is not the default, the path and the query.
+_AUTHORITY = r"[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#]*?)\.?(?::(?:80|443)|(:[0-9]+))?(?=[/?#]|$)"
+_URL = rf"^(?:{_AUTHORITY})?([^?#]*)\??([^#]*)"
 
 
 def url_key(url: Column) -> Column:

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         moved = F.col("above").isNotNull() | (F.col("root") != F.col("parent"))
-        stepped = climbed.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"), moved.alias("moved"))
+        stepped = climbed.select(F.greatest(near, far), F.least(near, far), moved).toDF("node", "root", "moved")
         stepped = keep(stepped.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved")))
         links = stepped.drop("moved")
         if stepped.where("moved").isEmpty():

@@ -18,8 +18,9 @@ from lapsecast.sources.tables import constant_table
 MIN_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
-# A line that names the holder of a copyright differs from copy to copy. Words after its last full stop may matter.
-_HOLDER = r"(?m)^[^\p{L}\n]*?(?:copyright[^\p{L}\p{N}\n]*(?:c\)|[0-9]{4})|©|\(c\) *[0-9]{4}).*?(?=all rights|licen[cs]|$)"
+# The holder of a copyright differs from copy to copy, so such a line is left out up to any terms that follow on it.
+_COPYRIGHT = r"copyright[^\p{L}\p{N}\n]*(?:c\)|[0-9]{4})|©|\(c\) *[0-9]{4}"
+_HOLDER = rf"(?m)^[^\p{{L}}\n]*?(?:{_COPYRIGHT}).*?(?=all rights|licen[cs]|$)"
 
 
 def _normalised(text: Column) -> Column:
@@ -32,9 +33,11 @@ def _bigrams(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
     """One row per distinct word `bigram` of a normalised text, as a hash, with the `size` of that set."""
     words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
     listed = rows.select(*keys, once(words).alias("words")).where(F.size("words") > 1)
-    pairs = F.zip_with(*(F.slice("words", start, F.size("words") - 1) for start in (1, 2)), lambda a, b: F.xxhash64(a, b))
+    firsts, seconds = (F.slice("words", start, F.size("words") - 1) for start in (1, 2))
+    pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
     sets = listed.select(*keys, once(F.array_distinct(pairs)).alias("bigrams"))
-    return sets.select(*keys, F.size("bigrams").cast("bigint").alias("size"), F.explode_outer("bigrams").alias("bigram"))
+    size = F.size("bigrams").cast("bigint").alias("size")
+    return sets.select(*keys, size, F.explode_outer("bigrams").alias("bigram"))
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -42,7 +45,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         raise ValueError(f"Templates of more than {MAX_TEMPLATE_CHARACTERS:,} characters cannot be broadcast")
     numbered = [(number, *template) for number, template in enumerate(templates)]
     table = constant_table(spark, numbered, "template int, license string, text string")
-    return _bigrams(table, ["template", "license"], _normalised(F.col("text"))).withColumnRenamed("size", "template_size")
+    index = _bigrams(table, ["template", "license"], _normalised(F.col("text")))
+    return index.withColumnRenamed("size", "template_size")
 
 
 def scan_licenses(

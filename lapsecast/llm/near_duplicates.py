@@ -87,7 +87,8 @@ def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """Deals the members of a `large` star into its `parts`, and a few into all of them. Other stars are one tile."""
     parts = F.coalesce("parts", F.lit(1))
     everywhere = F.pmod(F.hash("doc_id"), F.ceil(parts / _OVERLAP)) == 0
-    numbers = F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), parts)))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
+    numbers = F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(own)
     tiles = F.transform(numbers, lambda number: F.xxhash64("star", number))
     dealt = join_salted(members, large, ["star"], "left")
     return dealt.select("doc_id", F.col("doc_id").alias("group"), tiles.alias("tiles"))

@@ -47,12 +47,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_dir: str | None
     """
     spark = docs.sparkSession
     partition = f"{work_folder(spark, cache_dir, 'token-counts')}/tokenizer={vocabulary.version()}"
-    contents = docs.select("doc_id", valid_text().alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))
-    keys = saved(contents.select("doc_id", F.octet_length("content").cast("bigint").alias("n_bytes"), "digest"), "digests")
+    digest, size = F.unhex(F.sha2("content", 256)), F.octet_length("content").cast("bigint")
+    contents = docs.select("doc_id", valid_text().alias("content")).withColumn("digest", digest)
+    keys = saved(contents.select("doc_id", size.alias("n_bytes"), "digest"), "digests")
 
     # A missing content is fetched from one document that has it, so its copies do not meet in a task.
     holder = F.xxhash64("doc_id")
-    missing = keys.groupBy("digest").agg(F.min(holder).alias("holder")).join(_cached(spark, partition), "digest", "anti")
+    held = keys.groupBy("digest").agg(F.min(holder).alias("holder"))
+    missing = held.join(_cached(spark, partition), "digest", "anti")
     with staged(spark, missing) as misses:
         if not misses.isEmpty():
             fetched = contents.withColumn("holder", holder).join(misses, misses.columns, "semi")

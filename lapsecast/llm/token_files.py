@@ -56,7 +56,8 @@ class TokenFileWriter:
     def _write_chunk(self) -> None:
         chunk, self._held = np.split(self._held, [self._chunk_ids])
         frames = to_planes(chunk, self._plane_bits)
-        self._chunks.append({"offset": self._stream.tell(), "frames": list(map(len, frames)), "crc32": zlib.crc32(chunk)})
+        sizes = [len(frame) for frame in frames]
+        self._chunks.append({"offset": self._stream.tell(), "frames": sizes, "crc32": zlib.crc32(chunk)})
         self._stream.write(b"".join(frames))
         self.n_tokens += len(chunk)
 

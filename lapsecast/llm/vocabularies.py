@@ -33,11 +33,11 @@ Encoder = Callable[[list[str]], pa.ListArray]
 
 _LARGEST_FILE = 128 << 20
 _CHUNKS_PER_CALL = 200
-_SPACE, _MARK, _LETTER, _VISIBLE = 1, 2, 3, 4
+_SPACE, _MARK, _LETTER = 1, 2, 3
 _BYTE_KINDS = byte_classes(rb" ", rb"[\n.,]", rb"[A-Za-z]", rb"[!-~\x80-\xFF]")
 
 # Normalizers and pre-tokenizers that are known to split before a space, and between a letter and a mark.
-_CONTRACTIONS = r"'s|'t|'re|'ve|'m|'ll|'d"
+_WORDS_AND_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -46,10 +46,12 @@ _LOCAL_NORMALIZERS = [
 _WORD_SPLITTERS = [
     [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
     [
-        {"pattern": {"Regex": _CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "Split", "pattern": {"Regex": _WORDS_AND_MARKS}, "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False},
     ],
 ]
+# With any of these, an added token matches by more than its own characters.
+_CONTEXT_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def _id_lists(lists: list[list[int]]) -> pa.ListArray:
@@ -131,7 +133,7 @@ class TokenizerJson(Vocabulary):
             for known in _WORD_SPLITTERS
         )
         plain_specials = not any(
-            re.search(r"[\s.,]", token["content"]) or any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))
+            re.search(r"[\s.,]", token["content"]) or any(map(token.get, _CONTEXT_FLAGS))
             for token in spec["added_tokens"]
         )
         local = splits_words and plain_specials and all(step in _LOCAL_NORMALIZERS for step in normalizers)

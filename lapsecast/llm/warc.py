@@ -105,7 +105,8 @@ def write_archives(
     date = F.concat(F.substring(in_utc, 1, 10), F.lit("T"), F.substring(in_utc, 12, 8), F.lit("Z")).alias("date")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     # Payloads are told apart by SHA-256, since different ones with the same SHA-1 are known.
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", date, payload).withColumn("content", F.sha2("payload", 256))
+    content = F.sha2("payload", 256)
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", date, payload).withColumn("content", content)
     name_hash = F.md5(F.to_json(F.struct("page_id", "url", "date", "content")))
     record_id = F.regexp_replace(name_hash, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-a$4-$5>")
     capture = F.struct("page_id", "date", "url", record_id.alias("record_id")).alias("capture")

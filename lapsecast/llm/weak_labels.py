@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +118,7 @@ class QualityScorer:
 
 
 def _examples(label_model: LabelModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The buckets of the texts with their shares of the n-grams, how many each text has, and its chance of being good."""
+    """The texts' buckets with their shares of the n-grams, how many each text has, and its chance of being good."""
     owners, buckets = hashed_ngrams(texts)
     cells, counts = np.unique(owners * BUCKETS + buckets, return_counts=True)
     sizes = np.bincount(cells // BUCKETS)

@@ -44,7 +44,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 def odd_rows() -> list[tuple]:
     """The odd texts and a very long one, with a repeated row, a repeated id and null ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000)]))
-    return [*rows, *[(50, prose(2, 60))] * 2, (51, prose(3, 60)), (51, prose(4, 60)), (None, prose(5, 60)), (None, None)]
+    rows += [(50, prose(2, 60)), (50, prose(2, 60)), (51, prose(3, 60)), (51, prose(4, 60))]
+    return [*rows, (None, prose(5, 60)), (None, None)]
 
 
 def documents(spark, rows, partitions: int = 3):

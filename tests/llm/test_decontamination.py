@@ -31,11 +31,15 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=200), st.lists(st.tuples(*[st.integers(0, 9)] * 2), min_size=1), st.integers(1, 9))
+@given(
+    st.lists(st.integers(1, 4), max_size=200),
+    st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=1),
+    st.integers(1, 9),
+)
 def test_the_index_locates_every_occurrence(symbols, phrases, sample_rate):
     found = FmIndex(np.array(symbols, np.int32), sample_rate).find(np.array(phrases))
     pairs = list(zip(symbols, symbols[1:]))
-    expected = [(number, at) for number, phrase in enumerate(phrases) for at, pair in enumerate(pairs) if pair == phrase]
+    expected = [(n, at) for n, phrase in enumerate(phrases) for at, pair in enumerate(pairs) if pair == phrase]
     assert sorted(zip(*found)) == expected
 
 
@@ -64,7 +68,8 @@ def test_empty_tables(spark):
 
 
 def test_the_job_matches_brute_force_without_a_shuffle(spark, sample_dir, sample_rows, capsys):
-    hits = benchmark_hits([text for _, text in sample_rows], stored_rows(sample_dir, "benchmark", "item_id", "text"), 10)
+    items = stored_rows(sample_dir, "benchmark", "item_id", "text")
+    hits = benchmark_hits([text for _, text in sample_rows], items, 10)
     expected = [
         (doc_id, n_words, len(hit), len(ids), sha256(",".join(ids)), bool(hit))
         for (doc_id, _), (n_words, hit, ids) in zip(sample_rows, hits)

@@ -54,11 +54,12 @@ def test_size_bounds_lose_no_match(spark, percent):
     templates = [(f"L{number % 9}", " ".join(draw.choices("abcd", k=2 + number))) for number in range(14)]
     rows = [(number, " ".join(draw.choices("abcde\n", k=number % 25))) for number in range(200)]
     rows = [(number, re.sub(r"(\n *)+", "\n", text)) for number, text in rows]
-    same_rows(scan_licenses(documents(spark, rows), templates, percent).collect(), scanned(rows, templates, percent / 100))
+    found = scan_licenses(documents(spark, rows), templates, percent)
+    same_rows(found.collect(), scanned(rows, templates, percent / 100))
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = odd_rows() + [(7, "All rights reserved."), (7, "All rights reserved."), (None, "Released under the ISC License")]
+    rows = odd_rows() + [(7, "All rights reserved.")] * 2 + [(None, "Released under the ISC License")]
     docs = documents(spark, rows).withColumns({"license": F.lit("old"), "row": F.lit(1)})
     same_rows(scan_licenses(docs).collect(), scanned(rows, TEMPLATES, 0.8))
     assert scan_licenses(documents(spark, [])).isEmpty()

@@ -29,9 +29,12 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, samp
     same_rows(encoded.drop("n_tokens").collect(), [(doc_id, processor.encode(text)) for doc_id, text in clean.items()])
 
 
-@pytest.mark.parametrize(("rows", "kept"), [(corpus.odd_rows(), [6, 18, 19, 19, 19]), ([], [0] * 5)], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "kept"), [(corpus.odd_rows(), [6, 18, 19, 19, 19]), ([], [0] * 5)], ids=["odd", "empty"]
+)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, sample_dir, rows, kept):
-    nulls = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    kinds = {"lang": "string", "source": "string", "n_chars": "bigint"}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
     clashing = dict.fromkeys(("kept", "spans", "n_hit", "ids", "quality"), F.lit("extra"))
     docs = corpus.documents(spark, rows).withColumns(nulls | clashing)
     results = [stage(spark, docs, sample_dir) for _, stage in corpus_pipeline.STAGES]

@@ -29,8 +29,8 @@ def kept_shares(verdicts, sample_dir) -> dict[int, float]:
 
 
 def test_base_rules_on_odd_rows_and_their_limits(spark):
-    half = prose(60, 13) + prose(61, 26) + prose(60, 13)
-    rows = odd_rows() + list(enumerate([prose(62, 49), prose(62, 50), half, prose(60, 13) + prose(61, 25) + prose(60, 13)]))
+    half, over_half = (prose(60, 13) + prose(61, between) + prose(60, 13) for between in (26, 25))
+    rows = odd_rows() + list(enumerate([prose(62, 49), prose(62, 50), half, over_half]))
     assert [base_rules(text)[-1] for _, text in rows[-4:]] == [True, False, False, True]
     docs = documents(spark, rows)
     judged = apply_quality_rules(docs, fit_log_ratios(docs, docs.limit(0))).drop("text")

@@ -22,6 +22,7 @@ from lapsecast.llm.vocabularies import ChunkTable, TokenizerJson, load_vocabular
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, same_rows, sha256
 
 FRAGMENTS = [*" \n\t\r.,'aZé1▁≮ \u0085  　\x1c\x00Σ", "  ", "'s", "the", "<|endoftext|>"]
+PATCHWORK = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 vocabulary = cache(load_vocabulary)
 
 
@@ -42,7 +43,7 @@ def small_table(name: str) -> ChunkTable:
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, WORD_TOKENIZER, BYTE_TOKENIZER])
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.sampled_from(ODD_TEXTS[:10]), max_size=4))
+@given(st.lists(PATCHWORK | st.text() | st.sampled_from(ODD_TEXTS[:10]), max_size=4))
 def test_chunks_give_the_ids_of_whole_texts(name, texts):
     assert vocabulary(name).cuts_at_spaces
     assert small_table(name).encode(pa.array(texts, pa.string())).to_pylist() == list(map(library(name), texts))
@@ -133,8 +134,8 @@ def counted(rows, name):
 
 def test_the_cache_grows_by_distinct_misses_per_tokenizer(spark, tmp_path):
     contents = len({text or "" for _, text in odd_rows()})
-    runs = [(0, BYTE_TOKENIZER, 0), (6, BYTE_TOKENIZER, 5), (99, BYTE_TOKENIZER, contents), (99, PIECE_MODEL, 2 * contents)]
-    for size, name, entries in runs:
+    runs = [(0, BYTE_TOKENIZER, 0), (6, BYTE_TOKENIZER, 5), (99, BYTE_TOKENIZER, contents)]
+    for size, name, entries in [*runs, (99, PIECE_MODEL, 2 * contents)]:
         docs = documents(spark, odd_rows()[:size]).withColumn("digest", F.lit(1))
         same_rows(count_tokens(docs, vocabulary(name), str(tmp_path)).collect(), counted(odd_rows()[:size], name))
         assert pq.read_table(tmp_path).num_rows == entries

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 from collections import Counter
 from datetime import UTC, datetime
+from operator import attrgetter
 
 import pytest
 from hypothesis import given
@@ -15,6 +16,7 @@ from lapsecast.llm.warc import fetch_record, parse_record, read_archives, resolv
 from lapsecast.sources.tables import constant_table
 from tests.llm.corpus import prose, same_rows, stored_rows
 
+SUMMARY = attrgetter("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 # Made-up pages, one of which imitates a record and one a header line.
 PAGES = [
@@ -36,11 +38,12 @@ def pages(spark, rows):
 def records_of(rows, min_bytes=0) -> list[tuple]:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     largest = {payload: page_id for page_id, payload in sorted(row for row in payloads if row[0] is not None)}
-    return [
-        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
-        + (("revisit", largest[payload]) if len(payload) >= min_bytes and page_id != largest[payload] else ("response", None))
-        for page_id, payload in payloads
-    ]
+    records = []
+    for page_id, payload in payloads:
+        revisits = len(payload) >= min_bytes and page_id != largest[payload]
+        kind = ("revisit", largest[payload]) if revisits else ("response", None)
+        records.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    return records
 
 
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=12))
@@ -63,9 +66,10 @@ def test_url_keys(spark):
 @pytest.mark.parametrize("min_bytes", [0, 1])
 def test_odd_pages_round_trip(spark, tmp_path, min_bytes):
     folder = str(tmp_path / "a folder")
-    assert write_archives(pages(spark, PAGES).withColumn("payload", F.lit(1)), folder, NEW_YEAR, min_bytes) == len(PAGES)
+    clashing = pages(spark, PAGES).withColumn("payload", F.lit(1))
+    assert write_archives(clashing, folder, NEW_YEAR, min_bytes) == len(PAGES)
     records = resolve_revisits(read_archives(spark, folder)).collect()
-    same_rows([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records], records_of(PAGES, min_bytes))
+    same_rows(map(SUMMARY, records), records_of(PAGES, min_bytes))
     html = {page_id: (text or "").encode() for page_id, _, text in PAGES}
     for record in records:
         assert record.date == "2024-01-01T00:00:00Z"
@@ -86,14 +90,14 @@ def test_the_format_and_damaged_records(spark, tmp_path):
 
 
 def test_histories_are_in_order_and_a_much_captured_url_is_spread(spark, tmp_path):
-    rows = [(number, f"http://example.org/{number % 2 and number % 37}", str(number % 3 and number)) for number in range(3000)]
+    rows = [(n, f"http://example.org/{n % 2 and n % 37}", str(n % 3 and n)) for n in range(3000)]
     timed = pages(spark, rows).withColumn("seen", F.timestamp_seconds(1_700_000_000 + F.col("page_id") * 7919 % 1000))
     write_archives(timed, str(tmp_path), "seen")
     index = sorted(resolve_revisits(index_captures(read_archives(spark, str(tmp_path)), per_shard=200)).collect())
     order = [(row.url_key, row.timestamp) for row in index]
     assert order == sorted(order) and order[0] == ("org,example)/0", "20231114221320")
     assert max(Counter(row.shard for row in index).values()) < 450
-    same_rows([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in index], records_of(rows))
+    same_rows(map(SUMMARY, index), records_of(rows))
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -13,7 +13,8 @@ texts = st.lists(st.sampled_from(ODD_TEXTS) | st.text("abÄ\x00 .\n\t", max_size
 
 def listed(words: Words) -> list[list[str]]:
     ids, vocabulary = words.encode()
-    return [[word.decode() for word in vocabulary.take(part).to_pylist()] for part in np.split(ids, words.offsets[1:])][:-1]
+    by_text = np.split(ids, words.offsets[1:])[:-1]
+    return [[word.decode() for word in vocabulary.take(part).to_pylist()] for part in by_text]
 
 
 @settings(deadline=None)
