@@ -172,9 +172,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keeps one row of each of the `near_duplicate_groups`, that of the least id, with all its columns.
 
-    Of rows that share that id, the one with the least text stays. Rows without an id all stay.
+    If several rows have that id, one stays for each of their texts. Rows without an id all stay.
     """
     kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
-    row = F.min_by(F.struct(*map(quoted, docs.columns)), F.struct("text", F.to_json(F.struct("*")))).alias("row")
-    chosen = docs.join(kept, "doc_id", "semi").groupBy("doc_id").agg(row).select("row.*")
+    order = F.array(*(F.col(quoted(name)).cast("string") for name in docs.drop("text").columns))
+    row = F.min_by(F.struct(*map(quoted, docs.columns)), order).alias("row")
+    chosen = docs.join(kept, "doc_id", "semi").groupBy("doc_id", F.xxhash64("text")).agg(row).select("row.*")
     return chosen.union(docs.where("doc_id is null"))

@@ -130,7 +130,8 @@ def _repeated_spans(keyed: DataFrame, window: int, per_share: int) -> DataFrame:
     anchor, merged_shares = F.col("anchor"), 1
     while True:
         block = F.when(F.col("text").isNull(), place).otherwise(F.xxhash64(anchor, F.pmod(place, "shares")))
-        blocks = rows.withColumn("anchor", block).repartition("anchor").sortWithinPartitions("anchor")
+        # The full order makes a task that is run again form the same blocks and hand on the same windows.
+        blocks = rows.withColumn("anchor", block).repartition("anchor").sortWithinPartitions("anchor", *_KEY, "start")
         rows = blocks.mapInArrow(partial(_parse_blocks, window, per_share), _PASSAGES)
         if merged_shares >= most_shares:
             return rows.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
