@@ -14,7 +14,7 @@ from lapsecast.llm.decontamination import find_contamination
 from lapsecast.llm.licenses import scan_licenses
 from lapsecast.llm.minhash import Similarity
 from lapsecast.llm.near_duplicates import near_duplicate_groups
-from lapsecast.llm.pieces import decode_pieces, encode_pieces
+from lapsecast.llm.pieces import encode_pieces
 from lapsecast.llm.quality_rules import apply_quality_rules, fit_log_ratios, trusted_documents
 from lapsecast.llm.repeats import remove_repeats
 from lapsecast.llm.token_counts import count_tokens
@@ -48,12 +48,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and a digest of its SentencePiece ids, and a digest of the text they decode to."""
-    model = load_vocabulary(PIECE_MODEL)
-    return encode_pieces(read_table(spark, data_dir), model).select(
+    return encode_pieces(read_table(spark, data_dir), load_vocabulary(PIECE_MODEL), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _list_digest("ids").alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

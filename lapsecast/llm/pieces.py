@@ -3,25 +3,27 @@
 1. Each task turns a block of documents into its distinct words and a *layout*: which word stands where.
 2. The words are shuffled to the shard of the table that their hash names, and segmented there, each once.
    A word that fills a third of the corpus travels once per block, like any other.
-3. The ids are shuffled back to their blocks and joined to the layout by position.
+3. The ids are shuffled to their block's layout and joined to it by position.
 
 Words, ids and layouts travel as compressed planes, so both shuffles together are smaller than the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from sentencepiece import SentencePieceProcessor
 
 from lapsecast.llm.arrays import nest, offsets_of, run_bounds
-from lapsecast.llm.batches import portions, valid_text
+from lapsecast.llm.batches import once, portions, valid_text
 from lapsecast.llm.planes import from_planes, to_planes
 from lapsecast.llm.vocabularies import ChunkTable, PieceModel, join_by_position
 from lapsecast.llm.words import binary_array, hash_slices, text_bytes
@@ -33,11 +35,10 @@ _WORDS_PER_BATCH = 1 << 18
 _LAYOUT = -1
 
 # A row packs lists as their `sizes` and `items`: the bytes of words, the ids of words, or the slots of documents.
-_PACKS = "block bigint, shard int, sizes array<binary>, items array<binary>, homes array<binary>, doc_ids array<bigint>"
-_FRAMES = pa.list_(pa.binary())
-_ARROW_PACKS = pa.schema(
-    {"block": pa.int64(), "shard": pa.int32()}
-    | dict.fromkeys(("sizes", "items", "homes"), _FRAMES)
+# A layout also has the shard that is home to each slot, and the ids of its documents.
+_PACKS = pa.schema(
+    dict.fromkeys(("block", "shard"), pa.int64())
+    | dict.fromkeys(("sizes", "items", "homes"), pa.list_(pa.binary()))
     | {"doc_ids": pa.list_(pa.int64())}
 )
 
@@ -52,42 +53,51 @@ def _unpack(packs: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return sizes, np.concatenate([none, *(from_planes(pack["items"]).view(np.int32) for pack in packs)])
 
 
-def _index_blocks(model: PieceModel, shards: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_block(model: PieceModel, shards: int, docs: pa.RecordBatch) -> Iterator[dict]:
+    chunks, counts = zip(*(model.split(portion["text"]) for portion in portions([docs], "text")))
+    encoded = pa.concat_arrays(chunks).dictionary_encode()
+    # Small slots for frequent words leave the high planes nearly empty.
+    by_frequency = np.argsort(-np.bincount(encoded.indices), kind="stable")
+    words, slots = encoded.dictionary.take(by_frequency), np.argsort(by_frequency).astype(np.int32)[encoded.indices]
+    data, offsets = text_bytes(words)
+    homes = (hash_slices(data, offsets[:-1], offsets[1:]) % shards).astype(np.int32)
+    layout = {"shard": _LAYOUT, "homes": to_planes(homes), "doc_ids": docs["doc_id"].to_pylist()}
+    yield layout | _pack(np.concatenate(counts), slots)
+
+    by_home = np.argsort(homes, kind="stable")
+    for start, end in run_bounds(homes[by_home]):
+        data, offsets = text_bytes(words.take(by_home[start:end]))
+        yield {"shard": homes[by_home[start]]} | _pack(np.diff(offsets), data)
+
+
+def _index_blocks(
+    model: PieceModel, shards: int, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block, docs in zip(count(TaskContext.get().partitionId() << 32), portions(batches, "text", size)):
-        chunks, counts = zip(*(model.split(portion["text"]) for portion in portions([docs], "text")))
-        encoded = pa.concat_arrays(chunks).dictionary_encode()
-        # Small slots for frequent words leave the high planes nearly empty.
-        by_frequency = np.argsort(-np.bincount(encoded.indices), kind="stable")
-        words, slots = encoded.dictionary.take(by_frequency), np.argsort(by_frequency).astype(np.int32)[encoded.indices]
-        data, offsets = text_bytes(words)
-        homes = (hash_slices(data, offsets[:-1], offsets[1:]) % shards).astype(np.int32)
-
-        layout = {"shard": _LAYOUT, "homes": to_planes(homes), "doc_ids": docs["doc_id"].to_pylist()}
-        packs, by_home = [layout | _pack(np.concatenate(counts), slots)], np.argsort(homes, kind="stable")
-        for start, end in run_bounds(homes[by_home]):
-            data, offsets = text_bytes(words.take(by_home[start:end]))
-            packs.append({"shard": homes[by_home[start]]} | _pack(np.diff(offsets), data))
-        yield pa.RecordBatch.from_pylist([pack | {"block": block} for pack in packs], _ARROW_PACKS)
+        packs = [pack | {"block": block} for pack in _index_block(model, shards, docs)]
+        yield pa.RecordBatch.from_pylist(packs, _PACKS)
 
 
 def _segment_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = ChunkTable(model)
     for batch in batches:
-        is_layout = batch["shard"].to_numpy() == _LAYOUT
-        yield batch.filter(is_layout).cast(_ARROW_PACKS)
-        packs = batch.filter(~is_layout).to_pylist()
+        packs = batch.to_pylist()
         firsts = offsets_of([len(from_planes(pack["sizes"])) for pack in packs])
         for start, end in run_bounds(firsts[:-1] // _WORDS_PER_BATCH):
             sizes, data = _unpack(packs[start:end])
             ids, slots = table.look_up(binary_array(data.astype(np.uint8), offsets_of(sizes)))
-            replies = map(ids.take, np.split(slots, firsts[start + 1 : end] - firsts[start]))
-            packed = (_pack(np.diff(reply.offsets), reply.values.to_numpy()) for reply in replies)
-            yield pa.RecordBatch.from_pylist([pack | reply for pack, reply in zip(packs[start:end], packed)], _ARROW_PACKS)
+            found = map(ids.take, np.split(slots, firsts[start + 1 : end] - firsts[start]))
+            replies = (_pack(np.diff(lists.offsets), lists.values.to_numpy()) for lists in found)
+            yield pa.RecordBatch.from_pylist([pack | reply for pack, reply in zip(packs[start:end], replies)], _PACKS)
+
 
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    texts = (None if ids is None else processor.decode(ids) for ids in lists.to_numpy(zero_copy_only=False))
+    return pa.array(texts, pa.string(), size=len(lists))
 
-def _join_back(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout, *replies = sorted((pack for batch in block for pack in batch.to_pylist()), key=lambda pack: pack["shard"])
-    sizes, ids = _unpack(replies)
+
+def _join_back(layout: dict, replies: list[dict]) -> Iterator[pa.RecordBatch]:
+    sizes, ids = _unpack(sorted(replies, key=lambda pack: pack["shard"]))
     table = nest(ids, sizes).take(np.argsort(np.argsort(from_planes(layout["homes"]), kind="stable")))
     counts, slots = _unpack([layout])
     offsets, doc_ids = offsets_of(counts), pa.array(layout["doc_ids"], pa.int64())
@@ -96,28 +106,43 @@ def _join_back(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids[start:end], "ids": joined})
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """For each row, its `doc_id` and the `ids` that the library gives for its whole text, without begin or end.
 
-    Null and empty texts have no ids. Null and repeated ids are carried along, and other columns are ignored.
-    If a piece of the model can cross a space, whole texts take the place of words. `block_bytes` of text
-    are laid out at a time; that never changes the result.
+    With `round_trip`, the same task also decodes them, as `decoded`. Null and empty texts have no ids. Null and
+    repeated document ids are carried along, and other columns are ignored. If a piece of the model can cross a
+    space, whole texts take the place of words. `block_bytes` of text are laid out at a time; that never changes
+    the result.
     """
+
+    def finish(layouts: pa.Table, replies: pa.Table) -> pa.Table:
+        (layout,) = layouts.to_pylist()
+        encoded = pa.Table.from_batches(_join_back(layout, replies.to_pylist()))
+        if not round_trip:
+            return encoded
+        decoded = map(partial(_decode, model.processor()), encoded["ids"].chunks)
+        return encoded.append_column("decoded", pa.chunked_array(decoded))
+
+    shards, schema = task_count(docs.sparkSession), from_arrow_schema(_PACKS)
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     # The order makes a task that is run again form the same blocks.
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).sortWithinPartitions("doc_id", "text")
-    packs = texts.mapInArrow(partial(_index_blocks, model, task_count(docs.sparkSession), block_bytes), _PACKS)
-    sharded = packs.repartition("shard", F.when(F.col("shard") == _LAYOUT, F.col("block")))
-    segmented = sharded.mapInArrow(partial(_segment_words, model), _PACKS)
-    return segmented.groupBy("block").applyInArrow(_join_back, "doc_id bigint, ids array<int>")
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    packs = ordered.mapInArrow(partial(_index_blocks, model, shards, block_bytes), schema)
+    # One shuffle takes the words to their shards and the layouts to where their ids will follow.
+    is_layout = F.col("shard") == _LAYOUT
+    sent = packs.withColumn("place", F.when(is_layout, F.col("block")).otherwise(F.col("shard")))
+    arrived = sent.repartition(shards, "place").withColumn("waits", once(is_layout))
+    segmented = arrived.where("not waits").mapInArrow(partial(_segment_words, model), schema)
+    blocks = arrived.where("waits").groupBy("place").cogroup(segmented.groupBy("block"))
+    return blocks.applyInArrow(finish, "doc_id bigint, ids array<int>" + ", decoded string" * round_trip)
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     """The text that the library decodes from an array of ids; null for a null array. An unknown id is an error."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor()
-        for lists in batches:
-            texts = (None if found is None else processor.decode(found) for found in lists.to_numpy(False))
-            yield pa.array(texts, pa.string(), size=len(lists))
+        return map(partial(_decode, model.processor()), batches)
 
     return F.arrow_udf(decode, "string")(ids)
