@@ -25,10 +25,14 @@ from lapsecast.sources.scratch import staged
 
 CAPTURES_PER_SHARD = 250_000
 
+# These bound the splitters, which go to every task. With more captures than fit, the shards grow instead.
+MAX_SHARDS = 1 << 16
+_SPLITTER_BYTES = 1024
+
 T = TypeVar("T")
 
-_SAMPLES_PER_SHARD = 20
-_SPLITTER_BYTES = 2048
+_SAMPLES_PER_SHARD = 32
+_SPLITTERS_PER_TASK = 4096
 _LINES_PER_BATCH = 10_000
 # The groups are the host without 'www', a port that is not the default, the path and the query.
 _AUTHORITY = r"[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#]*?)\.?(?::(?:80|443)|(:[0-9]+))?(?=[/?#]|$)"
@@ -66,12 +70,13 @@ def merge_runs(runs: Sequence[Iterable[T]]) -> Iterator[T]:
 
 
 def _splitters(runs: DataFrame, per_shard: int) -> list[bytes]:
-    """Evenly spaced lines of a sample whose size follows from the number of shards."""
+    """Evenly spaced lines of a sorted sample. They only spread the work; the order is exact wherever they fall."""
     total = max(runs.count(), 1)
-    shards = max(task_count(runs.sparkSession), -(-total // per_shard))
-    sample = runs.where(F.pmod(F.xxhash64("line"), F.lit(total)) < _SAMPLES_PER_SHARD * shards)
-    lines = sample.select(F.substring("line", 1, _SPLITTER_BYTES).alias("line")).toArrow().sort_by("line")["line"]
-    return lines.take(np.unique(np.arange(1, shards) * len(lines) // shards)).to_pylist() if len(lines) else []
+    shards = min(max(task_count(runs.sparkSession), -(-total // per_shard)), MAX_SHARDS)
+    sample = runs.select("line").where(F.pmod(F.xxhash64("line"), F.lit(total)) < _SAMPLES_PER_SHARD * shards)
+    ordered = sample.repartitionByRange(1 + shards // _SPLITTERS_PER_TASK, "line").sortWithinPartitions("line")
+    spaced = ordered.where(F.monotonically_increasing_id() % _SAMPLES_PER_SHARD == 0).limit(2 * MAX_SHARDS)
+    return sorted(spaced.select(F.substring("line", 1, _SPLITTER_BYTES)).toArrow()[0].to_pylist())
 
 
 def _slice_runs(splitters: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
