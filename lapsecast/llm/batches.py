@@ -57,7 +57,8 @@ def text_function(compute: Callable[..., pa.Array], schema: str, size: int = POR
         batch = pa.record_batch(list(columns), [str(number) for number in range(len(columns))])
         return pa.concat_arrays([compute(*portion.columns) for portion in portions([batch], "0", size)])
 
-    return F.arrow_udf(by_portion, schema)
+    function = F.arrow_udf(by_portion, schema)
+    return lambda text, *others: function((F.col(text) if isinstance(text, str) else text).cast("string"), *others)
 
 
 def once(costly: Column) -> Column:

@@ -40,10 +40,10 @@ def _list_digest(values: str) -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, how many lie in repeated 35-word windows, a digest of the rest, and the spans."""
+    """Per document: its words, how many lie in repeated 35-word windows, and a digest of the rest."""
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     cut = remove_repeats(read_table(spark, data_dir).select("doc_id", "text"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those in a benchmark passage, the number and a digest of the items, and the spans."""
+    """Per document: its words, those in a benchmark passage, and the number and a digest of the items."""
     return find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -86,7 +86,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         _list_digest("item_ids").alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
     )
 
 

@@ -75,7 +75,7 @@ def test_the_job_matches_brute_force_without_a_shuffle(spark, sample_dir, sample
         for (doc_id, _), (n_words, hit, ids) in zip(sample_rows, hits)
     ]
     result = benchmark_contamination(spark, sample_dir)
-    same_rows(result.drop("spans").collect(), expected)
+    same_rows(result.collect(), expected)
     result.explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -73,4 +73,4 @@ def test_the_job_matches_brute_force(spark, sample_dir, sample_rows):
         (doc_id, len(words_of(text)), len(words_of(text)) - len(words), sha256(" ".join(words)))
         for (doc_id, text), words in zip(sample_rows, kept)
     ]
-    same_rows(repeated_passages(spark, sample_dir).drop("spans").collect(), expected)
+    same_rows(repeated_passages(spark, sample_dir).collect(), expected)
