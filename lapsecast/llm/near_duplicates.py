@@ -151,7 +151,7 @@ def near_duplicate_groups(
 
         # An id has more than one text only if rows share it. Its sizes are then bounds.
         sizes = [F.sum("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("least_shingles")]
-        members = keep(_stars(originals, keep).join(originals.groupBy("doc_id").agg(*sizes), "doc_id"))
+        members = keep(_stars(originals, keep).join(linkable.groupBy("doc_id").agg(*sizes), "doc_id"))
         has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
         texts = keep(docs.where(has_words).join(members.select("doc_id"), "doc_id", "semi").distinct())
 
