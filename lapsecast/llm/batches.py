@@ -33,6 +33,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION
     for batch in batches:
         for start, end in run_bounds(_byte_offsets(batch[column]) // size):
             yield batch[start:end]
+        # A worker outlives its task, and would keep what Arrow has freed while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

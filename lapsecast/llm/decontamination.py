@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def _phrase_book(items: pa.RecordBatch, window: int) -> dict:
     return {"vocabulary": vocabulary, "item_ids": items["item_id"], "tables": tables}
 
 
-def _search_shard(shared: Broadcast, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
+def _search_shard(shared: Broadcast, cut: bool, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
     book, words = shared.value, Words(texts, ALPHANUMERIC, lower=True)
     ids, vocabulary = words.encode()
     index = FmIndex(np.insert(ids + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END))
@@ -76,13 +77,15 @@ def _search_shard(shared: Broadcast, texts: pa.Array, earlier: pa.ListArray) ->
     spans = words.span_lists(np.concatenate(starts), np.concatenate(ends))
     owners, items = np.divmod(np.unique(np.concatenate(hits)), item_count)
     item_ids = nest(book["item_ids"].take(items), np.bincount(owners, minlength=len(texts)))
-    return struct_of(n_words=words.counts, n_hit=covered_words(spans), spans=spans, item_ids=item_ids)
+    text = {"text": pc.if_else(texts.is_valid(), Words(texts, ALPHANUMERIC).without(spans), None)} if cut else {}
+    return struct_of(n_words=words.counts, n_hit=covered_words(spans), spans=spans, item_ids=item_ids, **text)
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW,
+    cut: bool = False,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
@@ -90,7 +93,8 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A shorter item
     is one window, and one without words has none. Adds `n_words`, `n_hit`, the merged `spans` of hit words
-    (half-open, from 0) and the sorted, distinct `item_ids` of the items found, as strings.
+    (half-open, from 0) and the sorted, distinct `item_ids` of the items found, as strings. With `cut`, the
+    spans are also cut out of `text`.
 
     Every row comes back, with its other columns; those named like an added one are replaced. Null and empty
     texts have no words. An item with a null id marks words but is not listed. `shard_bytes` of text go into
@@ -101,22 +105,18 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct()
     schema = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
     marked = docs.withColumns({"spans": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
+    for number, (block, following) in enumerate(pairwise(chain(_item_blocks(items, block_bytes), [None]))):
         if number:
             marked = saved(marked, "contamination")
         book = docs.sparkSession.sparkContext.broadcast(_phrase_book(block, window))
-        found = text_function(partial(_search_shard, book), schema, shard_bytes)("text", "spans")
+        cut_now = cut and following is None
+        search = text_function(partial(_search_shard, book, cut_now), schema + ", text string" * cut_now, shard_bytes)
+        found = search("text", "spans")
         item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", found["item_ids"])))
         marked = with_fields(marked, found.withField("item_ids", item_ids))
     return marked
 
 
-def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
-    return Words(texts, ALPHANUMERIC).without(spans)
-
-
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Like `find_contamination`, and cuts the spans out of `text`. Texts without a hit, null too, are unchanged."""
-    hit = F.col("n_hit") > 0
-    cut = text_function(_cut_spans, "string")(F.when(hit, F.col("text")), "spans")
-    return find_contamination(docs, benchmark, window).withColumn("text", F.when(hit, cut).otherwise(F.col("text")))
+    return find_contamination(docs, benchmark, window, cut=True)

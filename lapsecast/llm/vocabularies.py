@@ -94,7 +94,7 @@ class Vocabulary(ABC):
         firsts = np.searchsorted(edges, offsets)
         starts = edges + self.adds_space
         starts[firsts] = offsets
-        return byte_slices(data, starts[:-1], edges[1:]), np.diff(firsts)
+        return byte_slices(data, starts[:-1], edges[1:]).cast(pa.binary()), np.diff(firsts)
 
 
 class PieceModel(Vocabulary):
