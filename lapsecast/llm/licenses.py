@@ -6,17 +6,18 @@ parts that share a bigram with a template of a fitting size reach the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import once
 from lapsecast.llm.license_templates import TEMPLATES
-from lapsecast.sources.tables import constant_table
 
 MIN_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 8 << 20
+OPENING_WORDS = 3
 
 # The holder of a copyright differs from copy to copy, so such a line is left out up to any terms that follow on it.
 _COPYRIGHT = r"copyright[^\p{L}\p{N}\n]*(?:c\)|[0-9]{4})|©|\(c\) *[0-9]{4}"
@@ -29,10 +30,17 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(plain, r"[^a-z \n\p{L}\p{N}]+", " ")
 
 
-def _bigrams(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
-    """One row per distinct word `bigram` of a normalised text, as a hash, with the `size` of that set."""
-    words = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
-    listed = rows.select(*keys, once(words).alias("words")).where(F.size("words") > 1)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+
+
+def _literal(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _bigrams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct `bigram` of the `words`, as a hash, with the `size` of that set."""
+    listed = rows.select(*keys, once(F.col("words")).alias("words")).where(F.size("words") > 1)
     firsts, seconds = (F.slice("words", start, F.size("words") - 1) for start in (1, 2))
     pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
     sets = listed.select(*keys, once(F.array_distinct(pairs)).alias("bigrams"))
@@ -40,13 +48,46 @@ def _bigrams(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
     return sets.select(*keys, size, F.explode_outer("bigrams").alias("bigram"))
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The numbered templates with their `license`, their normalised `words`, and how many these are."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates of more than {MAX_TEMPLATE_CHARACTERS:,} characters cannot be broadcast")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    table = constant_table(spark, numbered, "template int, license string, text string")
-    index = _bigrams(table, ["template", "license"], _normalised(F.col("text")))
-    return index.withColumnRenamed("size", "template_size")
+    numbered = F.posexplode(_literal(list(templates), "array<array<string>>")).alias("template", "pair")
+    named = {"license": F.col("pair")[0], "words": _words(_normalised(F.col("pair")[1]))}
+    table = spark.range(1, numPartitions=1).select(numbered).withColumns(named)
+    return table.select("template", "license", "words", F.size("words").alias("template_length"))
+
+
+def _lengths_by_opening(templates: DataFrame) -> dict[str, list[int]]:
+    opening = F.array_join(F.slice("words", 1, OPENING_WORDS), " ")
+    long_enough = templates.where(F.col("template_length") >= OPENING_WORDS)
+    return dict(sorted(long_enough.groupBy(opening).agg(F.collect_set("template_length")).collect()))
+
+
+def _parts(texts: DataFrame, lengths: Mapping[str, Sequence[int]]) -> DataFrame:
+    """The `words` of each line, paragraph and whole text, and of the excerpts that start with a template's opening.
+
+    The excerpts from one place are one `part`, with a row for each `length` of the templates that open so.
+    """
+    stretches = (
+        r"\s++".join(opening.split()) + rf"(?!\S)(?:\s++\S++){{0,{max(counts) - OPENING_WORDS}}}+"
+        for opening, counts in lengths.items()
+    )
+    # Looking ahead consumes nothing, so an opening within another's excerpt is found too.
+    excerpts = F.regexp_extract_all("text", F.lit(rf"(?<!\S)(?=({'|'.join(stretches) or '(?!)'}))"), 1)
+    layout = F.concat(F.split("text", "\n"), F.split("text", r"\n *\n"), F.array("text"))
+    kinds = F.posexplode(F.array(F.array_distinct(layout), F.array_distinct(excerpts))).alias("kind", "texts")
+    parts = texts.select("row", kinds).select("row", "kind", F.posexplode("texts").alias("number", "text"))
+
+    words, length = _words(F.col("text")), F.col("length")
+    opening = F.array_join(F.slice(words, 1, OPENING_WORDS), " ")
+    cuts = F.when(F.col("kind") == 1, F.try_element_at(_literal(lengths, "map<string, array<int>>"), opening))
+    return parts.withColumn("length", F.explode_outer(cuts)).select(
+        "row",
+        (2 * F.col("number") + F.col("kind")).alias("part"),
+        "length",
+        F.when(length.isNull(), words).otherwise(F.slice(words, 1, length)).alias("words"),
+    )
 
 
 def scan_licenses(
@@ -55,23 +96,29 @@ def scan_licenses(
     """For each row: `doc_id`, the best matching `license`, its Dice `similarity`, and all `licenses` found, sorted.
 
     Every line, every paragraph and the whole text is compared with the `templates`, which are pairs of licence
-    and text. A part counts for its closest template if that reaches `min_percent`. Ties go to the licence that
-    sorts first. A text without a match, like a null or empty one, has no licences and null for the best.
+    and text. Wherever the first three words of a template occur, so is the excerpt of its length from there on,
+    which finds a licence within a line, or across paragraphs in the middle of a text. A part counts for its
+    closest template if that reaches `min_percent`. Ties go to the licence that sorts first.
+
+    A text without a match, like a null or empty one, has no licences and null for the best.
     Rows are judged by their own text, also if their ids are null or repeated. Other columns are ignored.
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"The percentage must be within 1 to 100, not {min_percent}")
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("row"), "text")
     texts = keyed.select("row", once(_normalised(F.col("text"))).alias("text"))
-    pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n *\n"), F.array("text")))
-    parts = texts.select("row", F.posexplode(pieces).alias("part", "text"))
+    known = _template_words(docs.sparkSession, templates)
+    parts = _parts(texts, _lengths_by_opening(known))
 
     # Two sets share at most the smaller one, so most templates are out of reach by their size alone.
     both_sizes = F.col("size") + F.col("template_size")
     within_reach = 200 * F.least("size", "template_size") >= min_percent * both_sizes
-    index = F.broadcast(_template_index(docs.sparkSession, templates))
-    shared = _bigrams(parts, ["row", "part"], F.col("text")).join(index, "bigram").where(within_reach)
-    overlaps = shared.groupBy("row", "part", "template", "license", both_sizes.alias("both_sizes"))
+    as_long = F.col("length").isNull() | (F.col("length") == F.col("template_length"))
+    index = _bigrams(known, ["template", "license", "template_length"])
+    held = _bigrams(parts, ["row", "part", "length"])
+    shared = held.join(F.broadcast(index.withColumnRenamed("size", "template_size")), "bigram")
+    candidates = shared.where(within_reach & as_long)
+    overlaps = candidates.groupBy("row", "part", "template", "license", both_sizes.alias("both_sizes"))
     counted = overlaps.agg(F.size(F.collect_set("bigram")).cast("bigint").alias("common"))
     matches = counted.where(200 * F.col("common") >= min_percent * F.col("both_sizes"))
 

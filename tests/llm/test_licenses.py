@@ -12,21 +12,33 @@ from tests.llm.corpus import documents, edited, odd_rows, prose, same_rows, wind
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
-def bigrams(text: str) -> set[tuple]:
-    return set(windows(re.findall(r"[^\W_]+", text.lower()), 2))
+def words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def dice(these: list[str], those: list[str]) -> float:
+    one, other = set(windows(these, 2)), set(windows(those, 2))
+    return 2 * len(one & other) / (len(one) + len(other))
 
 
 def scanned(rows, templates, threshold) -> list[tuple]:
-    """Compares every part of every text with every template."""
-    sets, results = [(name, bigrams(text)) for name, text in templates], []
-    known = set().union(*(template for _, template in sets))
+    """Compares every part of every text with every template, and every excerpt with those of its length."""
+    worded, results = [(name, words(text)) for name, text in templates], []
+    sets = [(name, set(windows(template, 2))) for name, template in worded]
+    known, lengths = set().union(*(template for _, template in sets)), {}
+    for _, template in worded:
+        lengths.setdefault(tuple(template[:3]), set()).add(len(template))
     for doc_id, text in rows:
-        parts = [*text.split("\n"), *text.split("\n\n"), text] if text else []
+        parts, whole = [*text.split("\n"), *text.split("\n\n"), text] if text else [], words(text or "")
         closest = [
             min((-2 * len(part & template) / (len(part) + len(template)), name) for name, template in sets)
-            for part in map(bigrams, parts)
+            for part in (set(windows(words(part), 2)) for part in parts)
             if part & known
         ]
+        for start, opening in enumerate(windows(whole, 3)):
+            if opening in lengths:
+                fitting = [(name, template) for name, template in worded if len(template) in lengths[opening]]
+                closest.append(min((-dice(whole[start : start + len(own)], own), name) for name, own in fitting))
         found = sorted(match for match in closest if -match[0] >= threshold)
         best = (found[0][1], -found[0][0]) if found else (None, None)
         results.append((doc_id, *best, sorted({name for _, name in found})))
@@ -48,6 +60,28 @@ def test_notices_and_wordings_are_told_apart(spark):
     assert [row.licenses for row in found] == [licenses for _, licenses in cases]
 
 
+def test_a_licence_is_found_wherever_the_lines_and_paragraphs_end(spark):
+    def in_paragraphs(wording: str) -> str:
+        return f"{prose(5, 700)}\n" + wording.replace("\n", "\n *\n * ") + f"\n{prose(6, 700)}"
+
+    def in_one_line(wording: str) -> str:
+        return " ".join(f"{prose(7, 700)} {wording} {prose(8, 700)}".split())
+
+    cases = [(place(text), [name]) for name, text in WORDINGS.items() for place in (in_paragraphs, in_one_line)]
+    cases.append((in_one_line("Licensed under the MIT License. Licensed under the ISC License."), ["ISC", "MIT"]))
+    cases.append((in_one_line("Taxis are licensed under the city charter, and all rights are theirs."), []))
+    cases.append(("Released under the MIT License. " * 50_000, ["MIT"]))
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [licenses for _, licenses in cases]
+
+
+def test_very_long_templates_and_none_at_all(spark):
+    terms = prose(9, 8000)
+    docs = documents(spark, [(1, f"{prose(10, 9000)} {terms} {prose(11, 9000)}")])
+    assert tuple(scan_licenses(docs, [("Long", terms)]).first()) == (1, "Long", 1.0, ["Long"])
+    assert tuple(scan_licenses(docs, []).first()) == (1, None, None, [])
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_size_bounds_lose_no_match(spark, percent):
     draw = random.Random(percent)
