@@ -35,6 +35,11 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.band_rows) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"Sizes must be positive and the percentage within 1 to 100: {self}")
 
+    @property
+    def shared_bands(self) -> float:
+        """In how many bands a pair at the threshold is expected to agree."""
+        return self.bands * (self.percent / 100) ** self.band_rows
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit shingle hashes of each text, with their offsets.

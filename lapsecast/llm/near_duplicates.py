@@ -2,10 +2,12 @@
 
 1. Each document is sketched once. Documents with equal shingle sets are linked at once, and one goes on.
 2. Each bucket of a band gives a *star*: one candidate edge from every member to the least, never all pairs.
-   Stars whose hubs are joined by an edge are merged, so a text is shipped about once, not once per band.
+   Stars whose hubs share several buckets are merged, so a text is shipped about once, not once per band.
 3. The members of a star are compared in full in one task, which returns only links that span its groups.
-4. A star too large for a task is dealt into *tiles* that overlap in a few members. What is then still outside
-   its largest group, and has enough in common with the others to be alike, is compared with all of them.
+4. A star too large for a task is dealt into *tiles*, which all hold its most central member and a few others.
+5. Links that the tiles kept apart are found by a prefix filter (Bayardo, Ma and Srikant, "Scaling up all pairs
+   similarity search", 2007). Members of large stars form new stars by their rarest shingles, which parts the
+   documents that only a common passage brought together. In these, what is outside the largest group meets all.
 
 So two documents that share a bucket and are alike always end in one group, however large the bucket.
 """
@@ -34,6 +36,8 @@ TILE_SHINGLES = 400_000
 # What a member adds to the load of a tile beyond its shingles, and the part of a tile that all tiles of a star share.
 _MEMBER_LOAD = 100
 _OVERLAP = 0.05
+# Stars merge if their hubs share this part of the buckets that two just alike documents do.
+_CLOSE_HUBS = 1 / 3
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
@@ -69,14 +73,21 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return tiles.mapInArrow(partial(_link_tiles, similarity), "node bigint, root bigint")
 
 
-def _stars(originals: DataFrame, keep: Keep) -> DataFrame:
-    """Rows of `star` and `doc_id` such that every bucket of two or more documents lies wholly in one star."""
-    placed = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"))
-    hubs = keep(buckets.where("members > 1").drop("members"))
-    edges = keep(join_salted(placed, hubs, ["bucket"]).select("hub", "doc_id").distinct())
-    merged = edges.groupBy(F.col("doc_id").alias("hub")).agg(F.min("hub").alias("star"))
-    return keep(join_salted(edges, merged, ["hub"]).select("star", "doc_id").distinct())
+def _stars(docs: DataFrame, is_open: Column, to_merge: int, keep: Keep) -> DataFrame:
+    """Rows of `star` and `doc_id` such that each of the documents' `buckets` that `is_open` lies wholly in one star.
+
+    A hub that is in `to_merge` buckets of a smaller hub brings its star along. `company` adds up the sizes of a
+    member's buckets in the star, so among edited copies the original has the most.
+    """
+    placed = docs.withColumn("bucket", F.explode("buckets"))
+    measures = [F.min("doc_id").alias("hub"), F.count("*").alias("company"), is_open.alias("is_open")]
+    hubs = keep(placed.groupBy("bucket").agg(*measures).where("is_open").drop("is_open"))
+    company = F.sum("company").alias("company")
+    meetings = join_salted(placed.select("doc_id", "bucket"), hubs, ["bucket"]).groupBy("hub", "doc_id")
+    edges = keep(meetings.agg(F.count("*").alias("buckets"), company))
+    close = edges.where((F.col("buckets") >= to_merge) | (F.col("hub") == F.col("doc_id")))
+    merged = close.groupBy(F.col("doc_id").alias("hub")).agg(F.min("hub").alias("star"))
+    return join_salted(edges, merged, ["hub"]).groupBy("star", "doc_id").agg(company)
 
 
 def _load() -> Column:
@@ -84,9 +95,9 @@ def _load() -> Column:
 
 
 def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Deals the members of a `large` star into its `parts`, and a few into all of them. Other stars are one tile."""
+    """Deals a `large` star into its `parts`, each with the `centre` and a few others. Other stars are one tile."""
     parts = F.coalesce("parts", F.lit(1))
-    everywhere = F.pmod(F.hash("doc_id"), F.ceil(parts / _OVERLAP)) == 0
+    everywhere = (F.col("doc_id") == F.col("centre")) | (F.pmod(F.hash("doc_id"), F.ceil(parts / _OVERLAP)) == 0)
     own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
     numbers = F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(own)
     tiles = F.transform(numbers, lambda number: F.xxhash64("star", number))
@@ -94,28 +105,32 @@ def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.col("doc_id").alias("group"), tiles.alias("tiles"))
 
 
-def _hopeful_members(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Drops the members that have too many shingles of their own to be like any other, with `shared` for the rest.
+def _rare_shingle_stars(crowd: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Stars in which any two alike documents of different groups meet, with how many shingles are `shared`.
 
-    This takes linear time, and clears out the documents that only a common passage has brought together.
+    A document that needs k shingles in common with a partner has the rarest of them outside its k - 1 most
+    frequent. Shingles that no other group holds cannot be among them, so most documents are left without any.
     """
     shingles = text_function(partial(_shingle_lists, similarity.shingle_words), "array<bigint>")
-    held = texts.join(members, "doc_id", "semi").select("doc_id", F.explode(shingles("text")).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    measured = members.join(own, "doc_id", "left").withColumn("shared", shared)
-    return keep(measured.where(100 * F.col("shared") >= similarity.percent * F.col("least_shingles")).drop("own"))
-
-
-def _second_tiles(members: DataFrame, groups: DataFrame, percent: int, tile_shingles: int, keep: Keep) -> DataFrame:
+    held = texts.join(crowd, "doc_id").select("doc_id", "group", F.explode(shingles("text")).alias("shingle"))
+    is_mixed = F.min("group") < F.max("group")
+    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), is_mixed.alias("is_mixed"))
+    contested = join_salted(held.drop("group"), keep(counted.where("is_mixed").drop("is_mixed")), ["shingle"])
+    rarest_first = F.sort_array(F.collect_set(F.struct("holders", "shingle")))["shingle"]
+    listed = contested.groupBy("doc_id").agg(rarest_first.alias("buckets")).join(crowd, "doc_id")
+    spare = F.size("buckets") - F.ceil(similarity.percent * F.col("least_shingles") / 100)
+    cut = {"shared": F.size("buckets").cast("bigint"), "buckets": F.slice("buckets", 1, (spare + 1).cast("int"))}
+    hopeful = keep(listed.where(spare >= 0).withColumns(cut))
+    return keep(_stars(hopeful, is_mixed, 1, keep).join(hopeful.drop("buckets"), "doc_id"))
+
+
+def _second_tiles(members: DataFrame, percent: int, tile_shingles: int, keep: Keep) -> DataFrame:
     """Tiles in which each member outside the largest group of its star meets every other member."""
     # Even the smallest partner brings shingles that the member lacks, which tightens the bound.
     partners = members.groupBy("star").agg(F.min("least_shingles").alias("partner"))
     least_union = F.col("least_shingles") + F.greatest(F.col("partner") - F.col("shared"), F.lit(0))
     members = join_salted(members, partners, ["star"]).where(100 * F.col("shared") >= percent * least_union)
-    grouped = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    members = keep(grouped.select("star", "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group")))
+    members = keep(members.select("star", "doc_id", "n_shingles", "group"))
 
     loads = members.groupBy("star", "group").agg(_load())
     stars = loads.groupBy("star").agg(
@@ -138,7 +153,7 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A-Z lower-cased. `kept` marks the least id of each group.
     Null texts and texts without words have no shingles and no links. Rows that share an id are one node and
     get one group. A row without an id is never linked: its group is null and it is kept. Other columns are
-    ignored. `tile_shingles` bounds what a task compares at once and never changes the result.
+    ignored. `tile_shingles` bounds what a task compares at once and never costs a link.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketch = text_function(partial(_sketch, similarity), "n_shingles bigint, digest binary, buckets array<bigint>")
@@ -151,18 +166,24 @@ def near_duplicate_groups(
 
         # An id has more than one text only if rows share it. Its sizes are then bounds.
         sizes = [F.sum("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("least_shingles")]
-        members = keep(_stars(originals, keep).join(linkable.groupBy("doc_id").agg(*sizes), "doc_id"))
+        stars = _stars(originals, F.count("*") > 1, round(_CLOSE_HUBS * similarity.shared_bands), keep)
+        members = keep(stars.join(linkable.groupBy("doc_id").agg(*sizes), "doc_id"))
         has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
         texts = keep(docs.where(has_words).join(members.select("doc_id"), "doc_id", "semi").distinct())
 
-        loads = members.groupBy("star").agg(_load()).where(F.col("load") > tile_shingles)
-        large = keep(loads.select("star", F.ceil(F.col("load") / tile_shingles).alias("parts")))
+        centre = F.max(F.struct("company", "doc_id"))["doc_id"].alias("centre")
+        loads = members.groupBy("star").agg(_load(), centre).where(F.col("load") > tile_shingles)
+        large = keep(loads.select("star", "centre", F.ceil(F.col("load") / tile_shingles).alias("parts")))
         copy_links = copies.where("doc_id != root").select(F.col("doc_id").alias("node"), "root")
         groups = connected_components(copy_links.union(_links(_first_tiles(members, large), texts, similarity)), keep)
         if not large.isEmpty():
-            hopeful = _hopeful_members(join_salted(members, large, ["star"], "semi"), texts, similarity, keep)
-            tiles = _second_tiles(hopeful, groups, similarity.percent, tile_shingles, keep)
-            groups = connected_components(groups.union(_links(tiles, texts, similarity)), keep)
+            crowded = join_salted(members, large, ["star"], "semi").dropDuplicates(["doc_id"])
+            placed = crowded.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+            crowd = keep(placed.withColumn("group", F.coalesce("group", "doc_id")).drop("star", "company"))
+            unsettled = _rare_shingle_stars(crowd, texts, similarity, keep)
+            late = keep(_links(_second_tiles(unsettled, similarity.percent, tile_shingles, keep), texts, similarity))
+            if not late.isEmpty():
+                groups = connected_components(groups.union(late), keep)
 
         grouped = sketched.join(groups.toDF("doc_id", "root"), "doc_id", "left")
         component = F.coalesce("root", "doc_id").alias("component_id")

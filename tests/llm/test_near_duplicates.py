@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.llm import near_duplicates as grouping
 from lapsecast.llm.batches import scratch_tables
 from lapsecast.llm.components import connected_components
 from lapsecast.llm.jobs import near_duplicates
@@ -56,6 +57,37 @@ def test_large_stars_lose_no_link(spark):
     same_rows(groups.collect(), similar_groups(rows, 4))
 
 
+def crowded_families() -> list[list[str]]:
+    """Groups of alike texts that fill the same buckets."""
+    passage, original = prose(70, 70), prose(71, 100).split()
+    # Each of these is like the original, but hardly like any other.
+    cloud = [original] + [list(original) for _ in range(500)]
+    for number, words in enumerate(cloud[1:]):
+        for place in random.Random(number).sample(range(100), 2):
+            words[place] = f"edit{number}"
+    twins = [[passage + prose(seed, 30) + ending for ending in ("one", "two")] for seed in range(100, 350)]
+    rivals = [[passage + prose(seed, 30) + str(ending) for ending in range(250)] for seed in (72, 73)]
+    return [list(map(" ".join, cloud)), *twins, *rivals]
+
+
+def test_crowded_buckets_cost_a_few_copies_of_each_text(spark, monkeypatch):
+    families = crowded_families()
+    size = sum(map(len, families))
+    ids = iter(random.Random(2).sample(range(size), size))
+    families = [[(next(ids), text) for text in family] for family in families]
+    copies, compare = [], grouping._links
+
+    def counted(members, *others):
+        copies.append(members.select(F.explode("tiles")).count())
+        return compare(members, *others)
+
+    monkeypatch.setattr(grouping, "_links", counted)
+    groups = grouping.near_duplicate_groups(documents(spark, sum(families, [])), Similarity(4), tile_shingles=4000)
+    expected = [(doc_id, min(family)[0]) for family in families for doc_id, _ in family]
+    same_rows(groups.select("doc_id", "component_id").collect(), expected)
+    assert sum(copies) <= 8 * size
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(50, 200)
     rows = [(3, text), (3, text), (4, edited(text, 0, 1)), (5, None), (6, ""), (None, text)]
