@@ -8,13 +8,14 @@ into bands both ways, and every pair is counted in exactly one of three bounded
 
 1. within a risk band, on the cells themselves;
 2. within a duration band, with risks replaced by their band;
-3. across both, on the grid of bands.
+3. across both, on the grid of bands, which is itself cut into strips if one task cannot hold it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,16 @@ _TALLIES = ("comparable_pairs", "concordant_pairs", "tied_pairs")
 _TALLY_DIGITS = 28
 TALLY_SCHEMA = ", ".join(f"{name} decimal({_TALLY_DIGITS})" for name in _TALLIES)
 
+_NARROWEST_STRIP = 16
+
+
+class Grid(NamedTuple):
+    """Into how many parts risk and duration were cut, and how many of the cells one task should take."""
+
+    bands: int
+    periods: int
+    cells_per_task: int
+
 
 def tally_arrays(cells: Cells) -> dict[str, pa.Array]:
     """The tallies of the pairs among some cells, as the columns of one row."""
@@ -62,26 +73,39 @@ def _cells(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return counted.withColumn("events", F.col("accounts") * F.col("event_flag"))
 
 
-def _tally_bands(coarse: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts all pairs among cells that know only their risk band, so pairs within a band count as tied."""
-    cells = coarse.withColumnRenamed(BAND, "risk")
-    grid = merge_cells(cells, *by, "risk", F.col(PERIOD).alias("duration_days")).withColumn("event_flag", F.lit(1))
-    return tally(cells, by, [PERIOD]).unionByName(tally(grid, by))
+def _corrections(inside: DataFrame) -> DataFrame:
+    """What the tallies inside some bands add to a coarser count, which took all those pairs for ties."""
+    untied = F.col("tied_pairs") - F.col("comparable_pairs")
+    return inside.withColumns({"comparable_pairs": F.lit(0), "tied_pairs": untied})
 
 
-def total_tallies(inside: DataFrame, coarse: DataFrame | None, by: Sequence[str]) -> DataFrame:
+def _tally_bands(coarse: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+    """Counts all pairs among cells that know only their risk band, so pairs within a band count as tied."""
+    cells = coarse.withColumnRenamed(BAND, "risk")
+    tallies = tally(cells, by, [PERIOD])
+    cells = merge_cells(cells, *by, "risk", F.col(PERIOD).alias("duration_days")).withColumn("event_flag", F.lit(1))
+    # Every cut is a band too, which doubles their number.
+    bands, width = 2 * grid.bands, max(_NARROWEST_STRIP, grid.cells_per_task // (2 * grid.periods))
+    while bands > width:
+        strips = cells.withColumn("_strip", F.expr(f"risk DIV {width}"))
+        tallies = tallies.unionByName(_corrections(tally(strips, by, ["_strip"])))
+        cells, bands = merge_cells(strips, *by, F.col("_strip").alias("risk"), *LABEL_COLUMNS), math.ceil(bands / width)
+    return tallies.unionByName(tally(cells, by))
+
+
+def total_tallies(inside: DataFrame, coarse: DataFrame | None, by: Sequence[str], grid: Grid) -> DataFrame:
     """The index from the tallies `inside` risk bands and, if there are several, from their `coarse` cells."""
     comparable, concordant, tied = map(F.col, _TALLIES)
-    parts = inside
-    if coarse is not None:
-        # The coarse count takes every pair within a band for a tie, which the inside count corrects.
-        corrections = inside.withColumns({"comparable_pairs": F.lit(0), "tied_pairs": tied - comparable})
-        parts = _tally_bands(coarse, by).unionByName(corrections)
+    parts = inside if coarse is None else _tally_bands(coarse, by, grid).unionByName(_corrections(inside))
     totals = parts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _TALLIES))
     index = F.try_divide((2 * concordant + tied).cast("double"), (2 * comparable).cast("double"))
     return totals.select(*by, *(F.col(name).cast("long") for name in _TALLIES), index.alias("c_index"))
 
 
+def _periods(size: int, rows_per_task: int) -> int:
+    return max(2, math.ceil((size + 1) / rows_per_task))
+
+
 def _prepare(
     accounts: DataFrame, risks: Mapping[str, Column | str], by: Sequence[str], rows_per_task: int
 ) -> tuple[DataFrame, int]:
@@ -89,7 +113,7 @@ def _prepare(
     narrow = accounts.select(*by, *LABEL_COLUMNS, F.array(*risks.values()).alias("_risks"))
     stored = materialize(narrow)
     size = stored.count()
-    banded = with_bands(stored, "duration_days", math.ceil((size + 1) / rows_per_task), size, PERIOD)
+    banded = with_bands(stored, "duration_days", _periods(size, rows_per_task), size, PERIOD)
     return banded.select("*", F.posexplode("_risks").alias("_risk", "risk")).drop("_risks"), size
 
 
@@ -119,7 +143,8 @@ def concordance(
     keys = ["_risk", *by]
     banded = with_bands(rows, "risk", bands, size * len(risks))
     inside = tally(_cells(banded.where(~is_single_value()), [*keys, BAND, "risk"]), keys, [BAND])
-    return _named(total_tallies(inside, _cells(banded, [*keys, BAND]), keys), list(risks), by, name)
+    grid = Grid(bands, _periods(size, rows_per_task), rows_per_task)
+    return _named(total_tallies(inside, _cells(banded, [*keys, BAND]), keys, grid), list(risks), by, name)
 
 
 def concordance_bounds(
@@ -141,7 +166,8 @@ def concordance_bounds(
     coarse = _cells(banded, ["_risk", BAND])
     # A second count over only the bands of mixed risks tells their undecided pairs from true ties.
     scopes = F.when(is_single_value(), F.lit([False])).otherwise(F.lit([False, True]))
-    tallies = _tally_bands(coarse.withColumn("_mixed_only", F.explode(scopes)), ["_risk", "_mixed_only"])
+    grid = Grid(bands, _periods(size, rows_per_task), rows_per_task)
+    tallies = _tally_bands(coarse.withColumn("_mixed_only", F.explode(scopes)), ["_risk", "_mixed_only"], grid)
     totals = materialize(
         tallies.groupBy("_risk").agg(
             F.expr("sum(IF(_mixed_only, 0, comparable_pairs)) AS pairs"),

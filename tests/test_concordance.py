@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lapsecast.operators import concordance as counting
 from lapsecast.operators import weighted_concordance as packed
 from lapsecast.operators.concordance import concordance, concordance_bounds
 from lapsecast.operators.pair_counts import Cells, count_pairs
@@ -65,6 +66,22 @@ def test_exact_index_per_group(spark, accounts, rows_per_task):
     assert_rows(found, [(name, cohort, *pair_counts(rows), c_index(rows)) for name, cohort, rows in cases])
 
 
+def test_no_task_gets_the_whole_grid_when_all_durations_differ(spark, monkeypatch):
+    rows = spark.range(1500).selectExpr(
+        "hash(id) AS score", "DOUBLE(id) AS duration_days", "INT(id % 3 > 0) AS event_flag"
+    )
+    largest, count = [], counting.tally
+
+    def measured(cells, by, within=()):
+        largest.append(cells.groupBy(*by, *within).count().agg(F.max("count")).first()[0])
+        return count(cells, by, within)
+
+    monkeypatch.setattr(counting, "tally", measured)
+    expected = rows.collect()
+    assert_rows(concordance(rows, {"m": "score"}, rows_per_task=40), [("m", *pair_counts(expected), c_index(expected))])
+    assert max(largest) < len(expected) / 3
+
+
 @pytest.mark.parametrize("kept", ["false", "event_flag = 0"])
 def test_without_pairs_the_index_is_null(spark, accounts, kept):
     rows = spark.createDataFrame(accounts).where(kept)
