@@ -73,6 +73,13 @@ def with_bands(
     return reached.withColumn(name, 2 * F.col(name) - on_a_cut.cast("int"))
 
 
+def banded_if_large(rows: DataFrame, value: str) -> DataFrame:
+    """Stores and counts `rows` for `running_totals`, and adds bands unless one task can sort them all."""
+    stored = materialize(rows)
+    size = stored.count()
+    return with_bands(stored, value, size=size) if size > ROWS_PER_TASK else stored
+
+
 def is_single_value() -> Column:
     """Whether the row's band holds only rows that equal a cut."""
     return F.col(BAND) % 2 == 1
@@ -87,9 +94,15 @@ def running_totals(
 ) -> DataFrame:
     """Adds each sum up to and including the row as NAME, and over its whole group as NAME_total.
 
-    `banded` carries bands that follow `order`, and `order` is unique within a group.
+    `banded` carries bands that follow `order`, unless `banded_if_large` found that it needs none.
+    `order` is unique within a group.
     """
     direction = F.desc if descending else F.asc
+    if BAND not in banded.columns:
+        group = Window.partitionBy(*by).orderBy(*map(direction, order))
+        so_far, whole = (group.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+        totals = {f"{name}_total": F.sum(term).over(whole) for name, term in sums.items()}
+        return banded.withColumns(totals | {name: F.sum(term).over(so_far) for name, term in sums.items()})
     keys = [*by, BAND]
     bands = Window.partitionBy(*by).orderBy(direction(BAND))
     earlier = bands.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,0 +1,19 @@
+"""Estimates over risk sets give the same results when their table of durations is too large for one task."""
+
+import pytest
+
+from lapsecast.operators import ordering
+from lapsecast.plans import evaluation, evaluation_sql, survival, survival_sql
+from tests.helpers import assert_matches_sql
+
+ESTIMATES = {
+    survival.breslow_baseline: survival_sql.BRESLOW_BASELINE,
+    survival.cohort_survival_curves: survival_sql.COHORT_SURVIVAL_CURVES,
+    evaluation.censoring_weighted_brier: evaluation_sql.CENSORING_WEIGHTED_BRIER,
+}
+
+
+@pytest.mark.parametrize("job", ESTIMATES)
+def test_banded_durations(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2)
+    assert_matches_sql(job(spark, awkward_dir), ESTIMATES[job], awkward_dir)
