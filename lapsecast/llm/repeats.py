@@ -9,7 +9,7 @@ content, such that only one of them can match any given passage:
 3. Each block is indexed and its passages are parsed against it (`lempel_ziv`). Words are compared, not
    hashes, so the result is exact.
 4. A frequent anchor is dealt over many blocks. Each hands on one copy of each of that anchor's windows, and
-   these are parsed against each other in further blocks, formed by the whole window.
+   these are parsed against each other in further blocks, formed by a hash of all the window's words.
 """
 
 from __future__ import annotations
@@ -114,11 +114,15 @@ def _parse_blocks(window: int, per_share: int, batches: Iterator[pa.RecordBatch]
         yield _rows(passages, owners, origins[owners] + starts, origins[owners] + ends)
 
         dealt, offsets = np.flatnonzero(shares > 1), words.symbol_offsets
+        if not len(dealt):
+            continue
         handed_on = block.distinct_windows(ranges(offsets[dealt], offsets[dealt + 1] - window), window)
         owners = np.searchsorted(offsets, handed_on, "right") - 1
         starts = handed_on - offsets[owners]
+        # Copies of a window may be spaced differently, so its words and not its bytes say where it goes next.
+        anchors = words.gram_hashes(window)[words.offsets[owners] + starts].view(np.int64)
         texts, starts = _excerpts(words, owners, starts, starts + window), origins[owners] + starts
-        yield _rows(passages, owners, starts, starts + window, 0, -(-shares[owners] // per_share), texts)
+        yield _rows(passages, owners, starts, starts + window, anchors, -(-shares[owners] // per_share), texts)
 
 
 def _repeated_spans(keyed: DataFrame, window: int, per_share: int) -> DataFrame:
@@ -127,15 +131,15 @@ def _repeated_spans(keyed: DataFrame, window: int, per_share: int) -> DataFrame:
     # With the same columns and join type as the final join, both read one shuffle of the documents.
     rows = keyed.join(suspects.drop("shares"), _KEY, "left").mapInArrow(_cut_passages, _PASSAGES)
     place = F.xxhash64(*_KEY, "start", F.spark_partition_id())
-    anchor, merged_shares = F.col("anchor"), 1
+    block = F.when(F.col("text").isNull(), place).otherwise(F.xxhash64("anchor", F.pmod(place, "shares")))
+    merged_shares = 1
     while True:
-        block = F.when(F.col("text").isNull(), place).otherwise(F.xxhash64(anchor, F.pmod(place, "shares")))
         # The full order makes a task that is run again form the same blocks and hand on the same windows.
         blocks = rows.withColumn("anchor", block).repartition("anchor").sortWithinPartitions("anchor", *_KEY, "start")
         rows = blocks.mapInArrow(partial(_parse_blocks, window, per_share), _PASSAGES)
         if merged_shares >= most_shares:
             return rows.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        anchor, merged_shares = F.col("text"), merged_shares * per_share
+        merged_shares *= per_share
 
 
 def _cut_spans(texts: pa.Array, found: pa.ListArray) -> pa.StructArray:

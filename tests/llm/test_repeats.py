@@ -52,6 +52,21 @@ def test_frequent_anchors_are_dealt_out_without_losing_a_repeat(spark, window):
     assert_exact(spark, list(enumerate(texts)), window, per_share=3)
 
 
+@pytest.mark.parametrize("per_share", [3, 8])
+def test_differently_spaced_copies_of_a_frequent_anchor_meet(spark, shuffle_partitions, per_share):
+    footer, gaps = prose(21, 34), ["\n", "\t", "  "]
+    texts = [f"{footer} end{number}" for number in range(24)]
+    texts += [text.replace(" ", gaps[number % 3]) for number, text in enumerate(texts)] + [f"{footer} alone"]
+    # Small blocks in one partition are parsed together, which would let the copies meet by chance.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    shuffle_partitions(16)
+    spark.conf.set(coalesce, "false")
+    try:
+        assert_exact(spark, list(enumerate(texts)), 35, per_share=per_share)
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_spacing_spans_and_other_columns(spark):
     docs = documents(spark, [(1, " keep\n a b\tc  this\n"), (2, "a b c"), (3, " as  it is ")])
     cut = remove_repeats(docs.withColumns({"spans": F.lit("old"), "start": F.lit(7), "a.b": F.lit(8)}), 3)
