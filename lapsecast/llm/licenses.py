@@ -2,14 +2,17 @@
 
 Everything is a built-in expression. The templates' bigrams are broadcast as an inverted index, so only
 parts that share a bigram with a template of a fitting size reach the shuffle.
+
+Windows are found by a prefix filter: one that is close to a template lacks only so many of its bigrams, so it
+holds one of any larger number of them. Only the surroundings of these are searched, which loses no match.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import once
@@ -17,7 +20,9 @@ from lapsecast.llm.license_templates import TEMPLATES
 
 MIN_PERCENT = 80
 MAX_TEMPLATE_CHARACTERS = 8 << 20
-OPENING_WORDS = 3
+
+# Overlapping matches meet in blocks of this many words. It bounds a group and never changes the result.
+_BLOCK_WORDS = 64
 
 # The holder of a copyright differs from copy to copy, so such a line is left out up to any terms that follow on it.
 _COPYRIGHT = r"copyright[^\p{L}\p{N}\n]*(?:c\)|[0-9]{4})|©|\(c\) *[0-9]{4}"
@@ -38,12 +43,17 @@ def _literal(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _bigrams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct `bigram` of the `words`, as a hash, with the `size` of that set."""
+def _bigram_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashed `bigrams` of the `words`, in order, for the rows that have any."""
     listed = rows.select(*keys, once(F.col("words")).alias("words")).where(F.size("words") > 1)
     firsts, seconds = (F.slice("words", start, F.size("words") - 1) for start in (1, 2))
     pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
-    sets = listed.select(*keys, once(F.array_distinct(pairs)).alias("bigrams"))
+    return listed.select(*keys, pairs.alias("bigrams"))
+
+
+def _bigrams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct `bigram` of the `words`, as a hash, with the `size` of that set."""
+    sets = _bigram_lists(rows, keys).select(*keys, once(F.array_distinct("bigrams")).alias("bigrams"))
     size = F.size("bigrams").cast("bigint").alias("size")
     return sets.select(*keys, size, F.explode_outer("bigrams").alias("bigram"))
 
@@ -58,36 +68,89 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return table.select("template", "license", "words", F.size("words").alias("template_length"))
 
 
-def _lengths_by_opening(templates: DataFrame) -> dict[str, list[int]]:
-    opening = F.array_join(F.slice("words", 1, OPENING_WORDS), " ")
-    long_enough = templates.where(F.col("template_length") >= OPENING_WORDS)
-    return dict(sorted(long_enough.groupBy(opening).agg(F.collect_set("template_length")).collect()))
-
+def _close_enough(counted: DataFrame, min_percent: int) -> DataFrame:
+    """The rows with enough bigrams in `common` for `both_sizes`, each with a `match` that sorts the closest first."""
+    match = F.struct((-2 * F.col("common") / F.col("both_sizes")).alias("negated"), "license")
+    reaches = 200 * F.col("common").cast("bigint") >= min_percent * F.col("both_sizes").cast("bigint")
+    return counted.where(reaches).withColumn("match", match)
 
-def _parts(texts: DataFrame, lengths: Mapping[str, Sequence[int]]) -> DataFrame:
-    """The `words` of each line, paragraph and whole text, and of the excerpts that start with a template's opening.
 
-    The excerpts from one place are one `part`, with a row for each `length` of the templates that open so.
-    """
-    stretches = (
-        r"\s++".join(opening.split()) + rf"(?!\S)(?:\s++\S++){{0,{max(counts) - OPENING_WORDS}}}+"
-        for opening, counts in lengths.items()
-    )
-    # Looking ahead consumes nothing, so an opening within another's excerpt is found too.
-    excerpts = F.regexp_extract_all("text", F.lit(rf"(?<!\S)(?=({'|'.join(stretches) or '(?!)'}))"), 1)
+def _part_matches(texts: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
+    """The closest `match` of each line, paragraph and whole text that has one."""
     layout = F.concat(F.split("text", "\n"), F.split("text", r"\n *\n"), F.array("text"))
-    kinds = F.posexplode(F.array(F.array_distinct(layout), F.array_distinct(excerpts))).alias("kind", "texts")
-    parts = texts.select("row", kinds).select("row", "kind", F.posexplode("texts").alias("number", "text"))
-
-    words, length = _words(F.col("text")), F.col("length")
-    opening = F.array_join(F.slice(words, 1, OPENING_WORDS), " ")
-    cuts = F.when(F.col("kind") == 1, F.try_element_at(_literal(lengths, "map<string, array<int>>"), opening))
-    return parts.withColumn("length", F.explode_outer(cuts)).select(
-        "row",
-        (2 * F.col("number") + F.col("kind")).alias("part"),
-        "length",
-        F.when(length.isNull(), words).otherwise(F.slice(words, 1, length)).alias("words"),
-    )
+    parts = texts.select("row", F.posexplode(F.array_distinct(layout)).alias("part", "text"))
+    held = _bigrams(parts.withColumn("words", _words(F.col("text"))), ["row", "part"])
+    index = _bigrams(known, ["template", "license"]).withColumnRenamed("size", "template_size")
+
+    # Two sets share at most the smaller one, so most templates are out of reach by their size alone.
+    both_sizes = F.col("size") + F.col("template_size")
+    within_reach = 200 * F.least("size", "template_size") >= min_percent * both_sizes
+    candidates = held.join(F.broadcast(index), "bigram").where(within_reach)
+    overlaps = candidates.groupBy("row", "part", "template", "license", both_sizes.alias("both_sizes"))
+    matches = _close_enough(overlaps.agg(F.size(F.collect_set("bigram")).alias("common")), min_percent)
+    return matches.groupBy("row", "part").agg(F.min("match").alias("match")).drop("part")
+
+
+def _needed(size: Column, min_percent: int) -> Column:
+    """The fewest of a template's `size` bigrams that a match holds, which is when it holds no others."""
+    return F.ceil(min_percent * size.cast("bigint") / (200 - min_percent))
+
+
+def _rarest_bigrams(known: DataFrame, min_percent: int) -> DataFrame:
+    """For each template, one `bigram` more than a match can lack: those of few templates and long words first."""
+    listed = _bigram_lists(known.withColumn("spelt", F.col("words")), ["template", "spelt"])
+    letters = F.length(F.concat(F.get("spelt", "place"), F.get("spelt", F.col("place") + 1)))
+    placed = listed.select("template", "spelt", F.posexplode_outer("bigrams").alias("place", "bigram"))
+    bigrams = placed.groupBy("template", "bigram").agg(F.max(letters).alias("letters"))
+    counted = bigrams.withColumn("holders", F.count("*").over(Window.partitionBy("bigram")))
+    own = Window.partitionBy("template")
+    rank = F.row_number().over(own.orderBy(F.desc("holders"), "letters", "bigram"))
+    ranked = counted.withColumns({"rank": rank, "size": F.count("*").over(own)})
+    return ranked.where(F.col("rank") >= _needed(F.col("size"), min_percent)).select("template", "bigram")
+
+
+def _window_matches(texts: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
+    """Each `match` of a template with the words from any `start` to `end`: as many as it has, or as are left."""
+    sets = _bigram_lists(known, ["template", "license", "template_length"])
+    sets = sets.withColumn("own", F.array_distinct("bigrams")).drop("bigrams")
+    listed = _bigram_lists(texts.withColumn("words", _words(F.col("text"))), ["row"])
+    placed = listed.select("*", F.posexplode_outer("bigrams").alias("place", "bigram"))
+    hits = placed.join(F.broadcast(_rarest_bigrams(known, min_percent)), "bigram").join(F.broadcast(sets), "template")
+
+    # Hits within one tile of a template's length share a stretch, which holds every window around any of them.
+    length, start, origin = F.col("template_length"), F.col("start"), F.col("origin")
+    tiled = hits.withColumn("tile", F.col("place") - F.col("place") % length)
+    tiled = tiled.withColumn("origin", F.greatest(F.col("tile") - length + 2, F.lit(0)))
+    stretch = once(F.slice("bigrams", origin + 1, F.col("tile") + 2 * length - 2 - origin)).alias("stretch")
+    stretches = tiled.select("row", *sets.columns, "tile", "origin", stretch)
+    promising = stretches.where(F.size(F.array_intersect("stretch", "own")) >= _needed(F.size("own"), min_percent))
+
+    starts = F.sequence(origin, F.least(F.col("tile") + length, origin + F.size("stretch")) - 1)
+    windows = promising.distinct().withColumn("start", F.explode(starts))
+    held = windows.withColumn("held", once(F.array_distinct(F.slice("stretch", start - origin + 1, length - 1))))
+    counted = held.withColumn("common", once(F.size(F.array_intersect("held", "own"))))
+    matches = _close_enough(counted.withColumn("both_sizes", F.size("held") + F.size("own")), min_percent)
+    end = F.least(start + length - 1, origin + F.size("stretch")).alias("end")
+    return matches.select("row", "template", "template_length", "start", end, "match")
+
+
+def _closest_windows(matches: DataFrame) -> DataFrame:
+    """Leaves out the matches that are only a closer one shifted, or taken for a similar licence."""
+    # Starts up to half a template apart are less than 1 apart in this order, and all others more.
+    order = F.col("start") / (F.floor(F.col("template_length") / 2) + 0.5)
+    nearby = Window.partitionBy("row", "template").orderBy(order).rangeBetween(-1, 1)
+    peaks = matches.withColumn("least", F.min("match.negated").over(nearby)).where("match.negated = least")
+
+    middle = F.floor((F.col("start") + F.col("end")) / 2).alias("middle")
+    blocks = F.sequence(*(F.floor(F.col(name) / _BLOCK_WORDS) for name in ("start", "end")))
+    by_block = peaks.withColumn("block", F.explode(blocks)).groupBy("row", "block")
+    met = by_block.agg(F.collect_set(F.struct("start", "end", middle, "match")).alias("peaks"))
+
+    def stands(peak: Column) -> Column:
+        lost = F.exists("peaks", lambda rival: peak.middle.between(rival.start, rival.end) & (rival.match < peak.match))
+        return (F.floor(peak.middle / _BLOCK_WORDS) == F.col("block")) & ~lost
+
+    return met.select("row", F.explode(F.filter("peaks", stands)["match"]).alias("match"))
 
 
 def scan_licenses(
@@ -96,9 +159,10 @@ def scan_licenses(
     """For each row: `doc_id`, the best matching `license`, its Dice `similarity`, and all `licenses` found, sorted.
 
     Every line, every paragraph and the whole text is compared with the `templates`, which are pairs of licence
-    and text. Wherever the first three words of a template occur, so is the excerpt of its length from there on,
-    which finds a licence within a line, or across paragraphs in the middle of a text. A part counts for its
-    closest template if that reaches `min_percent`. Ties go to the licence that sorts first.
+    and text, and counts for its closest template if that reaches `min_percent`. Each template is also compared
+    with the window of its length from every word on, which finds a licence within a line, or across paragraphs
+    in the middle of a text. Of those windows, a template's best within half its length are kept, and each counts
+    unless a closer one covers its middle word. Ties go to the licence that sorts first.
 
     A text without a match, like a null or empty one, has no licences and null for the best.
     Rows are judged by their own text, also if their ids are null or repeated. Other columns are ignored.
@@ -108,23 +172,9 @@ def scan_licenses(
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("row"), "text")
     texts = keyed.select("row", once(_normalised(F.col("text"))).alias("text"))
     known = _template_words(docs.sparkSession, templates)
-    parts = _parts(texts, _lengths_by_opening(known))
-
-    # Two sets share at most the smaller one, so most templates are out of reach by their size alone.
-    both_sizes = F.col("size") + F.col("template_size")
-    within_reach = 200 * F.least("size", "template_size") >= min_percent * both_sizes
-    as_long = F.col("length").isNull() | (F.col("length") == F.col("template_length"))
-    index = _bigrams(known, ["template", "license", "template_length"])
-    held = _bigrams(parts, ["row", "part", "length"])
-    shared = held.join(F.broadcast(index.withColumnRenamed("size", "template_size")), "bigram")
-    candidates = shared.where(within_reach & as_long)
-    overlaps = candidates.groupBy("row", "part", "template", "license", both_sizes.alias("both_sizes"))
-    counted = overlaps.agg(F.size(F.collect_set("bigram")).cast("bigint").alias("common"))
-    matches = counted.where(200 * F.col("common") >= min_percent * F.col("both_sizes"))
-
-    closest = F.min(F.struct((-2 * F.col("common") / F.col("both_sizes")).alias("negated"), "license")).alias("best")
-    found = matches.groupBy("row", "part").agg(closest).groupBy("row")
-    summary = found.agg(F.min("best").alias("best"), F.sort_array(F.collect_set("best.license")).alias("licenses"))
+    windows = _closest_windows(_window_matches(texts, known, min_percent))
+    found = _part_matches(texts, known, min_percent).unionByName(windows).groupBy("row")
+    summary = found.agg(F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses"))
     return keyed.drop("text").join(summary, "row", "left").select(
         "row.doc_id",
         "best.license",

@@ -16,30 +16,38 @@ def words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def dice(these: list[str], those: list[str]) -> float:
-    one, other = set(windows(these, 2)), set(windows(those, 2))
-    return 2 * len(one & other) / (len(one) + len(other))
+def closest_windows(whole: list[str], sets: list[tuple], threshold: float) -> list[tuple]:
+    """Slides every template over every word, and gives the best matches that no closer one covers."""
+    bigrams, peaks = windows(whole, 2), []
+    present = set(bigrams)
+    for name, length, own in sets:
+        if own & present:
+            parts = (set(bigrams[start : start + length - 1]) for start in range(len(bigrams)))
+            scores = [2 * len(part & own) / (len(part) + len(own)) for part in parts]
+            peaks += [
+                ((-score, name), start, min(start + length, len(whole)) - 1)
+                for start, score in enumerate(scores)
+                if score >= threshold and score == max(scores[max(start - length // 2, 0) : start + length // 2 + 1])
+            ]
+    return [
+        match
+        for match, start, end in peaks
+        if not any(other < match and first <= (start + end) // 2 <= last for other, first, last in peaks)
+    ]
 
 
 def scanned(rows, templates, threshold) -> list[tuple]:
-    """Compares every part of every text with every template, and every excerpt with those of its length."""
-    worded, results = [(name, words(text)) for name, text in templates], []
-    sets = [(name, set(windows(template, 2))) for name, template in worded]
-    known, lengths = set().union(*(template for _, template in sets)), {}
-    for _, template in worded:
-        lengths.setdefault(tuple(template[:3]), set()).add(len(template))
+    """Compares every part of every text with every template, and every window with those of its length."""
+    sets = [(name, len(words(text)), set(windows(words(text), 2))) for name, text in templates]
+    known, results = set().union(*(template for _, _, template in sets)), []
     for doc_id, text in rows:
         parts, whole = [*text.split("\n"), *text.split("\n\n"), text] if text else [], words(text or "")
         closest = [
-            min((-2 * len(part & template) / (len(part) + len(template)), name) for name, template in sets)
+            min((-2 * len(part & template) / (len(part) + len(template)), name) for name, _, template in sets)
             for part in (set(windows(words(part), 2)) for part in parts)
             if part & known
         ]
-        for start, opening in enumerate(windows(whole, 3)):
-            if opening in lengths:
-                fitting = [(name, template) for name, template in worded if len(template) in lengths[opening]]
-                closest.append(min((-dice(whole[start : start + len(own)], own), name) for name, own in fitting))
-        found = sorted(match for match in closest if -match[0] >= threshold)
+        found = sorted(match for match in closest + closest_windows(whole, sets, threshold) if -match[0] >= threshold)
         best = (found[0][1], -found[0][0]) if found else (None, None)
         results.append((doc_id, *best, sorted({name for _, name in found})))
     return results
@@ -75,6 +83,19 @@ def test_a_licence_is_found_wherever_the_lines_and_paragraphs_end(spark):
     assert [row.licenses for row in found] == [licenses for _, licenses in cases]
 
 
+def test_a_licence_is_found_whichever_of_its_words_differ(spark):
+    library = WORDINGS["LGPL-2.1"].replace("program", "library").replace("\n", "\n\n")
+    cases = [(library, ["LGPL-2.1"]), ("available under CC BY-SA 4.0", ["CC-BY-SA-4.0"])]
+    cases.append((f"{WORDINGS['MIT']} pictures under CC BY-NC 4.0", ["CC-BY-NC-4.0", "MIT"]))
+    # The damage to the wordings is made up for the test.
+    for seed, name in enumerate(sorted(WORDINGS.keys() - {RESERVED})):
+        cases.append((edited(WORDINGS[name].split(" ", 1)[1], seed, 1), [name]))
+    rows = [(number, f"{prose(12, 700)} and {text} and {prose(13, 700)}") for number, (text, _) in enumerate(cases)]
+    found = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [licenses for _, licenses in cases]
+    same_rows(found, scanned(rows, TEMPLATES, 0.8))
+
+
 def test_very_long_templates_and_none_at_all(spark):
     terms = prose(9, 8000)
     docs = documents(spark, [(1, f"{prose(10, 9000)} {terms} {prose(11, 9000)}")])
