@@ -29,10 +29,16 @@ _COPYRIGHT = r"copyright[^\p{L}\p{N}\n]*(?:c\)|[0-9]{4})|©|\(c\) *[0-9]{4}"
 _HOLDER = rf"(?m)^[^\p{{L}}\n]*?(?:{_COPYRIGHT}).*?(?=all rights|licen[cs]|$)"
 
 
-def _normalised(text: Column) -> Column:
-    """Lower case, one spelling of 'license', no copyright holders, and a space for all but words and line breaks."""
-    plain = F.replace(F.regexp_replace(F.lower(text), _HOLDER, ""), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(plain, r"[^a-z \n\p{L}\p{N}]+", " ")
+def _readings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each `text` in lower case, with one spelling of 'license' and a space for all but words and line breaks.
+
+    Nothing tells for sure where a holder ends, so a text with any has one `reading` without them and one with.
+    """
+    lowered = rows.select(*keys, once(F.lower("text")).alias("text"))
+    both = F.array_distinct(F.array(F.regexp_replace("text", _HOLDER, ""), "text"))
+    readings = lowered.select(*keys, F.posexplode(both).alias("reading", "text"))
+    plain = F.regexp_replace(F.replace("text", F.lit("licence"), F.lit("license")), r"[^a-z \n\p{L}\p{N}]+", " ")
+    return readings.select(*keys, "reading", once(plain).alias("text"))
 
 
 def _words(text: Column) -> Column:
@@ -63,8 +69,9 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates of more than {MAX_TEMPLATE_CHARACTERS:,} characters cannot be broadcast")
     numbered = F.posexplode(_literal(list(templates), "array<array<string>>")).alias("template", "pair")
-    named = {"license": F.col("pair")[0], "words": _words(_normalised(F.col("pair")[1]))}
-    table = spark.range(1, numPartitions=1).select(numbered).withColumns(named)
+    named = {"license": F.col("pair")[0], "text": F.col("pair")[1]}
+    texts = _readings(spark.range(1, numPartitions=1).select(numbered).withColumns(named), ["template", "license"])
+    table = texts.withColumns({"template": 2 * F.col("template") + F.col("reading"), "words": _words(F.col("text"))})
     return table.select("template", "license", "words", F.size("words").alias("template_length"))
 
 
@@ -170,10 +177,10 @@ def scan_licenses(
     if not 0 < min_percent <= 100:
         raise ValueError(f"The percentage must be within 1 to 100, not {min_percent}")
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("row"), "text")
-    texts = keyed.select("row", once(_normalised(F.col("text"))).alias("text"))
+    texts = _readings(keyed, ["row"]).select(F.struct("row", "reading").alias("row"), "text")
     known = _template_words(docs.sparkSession, templates)
     windows = _closest_windows(_window_matches(texts, known, min_percent))
-    found = _part_matches(texts, known, min_percent).unionByName(windows).groupBy("row")
+    found = _part_matches(texts, known, min_percent).unionByName(windows).groupBy(F.col("row.row").alias("row"))
     summary = found.agg(F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses"))
     return keyed.drop("text").join(summary, "row", "left").select(
         "row.doc_id",

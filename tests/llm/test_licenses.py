@@ -96,6 +96,14 @@ def test_a_licence_is_found_whichever_of_its_words_differ(spark):
     same_rows(found, scanned(rows, TEMPLATES, 0.8))
 
 
+def test_terms_on_the_line_of_a_copyright_notice_are_found(spark):
+    # The holders are made up.
+    holders = {"ISC": "Example Widgets", "BSD-2-Clause": prose(14, 300), "BSD-3-Clause": "Example"}
+    texts = [" ".join(f"Copyright (c) 2020 {holder}. {WORDINGS[name]}".split()) for name, holder in holders.items()]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    same_rows(found.collect(), [(number, name, 1.0, [name]) for number, name in enumerate(holders)])
+
+
 def test_very_long_templates_and_none_at_all(spark):
     terms = prose(9, 8000)
     docs = documents(spark, [(1, f"{prose(10, 9000)} {terms} {prose(11, 9000)}")])
