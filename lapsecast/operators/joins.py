@@ -22,6 +22,9 @@ _PIECES_PER_TASK = 4
 _SAMPLE = 0.01
 _SAMPLED_PER_PIECE = 5
 
+# The most 64-bit words of a Bloom filter. More keys make it less selective, not larger.
+FILTER_WORDS = 1 << 20
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     """Collects a result that is small by nature, and fails rather than cut it short if it is not."""
@@ -31,6 +34,21 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Adds `flag`: true for every row that equals one of `keys` in their columns, nulls included, and for some others.
+
+    The keys are broadcast as a Bloom filter, so `rows` is not shuffled. The columns must agree in type.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    place = {
+        "_word": F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})"),
+        "_bits": F.expr(f"shiftleft(1L, INT({digest} & 63)) | shiftleft(1L, INT(shiftright({digest}, 6) & 63))"),
+    }
+    words = keys.withColumns(place).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    looked_up = rows.withColumns(place).join(F.broadcast(words), "_word", "left")
+    return looked_up.select(*map(quoted, rows.columns), F.expr("(coalesce(_set, 0) & _bits) = _bits").alias(flag))
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int | None = None
 ) -> DataFrame:

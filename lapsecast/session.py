@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +22,9 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# A task groups this many narrow rows in memory, even if they all differ.
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Starts or joins a session. Without `master`, the one given to spark-submit applies."""
@@ -33,6 +37,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def grouping_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to group so many rows without spilling."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / GROUPED_ROWS_PER_TASK))
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> Iterator[T]:
     """Runs independent Spark actions together, so none idles the cluster, and yields their results in order."""
     if len(actions) == 1:

@@ -2,29 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date, timedelta
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.operators.joins import join_lookup
+from lapsecast.functions.numbers import number_array
+from lapsecast.operators.joins import flag_possible_matches, join_lookup
 from lapsecast.operators.retention import SegmentRules, with_segments
 from lapsecast.operators.validation import valid_scores
+from lapsecast.session import grouping_tasks
 from lapsecast.settings import MISSING, STUDY, Period, Study
 from lapsecast.sources.merged_table import MergedTable
 from lapsecast.sources.scratch import staged, work_folder
 from lapsecast.sources.wallet import WalletData
-from lapsecast.streaming.runner import Pace, drain, drain_into
+from lapsecast.streaming.runner import Pace, drain
 
 # There is no transaction id, so rows that agree in all of these are one transaction.
 _CONTENT = ["src_account", "dst_account", "trx_datetime", "trx_type", "trx_amt"]
 _FLAG = ["run_date", "account_id"]
 
 
-def _sightings(transactions: DataFrame, period: Period) -> DataFrame:
-    """Every row as a sighting of kind 'row', and each transaction once as 'first' and, if ever, as 'punctual'."""
-    rows = transactions.where(period.holds_time("trx_datetime")).withColumn("trx_amt", F.col("trx_amt") + 0.0)
-    kinds = F.expr("IF(file_date > DATE(trx_datetime), array('first'), array('first', 'punctual'))")
-    once = rows.select(*_CONTENT, F.explode(kinds).alias("kind")).dropDuplicates()
-    return once.union(rows.select(*_CONTENT, F.lit("row")))
+def _dealt_by_day(rows: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:
+    """Deals the rows evenly to numbered tasks. Copies share a `task`, and a task has few days to write."""
+    period, total = Period(min(day_sizes), max(day_sizes)), sum(day_sizes.values())
+    sizes = [day_sizes.get(period.first + timedelta(days=n), 0) for n in range(period.days)]
+    day = F.datediff(F.col("trx_datetime").cast("date"), F.lit(period.first))
+    start, size = (F.get(number_array(each, "bigint"), day) for each in (accumulate(sizes, initial=0), sizes))
+    position, tasks = start + F.pmod(F.xxhash64(*_CONTENT), size), grouping_tasks(rows.sparkSession, total)
+    return rows.withColumn("task", (position * tasks / total).cast("int")).repartitionById(tasks, "task")
+
+
+def _sightings(arrived: DataFrame, earlier: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:
+    """Each transaction that arrived, with its `rows`, and whether these hold its `first` and its first `punctual` one.
+
+    Of the `earlier` sightings on the same days, only those that may have come again are shuffled.
+    """
+    known = flag_possible_matches(earlier, arrived.select(_CONTENT), "recurs").where("recurs")
+    both = arrived.withColumn("is_new", F.lit(True)).union(known.select(*arrived.columns, F.lit(False)))
+    transactions = _dealt_by_day(both, day_sizes).groupBy("task", *_CONTENT).agg(
+        F.count_if("is_new").alias("rows"),
+        F.bool_and("is_new").alias("first"),
+        F.expr("bool_or(punctual) AND NOT bool_or(punctual AND NOT is_new) AS punctual"),
+    )
+    return transactions.where(F.col("rows") > 0).drop("task")
 
 
 def _volume_changes(sightings: DataFrame) -> DataFrame:
@@ -33,12 +56,12 @@ def _volume_changes(sightings: DataFrame) -> DataFrame:
         F.col("trx_datetime").cast("date").alias("activity_date"),
         F.coalesce("trx_type", F.lit(MISSING)).alias("trx_type"),
     )
-    rows, first, punctual = (F.count_if(F.col("kind") == kind) for kind in ("row", "first", "punctual"))
+    rows, first, punctual = F.sum("rows"), F.count_if("first"), F.count_if("punctual")
     return days.agg(
         first.alias("txns"),
         (rows - first).alias("repeats"),
         (first - punctual).alias("late_txns"),
-        F.expr("coalesce(sum(IF(kind = 'first', trx_amt, NULL)), 0) AS amt_sum"),
+        F.expr("coalesce(sum(IF(first, trx_amt, NULL)), 0) AS amt_sum"),
     )
 
 
@@ -52,13 +75,27 @@ def stream_daily_type_volume(
 ) -> DataFrame:
     """Keeps the feed's volume per day and type, without redeliveries, in the table `daily_volume`.
 
-    A redelivery can come at any time, so the state store remembers every transaction of the study's span.
-    It lies on disk, and a batch only looks up its own rows there.
+    A redelivery can come at any time, so the table `sightings` remembers every transaction of the study's span.
+    A batch scans only the days there that it has rows for, and adds only its own transactions.
     """
-    path = f"{work_folder(spark, work_dir, 'stream')}/daily_volume"
-    sightings = _sightings(WalletData(spark, data_dir).transaction_stream(pace.max_bytes_per_batch), study.span)
-    table = MergedTable(spark, path, _volume_changes(sightings).schema, _add_volumes)
-    drain_into(table, sightings, _volume_changes, pace)
+    folder = work_folder(spark, work_dir, "stream")
+    feed = WalletData(spark, data_dir).transaction_stream(pace.max_bytes_per_batch)
+    stream = feed.where(study.span.holds_time("trx_datetime")).selectExpr(
+        *_CONTENT, "(file_date > DATE(trx_datetime)) IS NOT TRUE AS punctual"
+    )
+    shape = stream.selectExpr("*", "true AS first", "0L AS rows", "0L AS batch")
+    seen = MergedTable(spark, f"{folder}/sightings", shape.schema, partition="DATE(trx_datetime)")
+    table = MergedTable(spark, f"{folder}/daily_volume", _volume_changes(shape).schema, _add_volumes)
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        """The volumes follow from the stored sightings, so a stop between the two tables loses nothing."""
+        day_sizes = dict(arrived.groupBy(F.col("trx_datetime").cast("date")).count().collect())
+        if days := [str(day) for day in day_sizes]:
+            sightings = _sightings(arrived, seen.read(days), day_sizes)
+            seen.apply(batch, sightings.withColumn("batch", F.lit(batch).cast("bigint")))
+            table.apply(batch, _volume_changes(seen.read(days).where(F.col("batch") == batch)))
+
+    drain(stream, apply_batch, f"{table.path}/checkpoint", pace)
     return table.read()
 
 
