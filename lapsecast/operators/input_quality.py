@@ -11,12 +11,14 @@ from lapsecast.functions.days import DaySet
 from lapsecast.functions.numbers import is_missing
 from lapsecast.functions.text import parse_amount, parse_time
 from lapsecast.operators.balances import observed
-from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.profiles import OPEN_DATE, clean_profiles
 from lapsecast.operators.reshape import stack
 from lapsecast.operators.transactions import legs
+from lapsecast.session import grouping_tasks, task_count
 from lapsecast.settings import HORIZONS, SIDES, Period, Study
-from lapsecast.sources.scratch import materialize
+
+# Each payer's transactions are dealt into this many pieces, so that a hot payer does not fill one task.
+_PIECES_PER_PAYER = 32
 
 
 def type_text_transactions(lines: DataFrame, period: Period) -> DataFrame:
@@ -50,19 +52,34 @@ def _with_membership(accounts: DataFrame, population: DataFrame) -> DataFrame:
     return accounts.join(population.withColumn("listed", F.lit(True)), "account_id", "left")
 
 
-def _rows_between_outsiders(pairs: DataFrame, population: DataFrame) -> DataFrame:
-    """Counts that add up to the `rows` of the pairs of accounts of which neither is in the population."""
-    payers = pairs.selectExpr("src_account AS account_id", "dst_account", "rows")
-    payees = join_lookup(payers, population, ["account_id"], "anti").groupBy(F.col("dst_account").alias("account_id"))
-    counted = payees.agg(F.sum("rows").alias("not_in_population"))
-    return counted.join(population, "account_id", "anti").drop("account_id")
+def _distinct_transactions(transactions: DataFrame, population: DataFrame, tasks: int) -> DataFrame:
+    """Each transaction with its `rows`, its `late_rows`, and `payer_listed`, which is true or null.
+
+    Copies share a payer and a piece, so one shuffle brings them together and to the payer's entry.
+    """
+    content, keys = [name for name in transactions.columns if name != "file_date"], ["src_account", "piece"]
+    dealt = transactions.select(
+        *content,
+        F.pmod(F.hash(*content), _PIECES_PER_PAYER).alias("piece"),
+        (F.col("file_date") > F.col("trx_datetime").cast("date")).alias("late"),
+    ).repartition(tasks, *keys)
+    distinct = dealt.groupBy(*content, "piece").agg(F.count("*").alias("rows"), F.count_if("late").alias("late_rows"))
+    payers = population.selectExpr(
+        "account_id AS src_account", f"explode(sequence(0, {_PIECES_PER_PAYER - 1})) AS piece", "true AS payer_listed"
+    )
+    return distinct.join(payers.repartition(tasks, *keys).hint("shuffle_hash"), keys, "left")
+
 
+def audit_transactions(
+    transactions: DataFrame, population: DataFrame, history: Period, size: int | None = None
+) -> DataFrame:
+    """Expects the table as delivered, where a NaN amount still differs from a null one.
 
-def audit_transactions(transactions: DataFrame, population: DataFrame, history: Period) -> DataFrame:
-    """Expects the table as delivered, where a NaN amount still differs from a null one. It is read once."""
-    content = [name for name in transactions.columns if name != "file_date"]
-    late = F.col("file_date") > F.col("trx_datetime").cast("date")
-    distinct = transactions.groupBy(*content).agg(F.count("*").alias("rows"), F.count_if(late).alias("late_rows"))
+    It is read once and shuffled once. With its `size` in rows, the number of tasks is fitted to it.
+    """
+    spark = transactions.sparkSession
+    tasks = max(task_count(spark), grouping_tasks(spark, max(size or 0, _PIECES_PER_PAYER * population.count())))
+    distinct = _distinct_transactions(transactions, population, tasks)
     source, destination, amount = F.col("src_account"), F.col("dst_account"), F.col("trx_amt")
     hits = {
         "null_account": _rows_where(source.isNull() | destination.isNull()),
@@ -75,9 +92,11 @@ def audit_transactions(transactions: DataFrame, population: DataFrame, history:
         "repeated": F.col("rows") - 1,
     }
     sums = (F.sum(count).alias(name) for name, count in {"rows": F.col("rows"), **hits}.items())
-    pairs = materialize(distinct.groupBy(source, destination).agg(*sums))
-    groups = pairs.unionByName(_rows_between_outsiders(pairs, population), allowMissingColumns=True)
-    return _report("wallet_txns", groups, {rule: F.col(rule) for rule in (*hits, "not_in_population")})
+    # The payee matters only where the payer is not listed, so all other rows fall into one group.
+    payee = F.when(F.col("payer_listed").isNull(), destination).alias("account_id")
+    groups = _with_membership(distinct.groupBy("payer_listed", payee).agg(*sums), population)
+    outside = _rows_where(F.col("payer_listed").isNull() & F.col("listed").isNull())
+    return _report("wallet_txns", groups, {rule: F.col(rule) for rule in hits} | {"not_in_population": outside})
 
 
 def audit_balances(balances: DataFrame, population: DataFrame, history: Period) -> DataFrame:

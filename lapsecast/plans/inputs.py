@@ -79,9 +79,9 @@ def ingest_text_transactions(
 def input_quality_report(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Per table and rule, the raw rows that the feature job would drop, miss or count twice."""
     data = WalletData(spark, data_dir)
-    population = data.population()
+    population, transactions = data.population(), data.table("wallet_txns")
     return (
-        input_quality.audit_transactions(data.table("wallet_txns"), population, study.history)
+        input_quality.audit_transactions(transactions, population, study.history, transactions.count())
         .union(input_quality.audit_balances(data.balances(), population, study.history))
         .union(input_quality.audit_profiles(data.profiles(), population, study.history))
         .union(input_quality.audit_labels(data.labels(), data.scoring_accounts()))

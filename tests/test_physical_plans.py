@@ -104,6 +104,14 @@ def test_the_audit_reads_the_transactions_once(spark, awkward_dir, monkeypatch):
     assert seen.value == table.count()
 
 
+def test_the_audit_finds_copies_and_listed_payers_in_one_shuffle(spark, awkward_dir, plan_of):
+    data = WalletData(spark, awkward_dir)
+    plan = plan_of(audit_transactions(data.table("wallet_txns"), data.population(), STUDY.history, size=50_000_000))
+    below_the_join = plan[plan.index("Join [src_account") : plan.index("wallet_txns.parquet")]
+    (shuffle,) = re.findall("Exchange.*", below_the_join)
+    assert re.search(r"piece#\d+, 100\)", shuffle)
+
+
 def test_medians_sort_only_the_counted_amounts_of_the_population(spark, awkward_dir, plan_of):
     below_the_sort = plan_of(activity.txn_intensity(spark, awkward_dir)).rsplit("Window", 1)[1]
     assert re.search(r"partial_count.*LeftSemi.*wallet_txns", below_the_sort, re.DOTALL)
