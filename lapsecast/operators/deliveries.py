@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import number_array
 from lapsecast.functions.text import sql_columns
+from lapsecast.operators.joins import salt_hot_keys
 from lapsecast.operators.transactions import legs
+from lapsecast.session import grouping_tasks
 from lapsecast.settings import SIDES, Period
 
-_DAY_KEY = ["account_id", "side", "activity_date"]
+DAY_KEY = ["account_id", "side", "activity_date"]
 
 
 def _next_of(days: Iterable[date], period: Period, day: str) -> Column:
@@ -68,9 +70,22 @@ def point_in_time_features(
     return features.where("listed").drop("listed")
 
 
-def daily_activity(transactions: DataFrame, period: Period) -> DataFrame:
-    """Per account, side and day, totals that `add_daily_activity` can merge."""
-    return legs(transactions, period).groupBy(*_DAY_KEY).agg(
+def daily_activity(transactions: DataFrame, population: DataFrame, period: Period) -> DataFrame:
+    """The `day_totals` of a list of distinct accounts.
+
+    An account's day has few rows, so its totals are larger than they are. The rows are therefore shuffled
+    as they come, once for both the sums and the join. The days of a hot account go to different tasks.
+    """
+    rows, day = legs(transactions, period), F.xxhash64("side", "activity_date")
+    tasks = grouping_tasks(rows.sparkSession, len(SIDES) * transactions.count())
+    rows, listed, keys = salt_hot_keys(rows, population.select("account_id"), ["account_id"], day)
+    totals = day_totals(rows.repartition(tasks, *keys), keys[1:])
+    return totals.join(listed.repartition(tasks, *keys).hint("shuffle_hash"), keys).drop(*keys[1:])
+
+
+def day_totals(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per account, side and day of some `legs`, totals that `add_daily_activity` can merge."""
+    return sides.groupBy(*DAY_KEY, *by).agg(
         F.count("*").alias("txn_rows"),
         F.count("trx_amt").alias("txn_count"),
         F.coalesce(F.sum("trx_amt"), F.lit(0.0)).alias("amt_sum"),
@@ -81,7 +96,7 @@ def daily_activity(transactions: DataFrame, period: Period) -> DataFrame:
 
 
 def add_daily_activity(batches: DataFrame) -> DataFrame:
-    return batches.groupBy(*_DAY_KEY).agg(
+    return batches.groupBy(*DAY_KEY).agg(
         *(F.sum(name).alias(name) for name in ("txn_rows", "txn_count", "amt_sum")),
         *(F.max(name).alias(name) for name in ("amt_max", "last_txn_at", "last_file_date")),
     )

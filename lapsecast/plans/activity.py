@@ -22,6 +22,7 @@ from lapsecast.sources.wallet import WalletData
 
 # The most files, counted once for each month of delivery in them, that one run merges.
 MAX_FILES = 1_000_000
+_FILE_FACTS = ("file_path", "file_size", "file_modification_time")
 
 
 def txn_type_shares(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -93,22 +94,26 @@ def feature_backfill(
     return replace_partitions(features, f"{work_folder(spark, work_dir, 'backfill')}/feature_history", "cutoff_date")
 
 
-def _unmerged_months(delivered: DataFrame, table: MergedTable) -> dict[str, dict[str, bool]]:
-    """Per month of delivery, the files whose rows of that month the table lacks, and whether those are their last."""
+def _unmerged_months(listing: DataFrame, table: MergedTable) -> tuple[list[tuple[str, dict]], dict[str, str]]:
+    """Per month of delivery, the files whose rows of that month the table lacks, and whether those are their last.
+
+    Also returns the full path of each such file.
+    """
     batches = [json.loads(name) for name in table.batch_names]
     merged = {(file, month) for month, files in batches for file in files}
     finished = [file for _, files in batches for file, is_last in files.items() if is_last]
-    unfinished = delivered.where(~F.col("file").isin(finished)).select("file", "month").distinct().dropna()
-    pending = sorted(set(map(tuple, collect_bounded(unfinished, MAX_FILES, "new files"))) - merged)
+    unfinished = listing.where(~F.col("file").isin(finished)).select("file", "month", "file_path")
+    found = [row for row in collect_bounded(unfinished, MAX_FILES, "new files") if row.month is not None]
+    pending = sorted({(row.file, row.month) for row in found} - merged)
 
     versions = dict(file.rsplit(" ", 1) for file, _ in merged)
     if any(versions.get(name, version) != version for name, version in (file.rsplit(" ", 1) for file, _ in pending)):
         table.start_over()
-        return _unmerged_months(delivered, table)
+        return _unmerged_months(listing, table)
     last_months, months = dict(pending), defaultdict(dict)
     for file, month in pending:
         months[month][file] = month == last_months[file]
-    return dict(sorted(months.items()))
+    return sorted(months.items()), {row.file: row.file_path for row in found}
 
 
 def daily_activity_upsert(
@@ -122,21 +127,22 @@ def daily_activity_upsert(
     reading until it has collected more than `max_layers` batches, and is then rewritten.
     """
     data = WalletData(spark, data_dir)
-    version = F.concat_ws("-", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
-    delivered = data.transactions().withColumns({
-        "file": F.concat_ws(" ", data.transaction_file(), version),
-        "month": F.trunc("file_date", "month").cast("string"),
+    delivered = data.transactions().select("*", *(f"_metadata.{name}" for name in _FILE_FACTS))
+    version = F.concat_ws("-", "file_size", F.unix_millis("file_modification_time"))
+    # Names are costly to build, so they are built per file and month, not per row.
+    listing = delivered.select(*_FILE_FACTS, F.trunc("file_date", "month").alias("month")).distinct().withColumns({
+        "file": F.concat_ws(" ", data.transaction_file("file_path"), version),
+        "month": F.col("month").cast("string"),
     })
 
-    def activity(rows: DataFrame) -> DataFrame:
-        return of_population(deliveries.daily_activity(rows, study.span), data.population())
-
-    def batch(month: str, files: Iterable[str]) -> DataFrame:
+    def batch(month: str, paths: Iterable[str]) -> DataFrame:
         in_month = F.expr(f"file_date BETWEEN DATE'{month}' AND last_day(DATE'{month}')")
-        return activity(delivered.where(in_month & F.col("file").isin(list(files))))
+        rows = delivered.where(in_month & F.col("file_path").isin(list(paths)))
+        return deliveries.daily_activity(rows, data.population(), study.span)
 
     path = f"{work_folder(spark, work_dir, 'activity')}/daily_activity"
-    schema, by_month = activity(delivered).schema, "trunc(activity_date, 'month')"
-    table = MergedTable(spark, path, schema, deliveries.add_daily_activity, by_month, max_layers)
-    table.apply_all({json.dumps(part): batch(*part) for part in _unmerged_months(delivered, table).items()})
+    schema, by_month = deliveries.day_totals(legs(delivered, study.span)).schema, "trunc(activity_date, 'month')"
+    table = MergedTable(spark, path, schema, deliveries.add_daily_activity, by_month, max_layers, deliveries.DAY_KEY)
+    months, paths = _unmerged_months(listing, table)
+    table.apply_all({json.dumps((month, files)): batch(month, map(paths.get, files)) for month, files in months})
     return table.read()
