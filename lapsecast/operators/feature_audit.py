Count feature_drift's values in cells before sorting any

Symptom: feature_drift grouped every distinct value of all 165 features in the task that also joins the features, so that task's memory grew with its accounts, and all those values were then stored, shuffled and sorted.
Evidence: on 0.14 GB that stage held 275 MB in a task and wrote 8.0 million groups; the job shuffled 614 MB and used 0.76 GB of disk. Nothing spills at that size, before or after.
Fix: store the two feature tables once, count their values in cells 1% wide, and go value by value only through the cells that can hold the widest gap. The distance stays exact.
Effect: at 1 GB of input CPU 1600 -> 1288 s, shuffle 5.23 -> 3.71 GB, spill 0.89 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 1430 -> 759 MB; at 6 GB of input CPU 6443 -> 4848 s, shuffle 32.84 -> 25.05 GB, spill 6.05 -> 0.00 GB, read 16.71 -> 16.71 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 1430 -> 759 MB; with hot keys, at 1 GB of input CPU 1351 -> 1215 s, shuffle 4.99 -> 3.54 GB, spill 0.87 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 1397 -> 759 MB.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsecast.functions.numbers import clip
 from lapsecast.functions.text import quoted, sql_columns
 from lapsecast.operators.feature_table import INTEGER_TYPES, feature_columns
+from lapsecast.operators.joins import join_lookup
 from lapsecast.operators.ordering import running_totals, with_bands
 from lapsecast.operators.reshape import name_at
 from lapsecast.sources.scratch import materialize
@@ -19,15 +21,23 @@ FLOAT_MAX = 3.4028234663852886e38
 # Values are compared at this many decimals, so that the order of summation cannot split a tie.
 COMPARED_DECIMALS = 6
 
+# Drift is first measured on cells of values, each this wide on a logarithmic scale. Any width gives the same result.
+CELL_WIDTH = 0.01
+
+_SAMPLES = {"before": "is_before", "after": "NOT is_before"}
+_CELL = ["_feature", "cell"]
+
 
 def compared_value(value: str) -> Column:
     """The value as a whole number of the last compared decimal, which keeps order and ties."""
     return F.expr(f"rint({quoted(value)} * 1e{COMPARED_DECIMALS})")
 
 
-def _values(features: DataFrame, names: list[str]) -> DataFrame:
+def _values(features: DataFrame, names: list[str], *keep: str) -> DataFrame:
     doubles = ", ".join(f"double({quoted(name)})" for name in names)
-    return features.selectExpr(f"posexplode(array({doubles})) AS (_feature, value)")
+    # Spark compiles the explosion together with what follows only if its input has few columns.
+    packed = features.selectExpr(*keep, f"array({doubles}) AS _values")
+    return packed.selectExpr(*keep, "posexplode(_values) AS (_feature, value)")
 
 
 def _narrowest(kind: str, lowest: float, highest: float) -> str:
@@ -54,19 +64,63 @@ def narrow(features: DataFrame, types: DataFrame) -> DataFrame:
     return features.selectExpr("account_id", *casts)
 
 
+def _cell_of(step: Column) -> Column:
+    """A number that never falls as the value rises. As in a sort, null comes first and NaN last."""
+    return clip(F.signum(step) * F.log1p(F.abs(step)) / CELL_WIDTH, -1e9, 1e9).cast("int")
+
+
+def _gap(before: str, after: str) -> Column:
+    """How far apart the shares are that so many accounts make up of the two tables."""
+    return F.abs(F.try_divide(before, "size_before") - F.try_divide(after, "size_after"))
+
+
+def _cells(values: DataFrame) -> DataFrame:
+    """Per feature and cell, the accounts of each table that lie `below` it and `up_to` its end, and their sums."""
+    measures = {"is_mixed": "min(step) < max(step)"}
+    feature, positions = Window.partitionBy("_feature"), {}
+    for sample, chosen in _SAMPLES.items():
+        measures |= {f"accounts_{sample}": f"count_if({chosen})", f"sum_{sample}": f"sum(IF({chosen}, value, NULL))"}
+        accounts = F.col(f"accounts_{sample}")
+        up_to = F.sum(accounts).over(feature.orderBy("cell"))
+        positions |= {
+            f"below_{sample}": up_to - accounts,
+            f"up_to_{sample}": up_to,
+            f"size_{sample}": F.sum(accounts).over(feature),
+        }
+    return values.groupBy(*_CELL).agg(*sql_columns(measures)).withColumns(positions)
+
+
+def _gaps_inside(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per feature, the widest gap at any single value in those cells that could beat the gaps at the cells' ends."""
+    # No gap in a cell is wider than if all of its accounts of one table came before those of the other.
+    at_most = F.greatest(_gap("up_to_before", "below_after"), _gap("below_before", "up_to_after"))
+    could_win = F.col("is_mixed") & (at_most > F.max("gap").over(Window.partitionBy("_feature")))
+    open_cells = cells.withColumn("could_win", could_win).where("could_win")
+    steps = join_lookup(values, open_cells.select(*_CELL), _CELL, "semi").groupBy(*_CELL, "step").agg(
+        *(F.expr(f"count_if({chosen}) AS accounts_{sample}") for sample, chosen in _SAMPLES.items())
+    )
+    counts = {sample: F.col(f"accounts_{sample}") for sample in _SAMPLES}
+    reached = running_totals(with_bands(materialize(steps), "step"), _CELL, ["step"], counts)
+    in_feature = {sample: F.col(f"below_{sample}") + F.col(sample) for sample in _SAMPLES}
+    placed = join_lookup(reached, open_cells, _CELL).withColumns(in_feature)
+    return placed.groupBy("_feature").agg(F.max(_gap("before", "after")).alias("gap_inside"))
+
+
 def drift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per feature, both means and the exact Kolmogorov-Smirnov distance between two tables."""
+    """Per feature, both means and the exact Kolmogorov-Smirnov distance between two tables.
+
+    Most values of a feature differ, so grouping by them would hold nearly all of them in memory. They are
+    counted in cells, whose number depends on their range and not on the accounts. Only the cells in which
+    the widest gap may lie are then gone through value by value.
+    """
     names = feature_columns(before)
-    values = _values(before, names).withColumn("is_before", F.lit(True))
-    values = values.unionByName(_values(after, names).withColumn("is_before", F.lit(False)))
-    samples = {"before": F.col("is_before"), "after": ~F.col("is_before")}
-    steps = values.groupBy("_feature", compared_value("value").alias("step")).agg(
-        *(F.count_if(chosen).alias(f"accounts_{sample}") for sample, chosen in samples.items()),
-        *(F.sum(F.when(chosen, F.col("value"))).alias(f"sum_{sample}") for sample, chosen in samples.items()),
+    both = before.select(*map(quoted, names), F.lit(True).alias("is_before"))
+    both = both.union(after.select(*map(quoted, names), F.lit(False)))
+    values = _values(materialize(both), names, "is_before").withColumn("step", compared_value("value"))
+    values = values.withColumn("cell", _cell_of(F.col("step")))
+    cells = materialize(_cells(values).withColumn("gap", _gap("up_to_before", "up_to_after")))
+    means = {f"mean_{sample}": f"try_divide(sum(sum_{sample}), sum(accounts_{sample}))" for sample in _SAMPLES}
+    report = cells.groupBy("_feature").agg(*sql_columns(means), F.max("gap").alias("gap"))
+    return report.join(_gaps_inside(values, cells), "_feature", "left").select(
+        name_at("_feature", names).alias("feature"), *means, F.greatest("gap", "gap_inside").alias("ks_distance")
     )
-    counts = {sample: F.col(f"accounts_{sample}") for sample in samples}
-    reached = running_totals(with_bands(materialize(steps), "step"), ["_feature"], ["step"], counts)
-    gap = F.abs(F.try_divide("before", "before_total") - F.try_divide("after", "after_total"))
-    means = {f"mean_{sample}": f"try_divide(sum(sum_{sample}), sum(accounts_{sample}))" for sample in samples}
-    report = reached.groupBy("_feature").agg(*sql_columns(means), F.max(gap).alias("ks_distance"))
-    return report.select(name_at("_feature", names).alias("feature"), "mean_before", "mean_after", "ks_distance")
